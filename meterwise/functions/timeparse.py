@@ -26,38 +26,40 @@ REQUEST_BOUND_PATTERN = (
 )
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
+def _assemble(text: Column, fraction_digits: int) -> tuple[Column, Column]:
+    """(instant, fields_in_range) from text already known to match a pattern.
 
-
-def _assemble(text: Column, pattern: str, fraction_digits: int) -> tuple[Column, Column]:
-    """(instant, fields_in_range) from a text already known to match ``pattern``.
-
-    Groups: 1 year, 2 month, 3 day, 4 hour, 5 minute, 6 second, 7 fraction,
-    8 offset sign, 9 offset hours, 10 offset minutes.
+    After the pattern check the fields sit at fixed positions:
+    ``YYYY-MM-DDTHH:MM`` then optional ``:SS``, an optional fraction, and a
+    zone that is ``Z``/``z`` or the last six characters ``±HH:MM``.
     """
 
-    def g(i: int) -> Column:
-        return _group(text, pattern, i)
-
-    def num(i: int) -> Column:
-        return F.coalesce(F.nullif(g(i), F.lit("")), F.lit("0")).cast("int")
-
-    year, month, day, hour, minute, second = (num(i) for i in range(1, 7))
-    fraction = F.rpad(F.substring(g(7), 1, fraction_digits), fraction_digits, "0")
+    def num(col: Column) -> Column:
+        return F.coalesce(col.try_cast("int"), F.lit(0))
+
+    year = num(F.substring(text, 1, 4))
+    month = num(F.substring(text, 6, 2))
+    day = num(F.substring(text, 9, 2))
+    hour = num(F.substring(text, 12, 2))
+    minute = num(F.substring(text, 15, 2))
+    second = F.when(F.substring(text, 17, 1) == ":", num(F.substring(text, 18, 2))).otherwise(0)
+    digits = F.regexp_extract(text, r"\.([0-9]+)", 1)
+    fraction = F.rpad(F.substring(digits, 1, fraction_digits), fraction_digits, "0")
     seconds = F.concat(second.cast("string"), F.lit("."), fraction).cast("decimal(16,6)")
-    sign = F.when(g(8) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = sign * (num(9) * 60 + num(10))
+    zulu = F.upper(F.substring(text, -1, 1)) == "Z"
+    off_hours = F.when(zulu, 0).otherwise(num(F.substring(text, -5, 2)))
+    off_minutes = F.when(zulu, 0).otherwise(num(F.substring(text, -2, 2)))
+    sign = F.when(~zulu & (F.substring(text, -6, 1) == "-"), F.lit(-1)).otherwise(F.lit(1))
     local = F.try_make_timestamp(year, month, day, hour, minute, seconds, F.lit("UTC"))
     in_range = (
         month.between(1, 12)
         & hour.between(0, 23)
         & minute.between(0, 59)
         & second.between(0, 59)
-        & num(9).between(0, 23)
-        & num(10).between(0, 59)
+        & off_hours.between(0, 23)
+        & off_minutes.between(0, 59)
     )
-    instant = F.timestamp_add("MINUTE", -offset_minutes, local)
+    instant = F.timestamp_add("MINUTE", -(sign * (off_hours * 60 + off_minutes)), local)
     return instant, in_range & local.isNotNull()
 
 
@@ -70,7 +72,7 @@ def parse_event_time(trimmed: Column) -> tuple[Column, Column, Column]:
     """
     has_zone = trimmed.rlike(EXPLICIT_ZONE_PATTERN)
     matches = trimmed.rlike(EVENT_TIME_PATTERN)
-    instant, ok = _assemble(trimmed, EVENT_TIME_PATTERN, 3)
+    instant, ok = _assemble(trimmed, 3)
     valid = has_zone & matches & ok
     return has_zone, valid, F.when(valid, instant)
 
@@ -81,7 +83,7 @@ def parse_request_bound(text: Column) -> tuple[Column, Column]:
     Returns ``(valid, instant)``. Fractions beyond microseconds are truncated.
     """
     matches = text.rlike(REQUEST_BOUND_PATTERN)
-    instant, ok = _assemble(text, REQUEST_BOUND_PATTERN, 6)
+    instant, ok = _assemble(text, 6)
     valid = F.coalesce(matches & ok, F.lit(False))
     return valid, F.when(valid, instant)
 
