@@ -187,13 +187,15 @@ def run_load(
     ``<append folder>/load_id=<id>`` with overwrite, so re-running a load id
     after a failure replaces its own partial output instead of adding to it.
     Classified elements are staged once under ``work`` so the plan is
-    evaluated once and later writes cannot change what earlier ones saw.
+    evaluated once and later writes cannot change what earlier ones saw; the
+    summaries (with each file's ``modification_time``) are kept under
+    ``work/summaries/load_id=<id>``.
     """
-    load_id = load_id or datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    load_id = load_id or "load-" + datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
     load_time = load_time or datetime.now(timezone.utc)
-    facts_store = store.read(spark, "usage_store")
-    ledger = store.read(spark, "source_ledger")
-    stored_rejections = store.read(spark, "rejection_store")
+    facts_store = store.read(spark, "usage_store", exclude_load=load_id)
+    ledger = store.read(spark, "source_ledger", exclude_load=load_id)
+    stored_rejections = store.read(spark, "rejection_store", exclude_load=load_id)
 
     staged_root = f"{work.rstrip('/')}/load_id={load_id}"
     statuses = file_status(files, ledger)
@@ -203,8 +205,11 @@ def run_load(
 
     staged_files = spark.read.parquet(f"{staged_root}/files")
     staged = spark.read.parquet(f"{staged_root}/elements")
-    result = summaries(staged_files, staged)
-    _write(result, f"{staged_root}/summaries")
+    result = summaries(staged_files, staged).join(
+        staged_files.select("path", "modification_time"), "path"
+    )
+    summaries_path = f"{work.rstrip('/')}/summaries/load_id={load_id}"
+    _write(result, summaries_path)
 
     part = f"load_id={load_id}"
     new_facts = staged.where(F.col("klass") == "accepted").select(
@@ -237,4 +242,9 @@ def run_load(
     _write(new_facts, f"{store.append_folder('usage_store')}/{part}")
     _write(new_rejections, f"{store.append_folder('rejection_store')}/{part}")
     _write(ledger_rows, f"{store.append_folder('source_ledger')}/{part}")
-    return LoadResult(load_id, spark.read.parquet(f"{staged_root}/summaries"), staged_root)
+    return LoadResult(load_id, read_summaries(spark, summaries_path), staged_root)
+
+
+def read_summaries(spark: SparkSession, path: str) -> DataFrame:
+    """Stored summaries in the published column order (one or many loads)."""
+    return spark.read.parquet(path).select(*[f.name for f in SUMMARY_SCHEMA])

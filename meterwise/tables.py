@@ -111,13 +111,21 @@ class Store:
         paths = self.locations.get(name, [])
         return paths[-1] if len(paths) > 1 else None
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
+    def read(self, spark: SparkSession, name: str, exclude_load: str | None = None) -> DataFrame:
+        """Rows of table ``name``; ``exclude_load`` hides that load's own appends.
+
+        A load re-run under the same id must not see what its interrupted
+        first attempt wrote, or it would take its own sources for old ones.
+        """
         schema = SCHEMAS[name]
         frames = []
+        appended = self.append_folder(name)
         for path in self.locations[name]:
             if not path_exists(spark, path):
                 continue
             df = spark.read.parquet(path)
+            if path == appended and exclude_load is not None and "load_id" in df.columns:
+                df = df.where(df["load_id"] != exclude_load)
             frames.append(df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema]))
         if not frames:
             return spark.createDataFrame([], schema)
