@@ -53,30 +53,6 @@ def _string(value: Column) -> Column:
     return F.when(_is_string(value), F.try_variant_get(value, "$", "string"))
 
 
-def required_string(value: Column, missing: str, invalid: str) -> tuple[Column, Column]:
-    """(reason or NULL, trimmed value)."""
-    trimmed = js_trim(_string(value))
-    reason = (
-        F.when(is_missing(value), F.lit(missing))
-        .when(~_is_string(value), F.lit(invalid))
-        .when(trimmed == "", F.lit(missing))
-        .when(has_nul(trimmed), F.lit(invalid))
-    )
-    return reason, trimmed
-
-
-def optional_string(value: Column, invalid: str) -> tuple[Column, Column]:
-    """(reason or NULL, trimmed value or NULL when absent)."""
-    trimmed = js_trim(_string(value))
-    reason = (
-        F.when(is_missing(value), F.lit(None).cast("string"))
-        .when(~_is_string(value), F.lit(invalid))
-        .when(has_nul(trimmed), F.lit(invalid))
-        .when(trimmed == "", F.lit(invalid))
-    )
-    return reason, F.when(~is_missing(value), trimmed)
-
-
 def parse_duration(value: Column) -> tuple[Column, Column, Column]:
     """(missing, ok, duration_ms) for ``metadata.duration_ms``.
 
@@ -106,6 +82,9 @@ def parse_duration(value: Column) -> tuple[Column, Column, Column]:
     return missing, ok, duration
 
 
+STRING_FIELDS = ("customer_id", "event_type", "occurred_at", "endpoint", "user_email", "plan", "status")
+
+
 def _extract(rows: DataFrame, element: str) -> DataFrame:
     """First pass: pull each member out of the element once."""
     e = F.col(element)
@@ -126,6 +105,40 @@ def _extract(rows: DataFrame, element: str) -> DataFrame:
     )
 
 
+def _strings(rows: DataFrame) -> DataFrame:
+    """Second pass: per string member, whether it is absent, a string, and its trimmed text."""
+    cols = []
+    for name in STRING_FIELDS:
+        v = F.col(f"_v_{name}")
+        cols += [
+            is_missing(v).alias(f"_m_{name}"),
+            _is_string(v).alias(f"_is_{name}"),
+            js_trim(_string(v)).alias(f"_t_{name}"),
+        ]
+    return rows.select("*", *cols)
+
+
+def _required(name: str, missing: str, invalid: str) -> Column:
+    t = F.col(f"_t_{name}")
+    return (
+        F.when(F.col(f"_m_{name}"), F.lit(missing))
+        .when(~F.col(f"_is_{name}"), F.lit(invalid))
+        .when(t == "", F.lit(missing))
+        .when(has_nul(t), F.lit(invalid))
+    )
+
+
+def _optional(name: str, invalid: str) -> tuple[Column, Column]:
+    t = F.col(f"_t_{name}")
+    reason = (
+        F.when(F.col(f"_m_{name}"), F.lit(None).cast("string"))
+        .when(~F.col(f"_is_{name}"), F.lit(invalid))
+        .when(has_nul(t), F.lit(invalid))
+        .when(t == "", F.lit(invalid))
+    )
+    return reason, F.when(~F.col(f"_m_{name}"), t)
+
+
 def normalize(rows: DataFrame, element: str = "element") -> DataFrame:
     """Add ``reason`` and the normalized fact columns to rows holding a VARIANT.
 
@@ -134,28 +147,36 @@ def normalize(rows: DataFrame, element: str = "element") -> DataFrame:
     ``duration_ms``, ``status``, ``metadata`` (canonical JSON text),
     ``ingest_hash`` (accepted rows) and ``raw`` (canonical JSON of the
     element with U+0000 replaced by U+FFFD, rejected rows).
+
+    The work is split into projections (members, then strings, then
+    rules, then outputs) so each expression is generated once.
     """
     e = F.col(element)
-    v = _extract(rows, element)
     c = F.col
+    v = _strings(_extract(rows, element))
 
-    cust_reason, cust = required_string(c("_v_customer_id"), "missing_customer_id", "invalid_customer_id")
-    type_reason, etype = required_string(c("_v_event_type"), "missing_event_type", "invalid_event_type")
+    has_zone, valid_time, instant = parse_event_time(c("_t_occurred_at"))
+    duration_missing, duration_ok, duration = parse_duration(c("_v_duration_ms"))
+    parsed = v.select(
+        "*",
+        has_zone.alias("_has_zone"),
+        valid_time.alias("_valid_time"),
+        instant.alias("_instant"),
+        duration_missing.alias("_d_missing"),
+        duration_ok.alias("_d_ok"),
+        duration.alias("_d_value"),
+    )
 
-    occurred = c("_v_occurred_at")
-    occurred_text = js_trim(_string(occurred))
-    has_zone, valid_time, instant = parse_event_time(occurred_text)
     time_reason = (
-        F.when(is_missing(occurred), F.lit("missing_occurred_at"))
-        .when(~_is_string(occurred), F.lit("invalid_occurred_at"))
-        .when(~has_zone, F.lit("ambiguous_occurred_at"))
-        .when(~valid_time, F.lit("invalid_occurred_at"))
+        F.when(c("_m_occurred_at"), F.lit("missing_occurred_at"))
+        .when(~c("_is_occurred_at"), F.lit("invalid_occurred_at"))
+        .when(~c("_has_zone"), F.lit("ambiguous_occurred_at"))
+        .when(~c("_valid_time"), F.lit("invalid_occurred_at"))
     )
-
-    ep_reason, endpoint = optional_string(c("_v_endpoint"), "invalid_endpoint")
-    email_reason, email = optional_string(c("_v_user_email"), "invalid_user_email")
-    plan_reason, plan = optional_string(c("_v_plan"), "invalid_plan")
-
+    ep_reason, endpoint = _optional("endpoint", "invalid_endpoint")
+    email_reason, email = _optional("user_email", "invalid_user_email")
+    plan_reason, plan = _optional("plan", "invalid_plan")
+    status_reason, status = _optional("status", "invalid_status")
     meta = c("_v_metadata")
     meta_map = c("_metadata_map_all")
     meta_reason = (
@@ -163,14 +184,12 @@ def normalize(rows: DataFrame, element: str = "element") -> DataFrame:
         .when(meta_map.isNull(), F.lit("invalid_metadata"))
         .when(has_nul_escape(F.to_json(meta)), F.lit("invalid_metadata"))
     )
-    duration_missing, duration_ok, duration = parse_duration(c("_v_duration_ms"))
-    duration_reason = F.when(~duration_missing & ~duration_ok, F.lit("invalid_duration_ms"))
-    status_reason, status = optional_string(c("_v_status"), "invalid_status")
+    duration_reason = F.when(~c("_d_missing") & ~c("_d_ok"), F.lit("invalid_duration_ms"))
 
     reason = F.when(~c("_is_record"), F.lit("invalid_record")).otherwise(
         F.coalesce(
-            cust_reason,
-            type_reason,
+            _required("customer_id", "missing_customer_id", "invalid_customer_id"),
+            _required("event_type", "missing_event_type", "invalid_event_type"),
             time_reason,
             ep_reason,
             email_reason,
@@ -180,22 +199,20 @@ def normalize(rows: DataFrame, element: str = "element") -> DataFrame:
             status_reason,
         )
     )
-
     kept = F.map_filter(
         F.coalesce(meta_map, F.try_variant_get(F.parse_json(F.lit("{}")), "$", MAP_OF_VARIANT)),
         lambda k, _: ~k.isin(*PROMOTED_KEYS),
     )
-
-    staged = v.select(
+    staged = parsed.select(
         *rows.columns,
         reason.alias("reason"),
-        cust.alias("_customer_id"),
-        etype.alias("_event_type"),
+        c("_t_customer_id").alias("_customer_id"),
+        c("_t_event_type").alias("_event_type"),
         endpoint.alias("_endpoint"),
         email.alias("_user_email"),
         plan.alias("_plan"),
-        instant.alias("_occurred_at"),
-        duration.alias("_duration_ms"),
+        c("_instant").alias("_occurred_at"),
+        c("_d_value").alias("_duration_ms"),
         status.alias("_status"),
         kept.alias("_metadata_map"),
     )
@@ -204,7 +221,7 @@ def normalize(rows: DataFrame, element: str = "element") -> DataFrame:
     def keep(name: str) -> Column:
         return F.when(accepted, F.col(f"_{name}")).alias(name)
 
-    out = staged.select(
+    return staged.select(
         *rows.columns,
         "reason",
         keep("customer_id"),
@@ -232,7 +249,6 @@ def normalize(rows: DataFrame, element: str = "element") -> DataFrame:
         ).alias("ingest_hash"),
         F.when(~accepted, replace_nul(canonical_json(e))).alias("raw"),
     )
-    return out
 
 
 def with_rejection_hash(rows: DataFrame) -> DataFrame:

@@ -72,19 +72,36 @@ def _tenant_window_facts(store, ledger, tenant, start, end) -> DataFrame:
 
 
 def usage_totals(store: DataFrame, ledger: DataFrame, tenant: str | None, start, end) -> DataFrame:
-    """One row for a known tenant (zeros for an empty window); none otherwise."""
-    totals = (
-        _tenant_window_facts(store, ledger, tenant, start, end)
-        .agg(event_count(), total_duration())
+    """One row for a known tenant (zeros for an empty window); none otherwise.
+
+    The window's facts and a single marker row for "tenant has published
+    facts at any time" are unioned and grouped by tenant: an unknown tenant
+    has neither and yields no group, a known one with an empty window only
+    the marker, counted as zero.
+    """
+    in_window = _tenant_window_facts(store, ledger, tenant, start, end).select(
+        "customer_id", F.lit(1).alias("n"), "duration_ms"
+    )
+    marker = known_tenant(store, ledger, tenant).select(
+        "customer_id", F.lit(0).alias("n"), F.lit(None).cast("int").alias("duration_ms")
+    )
+    return (
+        in_window.unionByName(marker)
+        .groupBy("customer_id")
+        .agg(
+            F.sum("n").cast("bigint").alias("event_count"),
+            F.coalesce(F.sum(F.col("duration_ms").cast("bigint")), F.lit(0).cast("bigint")).alias(
+                "total_duration_ms"
+            ),
+        )
         .select(
-            F.lit(tenant).cast("string").alias("customer_id"),
+            "customer_id",
             F.lit(start).cast("timestamp").alias("window_from"),
             F.lit(end).cast("timestamp").alias("window_to"),
             "event_count",
             "total_duration_ms",
         )
     )
-    return totals.join(known_tenant(store, ledger, tenant), "customer_id", "left_semi")
 
 
 def tenant_usage_totals(

@@ -103,7 +103,10 @@ def elements(files: DataFrame) -> DataFrame:
     Columns: ``path, modification_time, source_id, source_index, element``
     (VARIANT). Empty arrays give no rows.
     """
-    parsed = parsed_files(files).where(F.col("outcome") == "ok")
+    # ``rows`` is NULL unless the file is usable, and exploding NULL gives no
+    # rows; a filter here would be pushed below the spreading shuffle and
+    # parse every file twice.
+    parsed = parsed_files(files)
     return parsed.select(
         "path",
         "modification_time",
