@@ -115,3 +115,64 @@ def rejections_daily_by_reason(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("rejections"),
         F.count_distinct("source_id").cast("bigint").alias("sources"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their own names.
+
+CUSTOMER_REGISTRY_SQL = """
+SELECT customer_id, min(ingested_at) AS created_at, min(occurred_at) AS first_occurred_at,
+       CAST(count(DISTINCT ingest_hash) AS BIGINT) AS fact_count
+FROM usage_store
+WHERE source_id IN (SELECT content_sha256 FROM source_ledger)
+GROUP BY customer_id
+"""
+
+CUSTOMER_EXISTS_SQL = """
+SELECT r.customer_id,
+       EXISTS (SELECT 1 FROM usage_store u
+               WHERE u.customer_id = r.customer_id
+                 AND u.source_id IN (SELECT content_sha256 FROM source_ledger)) AS known
+FROM (SELECT DISTINCT customer_id FROM usage_requests WHERE customer_id IS NOT NULL) r
+"""
+
+SOURCE_LINEAGE_COUNTS_SQL = """
+SELECT l.content_sha256, l.source_uri, l.byte_size, l.created_at,
+       CAST(coalesce(f.facts, 0) AS BIGINT) AS facts,
+       CAST(coalesce(r.rejections, 0) AS BIGINT) AS rejections,
+       CAST(greatest(f.mx, r.mx) AS INTEGER) AS max_index
+FROM source_ledger l
+LEFT JOIN (SELECT source_id, count(DISTINCT ingest_hash) AS facts, max(source_index) AS mx
+           FROM usage_store GROUP BY source_id) f ON f.source_id = l.content_sha256
+LEFT JOIN (SELECT source_id, count(DISTINCT rejection_hash) AS rejections, max(source_index) AS mx
+           FROM rejection_store GROUP BY source_id) r ON r.source_id = l.content_sha256
+"""
+
+UNPUBLISHED_FACTS_SQL = """
+SELECT source_id, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT ingest_hash) AS BIGINT) AS distinct_hashes,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS customers,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM usage_store
+WHERE source_id NOT IN (SELECT content_sha256 FROM source_ledger)
+GROUP BY source_id
+"""
+
+REPEATED_INGEST_HASHES_SQL = """
+SELECT ingest_hash, CAST(count(*) AS BIGINT) AS copies, any_value(customer_id) AS customer_id,
+       any_value(occurred_at) AS occurred_at, CAST(count(DISTINCT source_id) AS BIGINT) AS sources
+FROM usage_store GROUP BY ingest_hash HAVING count(*) > 1
+"""
+
+REUSED_SOURCE_URIS_SQL = """
+SELECT source_uri, CAST(count(*) AS BIGINT) AS versions, min(created_at) AS first_loaded_at,
+       max(created_at) AS last_loaded_at, CAST(sum(byte_size) AS BIGINT) AS total_bytes
+FROM source_ledger GROUP BY source_uri HAVING count(*) >= 2
+"""
+
+REJECTIONS_DAILY_BY_REASON_SQL = """
+SELECT CAST(rejected_at AT TIME ZONE 'UTC' AS DATE) AS reject_date, reason,
+       CAST(count(DISTINCT rejection_hash) AS BIGINT) AS rejections,
+       CAST(count(DISTINCT source_id) AS BIGINT) AS sources
+FROM rejection_store GROUP BY ALL
+"""
