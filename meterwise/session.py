@@ -19,6 +19,9 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Normalization is one large expression; inferring constraints from it
+    # is exponential in its size and adds nothing the plans need.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 

@@ -123,7 +123,7 @@ class Store:
         for path in self.locations[name]:
             if not path_exists(spark, path):
                 continue
-            df = spark.read.parquet(path)
+            df = spark.read.schema(schema).parquet(path)
             if path == appended and exclude_load is not None and "load_id" in df.columns:
                 df = df.where(df["load_id"] != exclude_load)
             frames.append(df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema]))
