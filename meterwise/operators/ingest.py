@@ -232,15 +232,16 @@ def run_load(
             F.lit(load_time).cast("timestamp").alias("rejected_at"),
         )
     )
+    # Facts and rejections first; the ledger rows, stamped when they are
+    # written, publish them.
+    _write(new_facts, f"{store.append_folder('usage_store')}/{part}")
+    _write(new_rejections, f"{store.append_folder('rejection_store')}/{part}")
     ledger_rows = staged_files.where(F.col("status") == "succeeded").select(
         F.col("source_id").alias("content_sha256"),
         F.col("path").alias("source_uri"),
         "byte_size",
         F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("created_at"),
     )
-    # Facts and rejections first; the ledger rows publish them.
-    _write(new_facts, f"{store.append_folder('usage_store')}/{part}")
-    _write(new_rejections, f"{store.append_folder('rejection_store')}/{part}")
     _write(ledger_rows, f"{store.append_folder('source_ledger')}/{part}")
     return LoadResult(load_id, read_summaries(spark, summaries_path), staged_root)
 

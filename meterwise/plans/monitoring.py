@@ -138,3 +138,35 @@ def rejection_spike_detection(spark: SparkSession, base: str) -> DataFrame:
     """Per producer and day: rejection rate against the producer's own history."""
     store, ledger = store_and_ledger(spark, base)
     return rejection_spikes(producer_days(store, ledger, table(spark, base, "rejection_store")))
+
+
+def publish_latency(store: DataFrame, ledger: DataFrame, rejections: DataFrame, sla_minutes: int = 60) -> DataFrame:
+    """Per published source: load start (its rows' load time), publish time, latency.
+
+    A load stamps every fact and rejection of a source with the time it ran
+    and writes the ledger row when it finishes, so the gap is how long the
+    source took to become billable. Sources without rows (empty arrays) have
+    no load start and no latency.
+    """
+    started = (
+        store.select("source_id", F.col("ingested_at").alias("t"))
+        .unionByName(rejections.select("source_id", F.col("rejected_at").alias("t")))
+        .groupBy("source_id")
+        .agg(F.min("t").alias("load_started_at"))
+    )
+    joined = ledger.join(started, ledger["content_sha256"] == started["source_id"], "left")
+    seconds = F.unix_micros("created_at") - F.unix_micros("load_started_at")
+    return joined.select(
+        "content_sha256",
+        "source_uri",
+        "load_started_at",
+        F.col("created_at").alias("published_at"),
+        (seconds / F.lit(1_000_000)).alias("publish_seconds"),
+        F.coalesce(seconds > F.lit(sla_minutes * 60 * 1_000_000), F.lit(False)).alias("over_sla"),
+    )
+
+
+def source_publish_latency(spark: SparkSession, base: str, sla_minutes: int = 60) -> DataFrame:
+    """How long each published source took from load start to billable, with an SLA flag."""
+    store, ledger = store_and_ledger(spark, base)
+    return publish_latency(store, ledger, table(spark, base, "rejection_store"), sla_minutes)
