@@ -33,19 +33,11 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for job outputs and lineage cuts.
+    """Shared folder for job outputs and lineage cuts: the session's checkpoint folder.
 
-    This is the cluster's ``spark.checkpoint.dir``. Jobs never fall back to a
-    machine-local folder: on a cluster that folder would not be shared.
+    See :func:`ensure_checkpoint_dir` for when one is created.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if root is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder"
-        )
-    return root.rstrip("/")
+    return ensure_checkpoint_dir(spark).rstrip("/")
 
 
 def local_session(cores: int = 8, app: str = "meterwise") -> SparkSession:
@@ -73,15 +65,19 @@ def local_session(cores: int = 8, app: str = "meterwise") -> SparkSession:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the session's checkpoint folder, creating a local one only if unset."""
-    current = spark.sparkContext.getCheckpointDir() or spark.conf.get(
-        "spark.checkpoint.dir", None
-    )
+    """The session's checkpoint folder (``spark.checkpoint.dir``).
+
+    Only a local session without one gets a fresh local folder; on a cluster a
+    machine-local folder would not be shared, so an unset folder is an error.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(current)
-        return current
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(current)
+        return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     folder = tempfile.mkdtemp(prefix="meterwise-", dir=os.environ.get("TMPDIR", "/tmp"))
-    spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return spark.sparkContext.getCheckpointDir()
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
