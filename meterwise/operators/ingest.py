@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 
 from meterwise.operators.normalize import normalize, with_rejection_hash
 from meterwise.sources import landing
-from meterwise.sources.store import published
+from meterwise.sources.store import published_hashes_on_days
 from meterwise.tables import Store
 
 FACT_COLUMNS = (
@@ -102,7 +102,9 @@ def element_classes(statuses: DataFrame, store: DataFrame, ledger: DataFrame) ->
     )
     rows = with_rejection_hash(normalize(loading.withColumn("source_index", F.col("source_index").cast("int"))))
     rows = rows.drop("element")
-    stored = published(store, ledger).select("ingest_hash").distinct().withColumn("in_store", F.lit(True))
+    stored = published_hashes_on_days(store, ledger, rows.where(F.col("reason").isNull())).withColumn(
+        "in_store", F.lit(True)
+    )
     order = Window.partitionBy("ingest_hash").orderBy(*LOAD_ORDER, "source_index")
     accepted = F.col("reason").isNull()
     classified = (

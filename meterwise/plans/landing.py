@@ -27,7 +27,7 @@ from meterwise.operators.normalize import _is_string, _string, normalize, parse_
 from meterwise.plans.inputs import table
 from meterwise.session import configure, work_root
 from meterwise.sources import landing
-from meterwise.sources.store import published
+from meterwise.sources.store import published, published_hashes_on_days
 from meterwise.tables import Store
 
 
@@ -189,7 +189,7 @@ def _new_facts(files: DataFrame, store: DataFrame, ledger: DataFrame) -> DataFra
             F.struct(*LOAD_ORDER, "source_index"),
         ).alias("f")
     ).select("ingest_hash", "f.*")
-    stored = published(store, ledger).select("ingest_hash")
+    stored = published_hashes_on_days(store, ledger, firsts)
     return firsts.join(stored, "ingest_hash", "left_anti")
 
 

@@ -54,3 +54,21 @@ def known_tenant(store: DataFrame, ledger: DataFrame, tenant: str | None) -> Dat
         .select("customer_id")
         .limit(1)
     )
+
+
+def published_hashes_on_days(store: DataFrame, ledger: DataFrame, facts: DataFrame) -> DataFrame:
+    """Published ``ingest_hash`` values on the UTC days of ``facts`` (distinct).
+
+    The hash covers ``occurred_at``, so a fact can only repeat a stored fact
+    of the same day. Restricting the store to the days the new facts touch
+    keeps the dedup lookup proportional to those days instead of the whole
+    history; the set of days is bounded by the calendar, so it is broadcast.
+    """
+    days = facts.select(F.to_date("occurred_at").alias("_day")).distinct()
+    return (
+        published(store, ledger)
+        .withColumn("_day", F.to_date("occurred_at"))
+        .join(F.broadcast(days), "_day", "left_semi")
+        .select("ingest_hash")
+        .distinct()
+    )
