@@ -45,12 +45,12 @@ PROMOTED_KEYS = ("duration_ms", "status")
 INTEGRAL_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def _is_string(value: Column) -> Column:
+def is_string(value: Column) -> Column:
     return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
 
 
-def _string(value: Column) -> Column:
-    return F.when(_is_string(value), F.try_variant_get(value, "$", "string"))
+def string_value(value: Column) -> Column:
+    return F.when(is_string(value), F.try_variant_get(value, "$", "string"))
 
 
 def parse_duration(value: Column) -> tuple[Column, Column, Column]:
@@ -68,7 +68,7 @@ def parse_duration(value: Column) -> tuple[Column, Column, Column]:
         & number.between(0, MAX_DURATION_MS)
         & ((number % 1) == 0)
     )
-    text = _string(value)
+    text = string_value(value)
     digits = F.regexp_extract(text, r"\A([0-9]+)ms\z", 1)
     digits_value = F.nullif(digits, F.lit("")).try_cast("decimal(38,0)")
     text_ok = F.coalesce(digits_value <= F.lit(MAX_DURATION_MS), F.lit(False))
@@ -112,8 +112,8 @@ def _strings(rows: DataFrame) -> DataFrame:
         v = F.col(f"_v_{name}")
         cols += [
             is_missing(v).alias(f"_m_{name}"),
-            _is_string(v).alias(f"_is_{name}"),
-            js_trim(_string(v)).alias(f"_t_{name}"),
+            is_string(v).alias(f"_is_{name}"),
+            js_trim(string_value(v)).alias(f"_t_{name}"),
         ]
     return rows.select("*", *cols)
 

@@ -23,7 +23,7 @@ from meterwise.operators.ingest import (
     run_load,
     summaries,
 )
-from meterwise.operators.normalize import _is_string, _string, normalize, parse_duration, with_rejection_hash
+from meterwise.operators.normalize import is_string, string_value, normalize, parse_duration, with_rejection_hash
 from meterwise.plans.inputs import table
 from meterwise.session import configure, work_root
 from meterwise.sources import landing
@@ -122,11 +122,11 @@ def parse_occurred_at(spark: SparkSession, base: str) -> DataFrame:
     e = F.col("element")
     objects = els.where(F.try_variant_get(e, "$", "map<string,variant>").isNotNull())
     value = field(e, "occurred_at")
-    trimmed = js_trim(_string(value))
+    trimmed = js_trim(string_value(value))
     has_zone, valid, instant = parse_event_time(trimmed)
     outcome = (
         F.when(is_missing(value), "missing")
-        .when(~_is_string(value), "invalid")
+        .when(~is_string(value), "invalid")
         .when(~has_zone, "ambiguous")
         .when(~valid, "invalid")
         .otherwise("ok")
@@ -294,12 +294,12 @@ def ingest_one_source(spark: SparkSession, base: str, path: str | None = None, o
     out = out or _fresh_output(spark)
     files = table(spark, base, "landed_files")
     if path is None:
-        first = files.orderBy(*LOAD_ORDER).select("path").limit(1).collect()
-        if not first:
-            return spark.createDataFrame([], "path string").limit(0)
-        path = first[0]["path"]
+        first = files.select(*LOAD_ORDER).orderBy(*LOAD_ORDER).limit(1).select("path")
+        chosen = files.join(first, "path", "left_semi")
+    else:
+        chosen = files.where(F.col("path") == path)
     store = Store.from_folder(base, f"{out}/store")
-    return run_load(spark, files.where(F.col("path") == path), store, f"{out}/staging").summaries
+    return run_load(spark, chosen, store, f"{out}/staging").summaries
 
 
 def ingest_counter_check(spark: SparkSession, base: str) -> DataFrame:
