@@ -64,8 +64,14 @@ def canonical_dimensions(dims: Iterable[str] | None) -> list[str]:
     return [d for d in SUMMARY_DIMENSIONS if d in wanted]
 
 
-def _tenant_window_facts(store, ledger, tenant, start, end) -> DataFrame:
-    return published_facts(store, ledger, tenant_filter(tenant) & window_filter(start, end))
+# Columns the billing answers read (scoped reads keep every column).
+BILLING_COLUMNS = (
+    "customer_id", "event_type", "endpoint", "user_email", "plan", "occurred_at", "duration_ms", "status",
+)
+
+
+def _tenant_window_facts(store, ledger, tenant, start, end, columns=BILLING_COLUMNS) -> DataFrame:
+    return published_facts(store, ledger, tenant_filter(tenant) & window_filter(start, end), columns)
 
 
 # ---------------------------------------------------------------- totals
@@ -187,7 +193,7 @@ def tenant_usage_breakdown(
 
 
 def breakdown_all(store: DataFrame, ledger: DataFrame, start, end) -> DataFrame:
-    facts = published_facts(store, ledger, window_filter(start, end))
+    facts = published_facts(store, ledger, window_filter(start, end), BILLING_COLUMNS)
     rows = breakdown_rows(facts, SUMMARY_DIMENSIONS, ["customer_id"])
     return ranked_breakdown(rows, ["customer_id"]).select(
         "customer_id", "dimension", "bucket", "event_count", "total_duration_ms", "rank"
@@ -346,7 +352,7 @@ def endpoint_detail_all_tenants(spark: SparkSession, base: str, start=None, end=
     """Endpoint detail of every tenant with facts in the window."""
     start, end = start or DEFAULT_WINDOW[0], end or DEFAULT_WINDOW[1]
     store, ledger = store_and_ledger(spark, base)
-    facts = published_facts(store, ledger, window_filter(start, end))
+    facts = published_facts(store, ledger, window_filter(start, end), BILLING_COLUMNS)
     return endpoint_detail_rows(facts, ["customer_id"])
 
 
@@ -371,7 +377,7 @@ def tenant_usage_by_user(
 def usage_by_user_all_tenants(spark: SparkSession, base: str) -> DataFrame:
     """Showback for every tenant and UTC month, by user email."""
     store, ledger = store_and_ledger(spark, base)
-    facts = published_facts(store, ledger).withColumn(
+    facts = published_facts(store, ledger, columns=BILLING_COLUMNS).withColumn(
         "month", F.date_format("occurred_at", "yyyy-MM")
     )
     rows = by_user_rows(facts, ["customer_id", "month"])
@@ -403,14 +409,15 @@ def top_customers(
     """Cross-tenant ranking for the admin reader (no tenant scoping)."""
     start, end = start or DEFAULT_WINDOW[0], end or DEFAULT_WINDOW[1]
     store, ledger = store_and_ledger(spark, base)
-    return top_customer_rows(published_facts(store, ledger, window_filter(start, end)), limit)
+    facts = published_facts(store, ledger, window_filter(start, end), ("customer_id", "duration_ms"))
+    return top_customer_rows(facts, limit)
 
 
 # ---------------------------------------------------------------- scoped read
 
 
 def scoped_facts(store: DataFrame, ledger: DataFrame, tenant: str | None, start, end) -> DataFrame:
-    facts = _tenant_window_facts(store, ledger, tenant, start, end)
+    facts = _tenant_window_facts(store, ledger, tenant, start, end, columns=None)
     return facts.select(
         "ingest_hash",
         "customer_id",

@@ -75,7 +75,8 @@ def usage_anomalies(daily: DataFrame, history_days: int = 28, min_history_days:
 def tenant_usage_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """Tenant-days departing from the tenant's own normal daily usage."""
     store, ledger = store_and_ledger(spark, base)
-    return usage_anomalies(daily_rows(published_facts(store, ledger)))
+    facts = published_facts(store, ledger, columns=("customer_id", "occurred_at", "duration_ms"))
+    return usage_anomalies(daily_rows(facts))
 
 
 def producer_days(store: DataFrame, ledger: DataFrame, rejections: DataFrame) -> DataFrame:

@@ -28,10 +28,23 @@ def published(store: DataFrame, ledger: DataFrame, where: Column | None = None)
 
 
 def published_facts(
-    store: DataFrame, ledger: DataFrame, where: Column | None = None
+    store: DataFrame,
+    ledger: DataFrame,
+    where: Column | None = None,
+    columns: tuple[str, ...] | list[str] | None = None,
 ) -> DataFrame:
-    """Published facts, one row per ``ingest_hash``."""
-    return published(store, ledger, where).dropDuplicates(["ingest_hash"])
+    """Published facts, one row per ``ingest_hash``.
+
+    With ``columns``, only ``ingest_hash`` and those columns are kept and the
+    copies are collapsed with a plain ``distinct``: copies are identical rows,
+    so this is the same answer, it is hash-based with map-side combining, and
+    only the named columns are read. Without ``columns`` every column is kept.
+    """
+    rows = published(store, ledger, where)
+    if columns is None:
+        return rows.dropDuplicates(["ingest_hash"])
+    keep = ["ingest_hash"] + [c for c in columns if c != "ingest_hash"]
+    return rows.select(*keep).distinct()
 
 
 def tenant_filter(tenant: str | None) -> Column:
