@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from meterwise.operators.normalize import normalize, with_rejection_hash
 from meterwise.sources import landing
+from meterwise.session import ensure_checkpoint_dir
 from meterwise.sources.store import published_hashes_on_days
 from meterwise.tables import Store
 
@@ -87,6 +88,12 @@ def file_status(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return flagged.withColumn("status", status)
 
 
+def staged_status(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """:func:`file_status` evaluated once (files are parsed once per load)."""
+    ensure_checkpoint_dir(files.sparkSession)
+    return file_status(files, ledger).checkpoint()
+
+
 def element_classes(statuses: DataFrame, store: DataFrame, ledger: DataFrame) -> DataFrame:
     """Normalized elements of succeeded files with their class.
 
@@ -101,7 +108,10 @@ def element_classes(statuses: DataFrame, store: DataFrame, ledger: DataFrame) ->
         F.posexplode("rows").alias("source_index", "element"),
     )
     rows = with_rejection_hash(normalize(loading.withColumn("source_index", F.col("source_index").cast("int"))))
-    rows = rows.drop("element")
+    # Normalized rows feed both the dedup lookup and the classification; the
+    # checkpoint (in the shared checkpoint folder) evaluates them once.
+    ensure_checkpoint_dir(statuses.sparkSession)
+    rows = rows.drop("element").checkpoint()
     stored = published_hashes_on_days(store, ledger, rows.where(F.col("reason").isNull())).withColumn(
         "in_store", F.lit(True)
     )
@@ -200,7 +210,7 @@ def run_load(
     stored_rejections = store.read(spark, "rejection_store", exclude_load=load_id)
 
     staged_root = f"{work.rstrip('/')}/load_id={load_id}"
-    statuses = file_status(files, ledger)
+    statuses = staged_status(files, ledger)
     _write(statuses.drop("rows"), f"{staged_root}/files")
     classes = element_classes(statuses, facts_store, ledger)
     _write(classes, f"{staged_root}/elements")

@@ -21,11 +21,12 @@ from meterwise.operators.ingest import (
     element_classes,
     file_status,
     run_load,
+    staged_status,
     summaries,
 )
 from meterwise.operators.normalize import is_string, string_value, normalize, parse_duration, with_rejection_hash
 from meterwise.plans.inputs import table
-from meterwise.session import configure, work_root
+from meterwise.session import configure, ensure_checkpoint_dir, work_root
 from meterwise.sources import landing
 from meterwise.sources.store import published, published_hashes_on_days
 from meterwise.tables import Store
@@ -189,6 +190,9 @@ def _new_facts(files: DataFrame, store: DataFrame, ledger: DataFrame) -> DataFra
             F.struct(*LOAD_ORDER, "source_index"),
         ).alias("f")
     ).select("ingest_hash", "f.*")
+    # Read twice below (the days to look up, then the anti-join): evaluate once.
+    ensure_checkpoint_dir(files.sparkSession)
+    firsts = firsts.checkpoint()
     stored = published_hashes_on_days(store, ledger, firsts)
     return firsts.join(stored, "ingest_hash", "left_anti")
 
@@ -223,7 +227,7 @@ def new_customers_from_landing(spark: SparkSession, base: str) -> DataFrame:
 def redelivered_elements(spark: SparkSession, base: str) -> DataFrame:
     """Per loaded file: accepted elements repeating the store or an earlier element."""
     files, store, ledger = _inputs(spark, base)
-    statuses = file_status(files, ledger)
+    statuses = staged_status(files, ledger)
     classes = element_classes(statuses, store, ledger)
     accepted = F.col("reason").isNull()
     counts = classes.groupBy("path").agg(
@@ -266,7 +270,7 @@ def landed_rejection_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def landing_summaries(files: DataFrame, store: DataFrame, ledger: DataFrame) -> DataFrame:
     """What a load would report per file, computed without writing."""
-    statuses = file_status(files, ledger)
+    statuses = staged_status(files, ledger)
     return summaries(statuses, element_classes(statuses, store, ledger))
 
 
@@ -305,7 +309,7 @@ def ingest_one_source(spark: SparkSession, base: str, path: str | None = None, o
 def ingest_counter_check(spark: SparkSession, base: str) -> DataFrame:
     """Per succeeded file: elements equal accepted + duplicate + rejected."""
     files, store, ledger = _inputs(spark, base)
-    statuses = file_status(files, ledger)
+    statuses = staged_status(files, ledger)
     summary = summaries(statuses, element_classes(statuses, store, ledger))
     sizes = statuses.select("path", F.size("rows").cast("bigint").alias("elements"))
     counted = F.col("accepted") + F.col("duplicate") + F.col("rejected")
