@@ -1,4 +1,4 @@
-"""Text rules of the ingest contract.
+"""Text rules of ingest.
 
 Producers pad values with all kinds of Unicode white space. Trimming follows
 the ECMAScript definition of white space and line terminators, which is wider

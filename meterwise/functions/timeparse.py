@@ -1,7 +1,7 @@
 """Zoned date-time text to UTC instants, with the calendar checked.
 
-Spark's own parsers accept text the contract refuses (no zone, a space for
-``T``, bare dates) and refuse some it accepts (minutes without seconds,
+Spark's own parsers accept text the ingest rules refuse (no zone, a space for
+``T``, bare dates) and refuse some they accept (minutes without seconds,
 offsets beyond ±18:00). So the text is matched against an explicit pattern,
 the fields are assembled with ``try_make_timestamp`` in UTC (NULL for a day
 that does not exist, such as February 30th) and the offset is subtracted in

@@ -442,7 +442,7 @@ def tenant_scoped_facts(
     return scoped_facts(store, ledger, tenant, start, end)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB check SQL
 # DuckDB statements over the tables registered as views under their own names,
 # used by the tests to check the plans above with the report defaults.
 

@@ -117,7 +117,7 @@ def rejections_daily_by_reason(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB check SQL
 # DuckDB statements over the tables registered as views under their own names.
 
 CUSTOMER_REGISTRY_SQL = """

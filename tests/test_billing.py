@@ -19,6 +19,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_duckdb_sql(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
     assert_same(job(spark, base), base, sql)
