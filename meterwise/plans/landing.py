@@ -342,3 +342,11 @@ def health_rows(summary: DataFrame, key: str) -> DataFrame:
         "rejection_rate",
         F.when(F.col("elements") > 0, F.col("rejected").cast("double") / F.col("elements")),
     )
+
+
+def ingest_landing_folder(spark: SparkSession, store_base: str, landing_folder: str, out: str) -> DataFrame:
+    """Load every JSON file of ``landing_folder`` into the store of ``store_base`` once."""
+    configure(spark)
+    store = Store.from_folder(store_base, f"{out}/store")
+    files = landing.read_landing_folder(spark, landing_folder)
+    return run_load(spark, files, store, f"{out}/staging").summaries

@@ -26,6 +26,7 @@ def read_landing_folder(spark: SparkSession, folder: str, glob: str = "*.json")
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
         .load(folder)
+        .select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
     )
 
 

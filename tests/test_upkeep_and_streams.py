@@ -116,3 +116,47 @@ def test_rejection_spike_needs_rate_above_floor(spark):
     days = spark.createDataFrame(rows, "producer string, day date, sources bigint, elements bigint, rejected bigint")
     spikes = {r.day.day: r.spike for r in monitoring.rejection_spikes(days).collect()}
     assert spikes[20] is True and spikes[5] is False
+
+
+def test_landing_folder_stream_equals_batch_load(spark):
+    import json
+    import os
+
+    from meterwise.operators.ingest import run_load
+    from meterwise.sources.landing import read_landing_folder
+    from meterwise.tables import Store
+
+    folder = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    os.makedirs(f"{folder}/2026/12/01")
+    # Made-up usage events for the test.
+    events = [
+        {"customer_id": f"cust_{i % 2}", "event_type": "login", "occurred_at": f"2026-12-01T0{i % 9}:00:00Z"}
+        for i in range(12)
+    ]
+    contents = {
+        "a.json": json.dumps(events[:6]),
+        "b.json": json.dumps(events[4:]),
+        "c.json": json.dumps(events[:6]),
+        "d.json": "{",
+    }
+    for k, (name, text) in enumerate(sorted(contents.items())):
+        path = f"{folder}/2026/12/01/{name}"
+        with open(path, "w") as handle:
+            handle.write(text)
+        os.utime(path, (1_800_000_000 + k, 1_800_000_000 + k))
+    empty = fresh()
+    out_stream, out_batch = fresh(), fresh()
+    streamed = landing_stream.load_stream(
+        spark,
+        landing_stream.landing_folder_stream(spark, folder, files_per_batch=1),
+        Store.from_folder(empty, f"{out_stream}/store"),
+        out_stream,
+    )
+    batch = run_load(
+        spark, read_landing_folder(spark, folder), Store.from_folder(empty, f"{out_batch}/store"), f"{out_batch}/staging"
+    ).summaries
+    cols = ["path", "status", "error", "source_id", "source_duplicate", "accepted", "duplicate", "rejected"]
+    got = sorted(map(tuple, streamed.select(*cols).collect()), key=repr)
+    want = sorted(map(tuple, batch.select(*cols).collect()), key=repr)
+    assert got == want
+    assert {r[1] for r in got} == {"succeeded", "skipped", "failed"}
