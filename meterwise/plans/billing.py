@@ -193,7 +193,9 @@ def tenant_usage_breakdown(
 
 
 def breakdown_all(store: DataFrame, ledger: DataFrame, start, end) -> DataFrame:
-    facts = published_facts(store, ledger, window_filter(start, end), BILLING_COLUMNS)
+    facts = published_facts(
+        store, ledger, window_filter(start, end), ("customer_id", "duration_ms", *SUMMARY_DIMENSIONS)
+    )
     rows = breakdown_rows(facts, SUMMARY_DIMENSIONS, ["customer_id"])
     return ranked_breakdown(rows, ["customer_id"]).select(
         "customer_id", "dimension", "bucket", "event_count", "total_duration_ms", "rank"
@@ -352,7 +354,9 @@ def endpoint_detail_all_tenants(spark: SparkSession, base: str, start=None, end=
     """Endpoint detail of every tenant with facts in the window."""
     start, end = start or DEFAULT_WINDOW[0], end or DEFAULT_WINDOW[1]
     store, ledger = store_and_ledger(spark, base)
-    facts = published_facts(store, ledger, window_filter(start, end), BILLING_COLUMNS)
+    facts = published_facts(
+        store, ledger, window_filter(start, end), ("customer_id", "endpoint", "status", "duration_ms")
+    )
     return endpoint_detail_rows(facts, ["customer_id"])
 
 
@@ -377,9 +381,9 @@ def tenant_usage_by_user(
 def usage_by_user_all_tenants(spark: SparkSession, base: str) -> DataFrame:
     """Showback for every tenant and UTC month, by user email."""
     store, ledger = store_and_ledger(spark, base)
-    facts = published_facts(store, ledger, columns=BILLING_COLUMNS).withColumn(
-        "month", F.date_format("occurred_at", "yyyy-MM")
-    )
+    facts = published_facts(
+        store, ledger, columns=("customer_id", "occurred_at", "user_email", "duration_ms")
+    ).withColumn("month", F.date_format("occurred_at", "yyyy-MM"))
     rows = by_user_rows(facts, ["customer_id", "month"])
     return rows.select(
         "customer_id", "month", "user_email", "event_count", "total_duration_ms", "rank"
