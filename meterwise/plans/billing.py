@@ -338,7 +338,9 @@ def tenant_endpoint_detail(
     """Per endpoint of one tenant: counts, durations, mean, max and status split."""
     start, end = start or DEFAULT_WINDOW[0], end or DEFAULT_WINDOW[1]
     store, ledger = store_and_ledger(spark, base)
-    return endpoint_detail_rows(_tenant_window_facts(store, ledger, tenant, start, end))
+    # Ranked within the tenant: the window holds one row per endpoint of it.
+    rows = endpoint_detail_rows(_tenant_window_facts(store, ledger, tenant, start, end), ["customer_id"])
+    return rows.drop("customer_id")
 
 
 def endpoint_status_split(
@@ -374,7 +376,7 @@ def tenant_usage_by_user(
     """Showback: one tenant's usage per user email, ranked."""
     start, end = start or DEFAULT_WINDOW[0], end or DEFAULT_WINDOW[1]
     store, ledger = store_and_ledger(spark, base)
-    rows = by_user_rows(_tenant_window_facts(store, ledger, tenant, start, end))
+    rows = by_user_rows(_tenant_window_facts(store, ledger, tenant, start, end), ["customer_id"])
     return rows.select("user_email", "rank", "event_count", "total_duration_ms")
 
 
