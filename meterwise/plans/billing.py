@@ -20,6 +20,7 @@ from meterwise.functions.metrics import (
     rank_within,
     ranking_order,
     rounded_mean,
+    safe_integer,
     timed_count,
     total_duration,
 )
@@ -247,12 +248,13 @@ def summary_nested(long_form: DataFrame, dims: Sequence[str], start, end) -> Dat
         else:
             arr = F.lit(None).cast(BUCKET_TYPE)
         aggs.append(arr.cast(BUCKET_TYPE).alias(f"by_{d}"))
+    # The published shape goes to JSON consumers: refuse totals they would round.
     return long_form.groupBy("customer_id").agg(*aggs).select(
         "customer_id",
         F.lit(start).cast("timestamp").alias("window_from"),
         F.lit(end).cast("timestamp").alias("window_to"),
-        "event_count",
-        "total_duration_ms",
+        safe_integer(F.col("event_count"), "event_count").alias("event_count"),
+        safe_integer(F.col("total_duration_ms"), "total_duration_ms").alias("total_duration_ms"),
         *[f"by_{d}" for d in SUMMARY_DIMENSIONS],
     )
 
