@@ -10,6 +10,7 @@ CASES = [
     (periodic.plan_split_by_month, periodic.PLAN_SPLIT_BY_MONTH_SQL),
     (periodic.late_usage_restatement, periodic.LATE_USAGE_RESTATEMENT_SQL),
     (periodic.reconcile_breakdowns, periodic.RECONCILE_BREAKDOWNS_SQL),
+    (periodic.top_customers_approx, periodic.TOP_CUSTOMERS_APPROX_SQL),
     (lineage.customer_registry, lineage.CUSTOMER_REGISTRY_SQL),
     (lineage.customer_exists, lineage.CUSTOMER_EXISTS_SQL),
     (lineage.source_lineage_counts, lineage.SOURCE_LINEAGE_COUNTS_SQL),
