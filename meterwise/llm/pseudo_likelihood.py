@@ -29,9 +29,9 @@ from meterwise.llm.staging import Staging
 from meterwise.llm.textscan import scan_words, text_slices
 from meterwise.tables import read_table
 
-WORDS, CLASSES = 1 << 14, 48
-SIZE, HIDDEN, SIDE = 8, 24, 2
-ROUNDS, RATE, BATCH = 2, 0.5, 2048
+WORDS, CLASSES = 1 << 14, 32
+SIZE, HIDDEN, SIDE = 8, 16, 2
+ROUNDS, RATE, BATCH = 1, 0.5, 2048
 AVERAGED = 64
 
 _INPUT = 2 * SIDE * SIZE
