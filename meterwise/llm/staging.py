@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from meterwise.session import configure, work_root
 
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Staging:
     """A fresh folder for the steps of one job.
 
@@ -32,10 +35,14 @@ class Staging:
 
     def keep(self, df: DataFrame, step: str) -> DataFrame:
         path = f"{self.folder}/{step}"
-        df.write.parquet(path)
+        # The step is never computed again, so its shuffle files go as soon as it is written.
+        before = self.spark.conf.get(_CLEAN_UP)
+        self.spark.conf.set(_CLEAN_UP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(_CLEAN_UP, before)
         self._written.add(step)
-        # Lets Spark's cleaner delete the shuffle files that only this step read.
-        self.spark.sparkContext._jvm.System.gc()
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *steps: str) -> None:
