@@ -2,9 +2,9 @@
 
 Requiring every rule to pass rejects good text on one odd measure. Here each rule
 votes for or against a document or abstains. Expectation-maximisation over the
-votes of all documents estimates how often each rule votes which way on good and
+votes of all documents within the hard limits below estimates how often each rule votes which way on good and
 on bad text, without any labels, and a document is kept if its posterior
-probability of being good is at least one half. Two hard limits go first: fewer
+probability of being good is at least one half. The hard limits go first: fewer
 than 50 words, or over half of the words in repeated three-word windows.
 
 Only Spark's own functions run over the documents. The estimation sees one row per
@@ -31,6 +31,10 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 RESULTS = ("base_failed", "quality", "kept")
 
 
+#: The thresholds below are set so that votes against good text are rare.
+MOST_ALARMS, LEAST_CAUGHT = 0.02, 0.05
+
+
 @dataclass(frozen=True)
 class Rule:
     """Votes for a document if ``ratio`` is at most ``good``, against it if it is over ``bad``, else abstains."""
@@ -107,32 +111,37 @@ def _vote(rule: Rule) -> Column:
     return F.when(ratio <= rule.good, 1).when(ratio > rule.bad, -1).otherwise(0)
 
 
-def estimate(patterns: list[tuple[tuple[int, ...], int]], turns: int = 500) -> tuple[float, list[dict[int, float]]]:
+def estimate(patterns: list[tuple[tuple[int, ...], int]], most_alarms: float = 1.0, least_caught: float = 0.0, turns: int = 500) -> tuple[float, list[dict[int, float]]]:
     """Prior log-odds of good text, and per rule the log-odds that each vote adds.
 
     ``patterns`` has each combination of votes and the number of documents with it.
-    Starts from rules that are right more often than wrong and a majority of good
-    text; each turn weighs every pattern by its posterior and counts the votes anew.
+    An abstention says nothing. The start takes most text for good, and a vote against
+    for rare on good text but not the rule on bad text, which mostly has one fault only;
+    each turn weighs every pattern by its posterior and counts the votes anew. A rule is
+    taken to vote against at most ``most_alarms`` of good text and at least
+    ``least_caught`` of bad text.
     """
     rules = len(patterns[0][0]) if patterns else 0
-    prior, chance = 0.8, [{1: (0.7, 0.2), 0: (0.2, 0.2), -1: (0.1, 0.6)} for _ in range(rules)]
+    prior, against = 0.8, [(0.005, 0.3)] * rules
 
     def odds() -> tuple[float, list[dict[int, float]]]:
-        return math.log(prior / (1 - prior)), [{v: math.log(g / b) for v, (g, b) in c.items()} for c in chance]
+        weights = [{1: math.log((1 - good) / (1 - bad)), 0: 0.0, -1: math.log(good / bad)} for good, bad in against]
+        return math.log(prior / (1 - prior)), weights
 
     for _ in range(turns):
         base, weights = odds()
-        good = bad = 0.0
-        counts = [{v: [1.0, 1.0] for v in (1, 0, -1)} for _ in range(rules)]
+        sums = [0.0, 0.0]
+        counts = [{vote: [1.0, 1.0] for vote in (1, 0, -1)} for _ in range(rules)]
         for votes, number in patterns:
             score = base + sum(w[v] for w, v in zip(weights, votes, strict=True))
             share = number / (1 + math.exp(-max(-500.0, min(500.0, score))))
-            good, bad = good + share, bad + number - share
-            for count, vote in zip(counts, votes, strict=True):
-                count[vote][0] += share
-                count[vote][1] += number - share
-        before, prior = prior, (good + 1) / (good + bad + 2)
-        chance = [{v: (a / (good + 3), b / (bad + 3)) for v, (a, b) in c.items()} for c in counts]
+            for k, part in enumerate((share, number - share)):
+                sums[k] += part
+                for count, vote in zip(counts, votes, strict=True):
+                    count[vote][k] += part
+        before, prior = prior, (sums[0] + 1) / (sum(sums) + 2)
+        rates = [[c[-1][k] / (c[-1][k] + c[1][k]) for k in (0, 1)] for c in counts]
+        against = [(min(good, most_alarms), max(bad, least_caught)) for good, bad in rates]
         if abs(prior - before) < 1e-9:
             break
     return odds()
@@ -143,8 +152,9 @@ def judge(counted: DataFrame, stage: Staging) -> DataFrame:
     counted = stage.keep(counted, "counts")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     votes = [F.when(F.col("n_words") == 0, 0).otherwise(_vote(rule)).alias(f"v{i}") for i, rule in enumerate(RULES)]
-    patterns = counted.select(*votes).groupBy(*(f"v{i}" for i in range(len(RULES)))).count().collect()
-    prior, weights = estimate([(tuple(row[:-1]), row[-1]) for row in patterns])
+    # What the hard limits reject needs no vote, and its faults would pass for the only ones.
+    patterns = counted.where(~failed).select(*votes).groupBy(*(f"v{i}" for i in range(len(RULES)))).count().collect()
+    prior, weights = estimate([(tuple(row[:-1]), row[-1]) for row in patterns], MOST_ALARMS, LEAST_CAUGHT)
     score = F.lit(prior)
     for vote, weight in zip(votes, weights, strict=False):
         score = score + F.when(vote == 1, weight[1]).when(vote == -1, weight[-1]).otherwise(weight[0])
