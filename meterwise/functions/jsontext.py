@@ -75,6 +75,24 @@ def parse_document(text: Column) -> Column:
     return F.when(one_value & as_member.isNotNull(), F.try_variant_get(as_member, "$.r", "variant"))
 
 
+def parse_array(text: Column) -> Column:
+    """Elements of text that must be exactly one JSON array; NULL for anything else.
+
+    Each element is a VARIANT of its own, so the size limit of a VARIANT holds for
+    one element and not for the document. The text is read as the first of two
+    arrays, the second of which holds the text's own digest: text after its end
+    would end the outer array early, break it or add a member, and the digest would
+    then not be second and last.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    closing = F.concat(F.lit(',["'), F.md5(text), F.lit('"]]'))
+    both = F.from_json(F.concat(F.lit("["), text, closing), "array<array<variant>>", strict)
+    digest = F.try_variant_get(F.get(F.get(both, F.lit(1)), F.lit(0)), "$", "string")
+    whole = (F.size(both) == 2) & (digest == F.md5(text))
+    null = F.parse_json(F.lit("null"))
+    return F.when(whole, F.transform(F.get(both, F.lit(0)), lambda element: F.coalesce(element, null)))
+
+
 def is_missing(value: Column) -> Column:
     """Absent key or JSON null."""
     return value.isNull() | F.is_variant_null(value)

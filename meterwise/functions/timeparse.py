@@ -2,7 +2,7 @@
 
 Spark's own parsers accept text the ingest rules refuse (no zone, a space for
 ``T``, bare dates) and refuse some they accept (minutes without seconds,
-offsets beyond ±18:00). So the text is matched against an explicit pattern,
+offsets beyond ±18:00). So the text's shape is compared with the few allowed,
 the fields are assembled with ``try_make_timestamp`` in UTC (NULL for a day
 that does not exist, such as February 30th) and the offset is subtracted in
 minutes.
@@ -13,23 +13,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Event time: YYYY-MM-DDTHH:MM[:SS[.fraction]] followed by Z or ±HH:MM.
-EVENT_TIME_PATTERN = (
-    r"\A(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(?:Z|([+-])(\d{2}):(\d{2}))\z"
-)
-# A zone at the very end: Z or ±HH:MM.
-EXPLICIT_ZONE_PATTERN = r"(?:Z|[+-]\d{2}:\d{2})\z"
-# Request bound: seconds required, 1 to 9 fraction digits, T/t and Z/z accepted.
-REQUEST_BOUND_PATTERN = (
-    r"\A(\d{4})-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])[Tt]([01]\d|2[0-3]):([0-5]\d):([0-5]\d)"
-    r"(?:\.(\d{1,9}))?(?:[Zz]|([+-])([01]\d|2[0-3]):([0-5]\d))\z"
-)
+_ZONES = ("Z", "+99:99", "-99:99")
+_MINUTES, _SECONDS = "9999-99-99T99:99", "9999-99-99T99:99:99"
+
+
+def _shape(text: Column) -> Column:
+    """``text`` with every digit as 9: what kind of date-time it is, whatever its numbers."""
+    return F.regexp_replace(text, "[0-9]", "9")
+
+
+def _without_fraction(shape: Column, most_digits: str) -> Column:
+    """Drop a fraction that directly follows the seconds."""
+    return F.regexp_replace(shape, rf"(T99:99:99)\.9{{1,{most_digits}}}(?!9)", "$1")
 
 
 def _assemble(text: Column, fraction_digits: int) -> tuple[Column, Column]:
-    """(instant, fields_in_range) from text already known to match a pattern.
+    """(instant, fields_in_range) from text already known to have an allowed shape.
 
-    After the pattern check the fields sit at fixed positions:
+    After the check of its shape the fields sit at fixed positions:
     ``YYYY-MM-DDTHH:MM`` then optional ``:SS``, an optional fraction, and a
     zone that is ``Z``/``z`` or the last six characters ``±HH:MM``.
     """
@@ -70,8 +71,9 @@ def parse_event_time(trimmed: Column) -> tuple[Column, Column, Column]:
     is ambiguous; ``valid`` false means it is not a real zoned date-time. The
     instant is truncated to milliseconds.
     """
-    has_zone = trimmed.rlike(EXPLICIT_ZONE_PATTERN)
-    matches = trimmed.rlike(EVENT_TIME_PATTERN)
+    shape = _shape(trimmed)
+    has_zone = shape.endswith("Z") | F.right(shape, F.lit(6)).isin(*_ZONES[1:])
+    matches = _without_fraction(shape, "").isin(*(t + z for t in (_MINUTES, _SECONDS) for z in _ZONES))
     instant, ok = _assemble(trimmed, 3)
     valid = has_zone & matches & ok
     return has_zone, valid, F.when(valid, instant)
@@ -82,7 +84,8 @@ def parse_request_bound(text: Column) -> tuple[Column, Column]:
 
     Returns ``(valid, instant)``. Fractions beyond microseconds are truncated.
     """
-    matches = text.rlike(REQUEST_BOUND_PATTERN)
+    shape = _without_fraction(F.translate(_shape(text), "tz", "TZ"), "9")
+    matches = shape.isin(*(_SECONDS + z for z in _ZONES))
     instant, ok = _assemble(text, 6)
     valid = F.coalesce(matches & ok, F.lit(False))
     return valid, F.when(valid, instant)

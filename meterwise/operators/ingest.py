@@ -11,10 +11,11 @@ Per file, in landing order (``modification_time``, then ``path``):
   element of the landing) or *accepted*.
 
 Publishing is all-or-nothing per file without transactions: facts and
-rejections are written first, the ledger rows last. Readers count only facts
-whose source is in the ledger, so a load that stops half-way stays
-invisible, and loading the same landing again finds every source in the
-ledger and writes nothing.
+rejections are written first, the ledger rows last. Readers see a load's rows
+only once its ledger rows exist, so what a load that stopped half-way has left
+stays invisible for good, also after another load has published the same
+sources; and loading the same landing again finds every source in the ledger and
+writes nothing.
 
 Dedup keys are SHA-256 hashes, so the shuffles on them are uniform whatever
 the tenant skew; the ordering windows are partitioned by content hash (copies
@@ -72,14 +73,20 @@ def file_status(files: DataFrame, ledger: DataFrame) -> DataFrame:
     ``status`` is ``failed``, ``skipped`` or ``succeeded``; ``in_ledger`` and
     ``first_of_bytes`` say why a usable file was skipped.
     """
-    parsed = landing.parsed_files(files)
+    prints = landing.fingerprint(files).withColumnRenamed("content_sha256", "source_id")
     known = ledger.select(F.col("content_sha256").alias("source_id"), F.lit(True).alias("in_ledger"))
-    first = F.row_number().over(Window.partitionBy("source_id").orderBy(*LOAD_ORDER)) == 1
-    flagged = (
-        parsed.join(known.dropDuplicates(["source_id"]), "source_id", "left")
-        .withColumn("in_ledger", F.coalesce("in_ledger", F.lit(False)))
-        .withColumn("first_of_bytes", first)
+    firsts = prints.groupBy("source_id").agg(F.min(F.struct(*LOAD_ORDER))["path"].alias("first_path"))
+    # Decided on fingerprints, so that parsed files needn't travel to be compared.
+    flags = (
+        prints.join(firsts, "source_id")
+        .join(known.dropDuplicates(["source_id"]), "source_id", "left")
+        .select(
+            "path",
+            F.coalesce("in_ledger", F.lit(False)).alias("in_ledger"),
+            (F.col("path") == F.col("first_path")).alias("first_of_bytes"),
+        )
     )
+    flagged = landing.parsed_files(files).join(flags, "path")
     status = (
         F.when(F.col("outcome") != "ok", "failed")
         .when(F.col("in_ledger") | ~F.col("first_of_bytes"), "skipped")
@@ -112,21 +119,19 @@ def element_classes(statuses: DataFrame, store: DataFrame, ledger: DataFrame) ->
     # checkpoint (in the shared checkpoint folder) evaluates them once.
     ensure_checkpoint_dir(statuses.sparkSession)
     rows = rows.drop("element").checkpoint()
-    stored = published_hashes_on_days(store, ledger, rows.where(F.col("reason").isNull())).withColumn(
-        "in_store", F.lit(True)
-    )
+    # Rejected rows have no hash; together they would be one group of the window below.
+    accepted = rows.where(F.col("reason").isNull())
+    stored = published_hashes_on_days(store, ledger, accepted).withColumn("in_store", F.lit(True))
     order = Window.partitionBy("ingest_hash").orderBy(*LOAD_ORDER, "source_index")
-    accepted = F.col("reason").isNull()
     classified = (
-        rows.join(stored, "ingest_hash", "left")
-        .withColumn("in_store", accepted & F.coalesce("in_store", F.lit(False)))
-        .withColumn(
-            "first_in_run",
-            F.when(accepted, F.row_number().over(order) == 1).otherwise(F.lit(False)),
-        )
+        accepted.join(stored, "ingest_hash", "left")
+        .withColumn("in_store", F.coalesce("in_store", F.lit(False)))
+        .withColumn("first_in_run", F.row_number().over(order) == 1)
     )
+    never = {"in_store": F.lit(False), "first_in_run": F.lit(False)}
+    classified = classified.unionByName(rows.where(F.col("reason").isNotNull()).withColumns(never))
     klass = (
-        F.when(~accepted, "rejected")
+        F.when(F.col("reason").isNotNull(), "rejected")
         .when(F.col("in_store") | ~F.col("first_in_run"), "duplicate")
         .otherwise("accepted")
     )

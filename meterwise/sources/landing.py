@@ -11,13 +11,10 @@ task; the elements it holds are then independent rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.functions.jsontext import canonical_json, parse_document, strip_bom
-
-ARRAY_OF_VARIANT = "array<variant>"
-
+from meterwise.functions.jsontext import canonical_json, parse_array, parse_document, strip_bom
 
 def read_landing_folder(spark: SparkSession, folder: str, glob: str = "*.json") -> DataFrame:
     """Files of a landing folder as ``(path, modification_time, length, content)``."""
@@ -40,13 +37,6 @@ def fingerprint(files: DataFrame) -> DataFrame:
     )
 
 
-def _document(content: Column) -> tuple[Column, Column]:
-    text = content.cast("string")
-    utf8 = F.is_valid_utf8(text)
-    doc = F.when(utf8, parse_document(strip_bom(text)))
-    return utf8, doc
-
-
 def spread(files: DataFrame) -> DataFrame:
     """Spread files over all task slots before parsing.
 
@@ -65,21 +55,21 @@ def parsed_files(files: DataFrame) -> DataFrame:
     ``invalid_json`` (after one leading byte-order mark is dropped, the text is
     not exactly one JSON value), ``root_not_array``, or ``ok``.
     """
-    utf8, doc = _document(F.col("content"))
+    text = F.col("content").cast("string")
     staged = spread(files).select(
         "path",
         "modification_time",
         F.octet_length("content").cast("bigint").alias("byte_size"),
         F.sha2(F.col("content"), 256).alias("source_id"),
-        utf8.alias("_utf8"),
-        doc.alias("_doc"),
+        F.when(F.is_valid_utf8(text), strip_bom(text)).alias("_text"),
     )
-    rows = F.try_variant_get(F.col("_doc"), "$", ARRAY_OF_VARIANT)
+    staged = staged.withColumn("rows", parse_array(F.col("_text")))
+    # Only text that is no array is parsed again, to tell why.
     outcome = (
-        F.when(~F.col("_utf8"), "invalid_utf8")
-        .when(F.col("_doc").isNull(), "invalid_json")
-        .when(rows.isNull(), "root_not_array")
-        .otherwise("ok")
+        F.when(F.col("_text").isNull(), "invalid_utf8")
+        .when(F.col("rows").isNotNull(), "ok")
+        .when(parse_document(F.col("_text")).isNull(), "invalid_json")
+        .otherwise("root_not_array")
     )
     return staged.select(
         "path",
@@ -87,7 +77,7 @@ def parsed_files(files: DataFrame) -> DataFrame:
         "byte_size",
         "source_id",
         outcome.alias("outcome"),
-        F.when(outcome == "ok", rows).alias("rows"),
+        "rows",
     )
 
 

@@ -1,12 +1,11 @@
 """Reports kept current while facts stream into the store.
 
-The store is read as a stream in ``ingested_at`` order. Copies of a fact are
-identical rows (same ``ingested_at``), so ``dropDuplicatesWithinWatermark``
-on ``ingest_hash`` drops them with state bounded by the watermark delay.
-Facts count only once their source is published; a load writes its facts
-before its ledger row, so a fact may arrive before it is publishable. Such
-facts wait in a *pending* set carried from batch to batch until the ledger
-names their source. Each micro-batch writes its partial aggregate
+A fact counts once its source is published, and once however often it is stored.
+A load writes its facts before its ledger row, so a fact may arrive before it is
+publishable; such facts wait in a *pending* set carried from batch to batch until
+the ledger names their source. Copies are dropped only after that check, and
+against the hashes of all batches before, so neither the order nor the distance
+of two copies matters. Each micro-batch writes its partial aggregate
 (``batch=<id>``, overwritten on replay) and the report is the roll-up of all
 partials.
 """
@@ -22,19 +21,14 @@ from pyspark.sql import functions as F
 from meterwise.plans.defaults import DEFAULT_LATE_GRACE_DAYS
 from meterwise.plans.periodic import late_rows
 from meterwise.session import configure, work_root
-from meterwise.sources.store import published
-from meterwise.streaming.deltas import all_batches, batch_folder, previous_output, run_available
+from meterwise.sources.store import published_facts
+from meterwise.streaming.deltas import all_batches, batch_folder, previous_output, run_available, table_stream
 from meterwise.tables import USAGE_STORE_SCHEMA, read_table
 
 
-def store_stream(spark: SparkSession, base: str, files_per_batch: int = 1) -> DataFrame:
+def store_stream(spark: SparkSession, base: str, files_per_batch: int = 8) -> DataFrame:
     """The ``usage_store`` table of ``base`` as a stream."""
-    return (
-        spark.readStream.schema(USAGE_STORE_SCHEMA)
-        .option("pathGlobFilter", "usage_store.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(base)
-    )
+    return table_stream(spark, base, "usage_store", USAGE_STORE_SCHEMA, files_per_batch)
 
 
 def published_partials(
@@ -43,11 +37,9 @@ def published_partials(
     read_ledger: Callable[[], DataFrame],
     partial: Callable[[DataFrame], DataFrame],
     out: str,
-    copy_delay: str = "7 days",
 ) -> str:
     """Run ``partial`` over each batch of newly published facts; return the partials folder."""
-    pending_root, parts = f"{out}/pending", f"{out}/partials"
-    unique = stream.withWatermark("ingested_at", copy_delay).dropDuplicatesWithinWatermark(["ingest_hash"])
+    pending_root, parts, counted = f"{out}/pending", f"{out}/partials", f"{out}/counted"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         candidates = batch.unionByName(previous_output(spark, pending_root, batch_id, USAGE_STORE_SCHEMA))
@@ -56,9 +48,12 @@ def published_partials(
             ledger.select(F.col("content_sha256").alias("source_id")), "source_id", "left_anti"
         )
         still.write.mode("overwrite").parquet(batch_folder(pending_root, batch_id))
-        partial(published(candidates, ledger)).write.mode("overwrite").parquet(batch_folder(parts, batch_id))
+        earlier = all_batches(spark, counted, "ingest_hash string, batch long").where(F.col("batch") < batch_id)
+        new = published_facts(candidates, ledger).join(earlier, "ingest_hash", "left_anti")
+        new.select("ingest_hash").write.mode("overwrite").parquet(batch_folder(counted, batch_id))
+        partial(new).write.mode("overwrite").parquet(batch_folder(parts, batch_id))
 
-    run_available(unique, per_batch, f"{out}/checkpoint")
+    run_available(stream, per_batch, f"{out}/checkpoint")
     return parts
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 USAGE_STORE_SCHEMA = T.StructType(
@@ -111,9 +112,20 @@ class Store:
         paths = self.locations.get(name, [])
         return paths[-1] if len(paths) > 1 else None
 
+    def _finished_loads(self, spark: SparkSession) -> DataFrame:
+        """``load_id`` of the loads whose ledger rows are written."""
+        path = self.append_folder("source_ledger")
+        if not path or not path_exists(spark, path):
+            return spark.createDataFrame([], "load_id string")
+        rows = spark.read.schema(SOURCE_LEDGER_SCHEMA).parquet(path)
+        if "load_id" not in rows.columns:  # no load has got that far yet
+            return spark.createDataFrame([], "load_id string")
+        return rows.select(F.col("load_id").cast("string")).distinct()
+
     def read(self, spark: SparkSession, name: str, exclude_load: str | None = None) -> DataFrame:
         """Rows of table ``name``; ``exclude_load`` hides that load's own appends.
 
+        Facts and rejections of a load are left out until its ledger rows exist.
         A load re-run under the same id must not see what its interrupted
         first attempt wrote, or it would take its own sources for old ones.
         """
@@ -124,6 +136,8 @@ class Store:
             if not path_exists(spark, path):
                 continue
             df = spark.read.schema(schema).parquet(path)
+            if path == appended and name != "source_ledger" and "load_id" in df.columns:
+                df = df.join(self._finished_loads(spark), "load_id", "left_semi")
             if path == appended and exclude_load is not None and "load_id" in df.columns:
                 df = df.where(df["load_id"] != exclude_load)
             frames.append(df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema]))

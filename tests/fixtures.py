@@ -1,4 +1,4 @@
-"""Small stores built by the tests (all tenants, emails and values are made up)."""
+"""Small stores built by the tests (tenants, emails and values are made up for them)."""
 
 from __future__ import annotations
 
@@ -20,24 +20,26 @@ def fact(i, customer, event_type, at, duration=None, endpoint=None, status=None,
 
 
 def golden_facts():
+    """Usage of three invented tenants around October 2026."""
     d = datetime
     rows = [
-        # Three July events of one tenant, all on the free plan.
-        fact(0, "cust_006", "report_generated", d(2026, 7, 3, 9), 3496, "/v1/reports/generate", "timeout", "free", "sara@pinebridge.example"),
-        fact(1, "cust_006", "export", d(2026, 7, 9, 12), 2769, "/v1/reports/generate", "success", "free", "mike@pinebridge.example"),
-        fact(2, "cust_006", "login", d(2026, 7, 20, 18), 193, "/v1/users/invite", "success", "free", "carlos@pinebridge.example"),
-        # Boundary tenant: no optional fields, on both edges of July.
-        fact(3, "cust_edge", "boundary", d(2026, 7, 1)),
-        fact(4, "cust_edge", "boundary", d(2026, 7, 15)),
-        fact(5, "cust_edge", "boundary", d(2026, 8, 1)),
+        # A weather station: four timed events and one without a duration, two endpoints, three people.
+        fact(0, "station-9", "forecast", d(2026, 10, 2, 7), 40, "/forecast", "ok", "basic", "ida@station.test"),
+        fact(1, "station-9", "forecast", d(2026, 10, 5, 7), 45, "/forecast", "ok", "basic", "ida@station.test"),
+        fact(2, "station-9", "forecast", d(2026, 10, 8, 7), 1000, "/forecast", "slow", "basic", "bo@station.test"),
+        fact(3, "station-9", "upload", d(2026, 10, 8, 8), 15, "/readings", "ok", "basic", "cy@station.test"),
+        fact(4, "station-9", "upload", d(2026, 10, 9, 8), None, "/readings", "ok", "basic", "ida@station.test"),
+        # Bare events on both edges of October: the first instant counts, the last doesn't.
+        fact(5, "edge", "ping", d(2026, 10, 1)),
+        fact(6, "edge", "ping", d(2026, 11, 1)),
+        fact(7, "edge", "ping", d(2026, 10, 31, 23, 59)),
+        # A change of plan on 12 November.
+        fact(8, "mover", "render", d(2026, 11, 3), 7, "/render", "ok", "basic"),
+        fact(9, "mover", "render", d(2026, 11, 12), 11, "/render", "ok", "team"),
+        fact(10, "mover", "render", d(2026, 11, 30), 13, "/render", "ok", "team"),
     ]
-    # Plan upgrade in the middle of August.
-    for k, (day, plan, dur) in enumerate([(2, "free", 100), (5, "free", 200), (9, "free", 300), (20, "pro", 1000), (25, "pro", 2000)]):
-        rows.append(fact(10 + k, "cust_tier", "api_call", d(2026, 8, day), dur, "/v1/data/query", "success", plan))
-    # A copy of a fact and a fact whose source never finished publishing.
-    rows.append(rows[0])
-    rows.append(fact(30, "cust_006", "export", d(2026, 7, 10), 999999, source=UNPUBLISHED))
-    return rows
+    # A copy of a fact, and a fact whose source never finished publishing.
+    return [*rows, rows[0], fact(11, "station-9", "forecast", d(2026, 10, 6), 777, source=UNPUBLISHED)]
 
 
 def write_store(spark, rows, rejections=()) -> str:

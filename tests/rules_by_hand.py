@@ -1,157 +1,110 @@
-"""A plain-Python statement of the normalization rules, used only to check the Spark plan.
+"""The ingest rules as a table of questions, for comparison with the Spark plan.
 
-It follows the rules element by element with the standard library, which is
-slow but easy to read; the tests compare it with the Spark result on every
-landed element.
+Each entry names a reason and asks one question of the raw event; the first
+question answered with yes gives the reason. Times are read by the standard
+library, which knows the calendar.
 """
 
 from __future__ import annotations
 
-import calendar
 import hashlib
 import json
-import re
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime
 
-WS = "\t\n\x0b\f\r \u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000\ufeff"
-ZONE = re.compile(r"(?:Z|[+-]\d{2}:\d{2})\Z")
-STRICT = re.compile(
-    r"\A(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(?:Z|([+-])(\d{2}):(\d{2}))\Z"
-)
-MISSING = object()
+BLANKS = "".join(chr(c) for c in [*range(9, 14), 32, 160, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0xFEFF])
+TOP = 2**31 - 1
 
 
-def trim(s: str) -> str:
-    return s.strip(WS)
+def canonical(value) -> str:
+    """Sorted, compact JSON; whole numbers without a fraction."""
+    whole = json.loads(json.dumps(value), parse_float=lambda t: int(float(t)) if float(t).is_integer() else float(t))
 
+    def ordered(v):
+        if isinstance(v, dict):
+            return {k: ordered(v[k]) for k in sorted(v, key=lambda k: k.encode("utf-16-be", "surrogatepass"))}
+        return [ordered(x) for x in v] if isinstance(v, list) else v
 
-def canonical(value) -> str:
-    if isinstance(value, dict):
-        keys = sorted(value, key=lambda k: k.encode("utf-16-be"))
-        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + canonical(value[k]) for k in keys) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(canonical(v) for v in value) + "]"
-    if isinstance(value, float) and value.is_integer():
-        return str(int(value))
-    return json.dumps(value, ensure_ascii=False)
-
-
-def has_nul(value) -> bool:
-    if isinstance(value, str):
-        return "\x00" in value
-    if isinstance(value, list):
-        return any(has_nul(v) for v in value)
-    if isinstance(value, dict):
-        return any("\x00" in k or has_nul(v) for k, v in value.items())
-    return False
-
-
-def parse_time(text: str):
-    m = STRICT.match(text)
-    if not m:
-        return None
-    y, mo, d, h, mi, s, frac, sign, oh, om = m.groups()
-    y, mo, d, h, mi = int(y), int(mo), int(d), int(h), int(mi)
-    s = int(s or 0)
-    if not (1 <= mo <= 12 and 0 <= h <= 23 and 0 <= mi <= 59 and 0 <= s <= 59):
-        return None
-    if not 1 <= d <= calendar.monthrange(y, mo)[1]:
+    return json.dumps(ordered(whole), ensure_ascii=False, separators=(",", ":"))
+
+
+def clean(event, name):
+    value = event.get(name)
+    return value.strip(BLANKS) if isinstance(value, str) else value
+
+
+def instant(text):
+    """UTC instant of a zoned date-time, or None; the standard library decides what exists."""
+    body, zone = (text[:-1], "+00:00") if text.endswith("Z") else (text[:-6], text[-6:])
+    body, dot, fraction = body.partition(".")
+    digits = "".join("0" if c in "0123456789" else c for c in body)
+    if digits not in ("0000-00-00T00:00:00", "0000-00-00T00:00")[: 1 if dot else 2] or dot and not (fraction.isascii() and fraction.isdigit()):
         return None
-    oh, om = int(oh or 0), int(om or 0)
-    if oh > 23 or om > 59:
+    try:
+        return datetime.fromisoformat(f"{body}{':00' * (len(body) == 16)}.{fraction[:3]:0<3}{zone}").astimezone(UTC)
+    except ValueError:
         return None
-    ms = int((frac or "0")[:3].ljust(3, "0"))
-    local = datetime(y, mo, d, h, mi, s, ms * 1000, tzinfo=timezone.utc)
-    offset = timedelta(hours=oh, minutes=om) * (-1 if sign == "-" else 1)
-    return local - offset
 
 
-def _optional(value, reason):
-    if value is MISSING or value is None:
-        return None, None
-    if not isinstance(value, str):
-        return reason, None
-    t = trim(value)
-    if "\x00" in t or t == "":
-        return reason, None
-    return None, t
+def zoned(text):
+    return text.endswith("Z") or "".join("0" if c in "0123456789" else c for c in text[-6:]) in ("+00:00", "-00:00")
+
+
+def milliseconds(value):
+    """A duration as a whole number, or None where it isn't one within range."""
+    if isinstance(value, str) and value.endswith("ms") and value[:-2].isascii() and value[:-2].isdigit():
+        value = int(value[:-2])
+    fits = isinstance(value, int | float) and not isinstance(value, bool) and value == value // 1 and 0 <= value <= TOP
+    return int(value) if fits else None
+
+
+def unusable(value):
+    """Whether a value that may be left out was given but can't be used."""
+    return value is not None and (not isinstance(value, str) or value == "" or "\0" in value)
+
+
+QUESTIONS = [
+    *(
+        (reason, ask)
+        for name in ("customer_id", "event_type")
+        for reason, ask in (
+            (f"missing_{name}", lambda e, name=name: clean(e, name) in (None, "")),
+            (f"invalid_{name}", lambda e, name=name: unusable(clean(e, name))),
+        )
+    ),
+    ("missing_occurred_at", lambda e: e.get("occurred_at") is None),
+    ("invalid_occurred_at", lambda e: not isinstance(e["occurred_at"], str)),
+    ("ambiguous_occurred_at", lambda e: not zoned(clean(e, "occurred_at"))),
+    ("invalid_occurred_at", lambda e: instant(clean(e, "occurred_at")) is None),
+    *((f"invalid_{name}", lambda e, name=name: unusable(clean(e, name))) for name in ("endpoint", "user_email", "plan")),
+    ("invalid_metadata", lambda e: not isinstance(e.get("metadata") or {}, dict) or e.get("metadata") in ([], "", 0, False)),
+    ("invalid_metadata", lambda e: "\0" in json.dumps(e.get("metadata"), ensure_ascii=False).replace("\\\\", "").replace("\\u0000", "\0")),
+    ("invalid_duration_ms", lambda e: (d := (e.get("metadata") or {}).get("duration_ms")) is not None and milliseconds(d) is None),
+    ("invalid_status", lambda e: unusable(clean(e.get("metadata") or {}, "status"))),
+]
 
 
 def normalize(raw):
-    """(reason, fact dict or None, ingest hash or None)."""
+    """(reason, fact, ingest hash) of one element; the latter two are None for a refused one."""
     if not isinstance(raw, dict):
         return "invalid_record", None, None
-    out = {}
-    for name in ("customer_id", "event_type"):
-        v = raw.get(name, MISSING)
-        if v is MISSING or v is None:
-            return f"missing_{name}", None, None
-        if not isinstance(v, str):
-            return f"invalid_{name}", None, None
-        t = trim(v)
-        if t == "":
-            return f"missing_{name}", None, None
-        if "\x00" in t:
-            return f"invalid_{name}", None, None
-        out[name] = t
-    v = raw.get("occurred_at", MISSING)
-    if v is MISSING or v is None:
-        return "missing_occurred_at", None, None
-    if not isinstance(v, str):
-        return "invalid_occurred_at", None, None
-    t = trim(v)
-    if not ZONE.search(t):
-        return "ambiguous_occurred_at", None, None
-    ts = parse_time(t)
-    if ts is None:
-        return "invalid_occurred_at", None, None
-    out["occurred_at"] = ts
-    for name in ("endpoint", "user_email", "plan"):
-        reason, value = _optional(raw.get(name, MISSING), f"invalid_{name}")
-        if reason:
+    for reason, ask in QUESTIONS:
+        if ask(raw):
             return reason, None, None
-        out[name] = value
-    meta = raw.get("metadata", MISSING)
-    if meta is not MISSING and meta is not None and not isinstance(meta, dict):
-        return "invalid_metadata", None, None
-    if has_nul(meta if isinstance(meta, dict) else None):
-        return "invalid_metadata", None, None
-    meta = dict(meta) if isinstance(meta, dict) else {}
-    d = meta.get("duration_ms", MISSING)
-    duration = None
-    if d is not MISSING and d is not None:
-        if isinstance(d, bool):
-            return "invalid_duration_ms", None, None
-        if isinstance(d, (int, float)) and float(d).is_integer() and 0 <= d <= 2147483647:
-            duration = int(d)
-        elif isinstance(d, str) and re.fullmatch(r"[0-9]+ms", d) and int(d[:-2]) <= 2147483647:
-            duration = int(d[:-2])
-        else:
-            return "invalid_duration_ms", None, None
-    reason, status = _optional(meta.get("status", MISSING), "invalid_status")
-    if reason:
-        return reason, None, None
-    meta.pop("duration_ms", None)
-    meta.pop("status", None)
-    out.update(duration_ms=duration, status=status, metadata=meta)
-    iso = out["occurred_at"].strftime("%Y-%m-%dT%H:%M:%S.") + f"{out['occurred_at'].microsecond // 1000:03d}Z"
-    doc = dict(out, occurred_at=iso)
-    digest = hashlib.sha256(canonical(doc).encode("utf-8")).hexdigest()
-    return None, out, digest
+    rest = dict(raw.get("metadata") or {})
+    fact = {name: clean(raw, name) for name in ("customer_id", "event_type", "endpoint", "user_email", "plan")}
+    fact["status"] = clean(rest, "status")
+    fact["duration_ms"] = milliseconds(rest.get("duration_ms"))
+    fact["occurred_at"] = instant(clean(raw, "occurred_at")).isoformat(timespec="milliseconds").replace("+00:00", "Z")
+    fact["metadata"] = {k: v for k, v in rest.items() if k not in ("status", "duration_ms")}
+    return None, fact, hashlib.sha256(canonical(fact).encode()).hexdigest()
 
 
 def parse_file(content: bytes):
     """List of elements, or the source failure name."""
     try:
-        text = content.decode("utf-8")
+        value = json.loads(content.decode().removeprefix("﻿"))
     except UnicodeDecodeError:
         return "invalid_utf8"
-    if text.startswith("\ufeff"):
-        text = text[1:]
-    try:
-        value = json.loads(text)
     except ValueError:
         return "invalid_json"
-    if not isinstance(value, list):
-        return "root_not_array"
-    return value
+    return value if isinstance(value, list) else "root_not_array"

@@ -1,3 +1,5 @@
+"""Billing answers over a small store, worked out by hand."""
+
 from datetime import datetime
 
 import pytest
@@ -5,85 +7,81 @@ import pytest
 from meterwise.plans import billing
 from tests.fixtures import golden_facts, write_store
 
-JULY = (datetime(2026, 7, 1), datetime(2026, 8, 1))
-JUNE = (datetime(2026, 6, 1), datetime(2026, 7, 1))
-AUGUST = (datetime(2026, 8, 1), datetime(2026, 9, 1))
+OCTOBER = (datetime(2026, 10, 1), datetime(2026, 11, 1))
+MAY = (datetime(2026, 5, 1), datetime(2026, 6, 1))
+NOVEMBER = (datetime(2026, 11, 1), datetime(2026, 12, 1))
 
 
 @pytest.fixture(scope="module")
-def golden(spark):
+def store(spark):
     return write_store(spark, golden_facts())
 
 
-def long_form(df):
+def buckets(df):
     return {(r.dimension, r.bucket): (r.event_count, r.total_duration_ms, r.rank) for r in df.collect()}
 
 
-def test_totals_and_breakdown(spark, golden):
-    t = billing.tenant_usage_totals(spark, golden, "cust_006", *JULY).collect()
-    assert [(r.event_count, r.total_duration_ms) for r in t] == [(3, 6458)]
-    b = long_form(billing.tenant_usage_breakdown(spark, golden, "cust_006", *JULY, dims=["status", "endpoint"]))
-    assert b[("totals", None)] == (3, 6458, 1)
-    assert b[("status", "success")] == (2, 2962, 1) and b[("status", "timeout")] == (1, 3496, 2)
-    assert b[("endpoint", "/v1/reports/generate")] == (2, 6265, 1)
-    assert b[("endpoint", "/v1/users/invite")] == (1, 193, 2)
-    assert not any(k[0] in ("plan", "event_type") for k in b)
-
-
-def test_endpoint_detail_mean_rounds_half_away(spark, golden):
-    rows = {r.endpoint: r for r in billing.tenant_endpoint_detail(spark, golden, "cust_006", *JULY).collect()}
-    top = rows["/v1/reports/generate"]
-    assert (top.rank, top.event_count, top.timed_event_count, top.avg_duration_ms, top.max_duration_ms) == (1, 2, 2, 3133, 3496)
-    assert [(s.status, s.event_count, s.total_duration_ms) for s in top.by_status] == [
-        ("timeout", 1, 3496), ("success", 1, 2769)
+def test_breakdown_of_a_month(spark, store):
+    totals = billing.tenant_usage_totals(spark, store, "station-9", *OCTOBER).collect()
+    assert [(r.event_count, r.total_duration_ms) for r in totals] == [(5, 1100)]
+    assert buckets(billing.tenant_usage_breakdown(spark, store, "station-9", *OCTOBER, dims=["status", "endpoint"])) == {
+        ("totals", None): (5, 1100, 1),
+        ("status", "ok"): (4, 100, 1),
+        ("status", "slow"): (1, 1000, 2),
+        ("endpoint", "/forecast"): (3, 1085, 1),
+        ("endpoint", "/readings"): (2, 15, 2),
+    }
+
+
+def test_endpoint_detail(spark, store):
+    rows = billing.tenant_endpoint_detail(spark, store, "station-9", *OCTOBER).orderBy("rank").collect()
+    # 1085 / 3 = 361.67; an event without a duration isn't timed.
+    assert [(r.endpoint, r.event_count, r.timed_event_count, r.avg_duration_ms, r.max_duration_ms) for r in rows] == [
+        ("/forecast", 3, 3, 362, 1000),
+        ("/readings", 2, 1, 15, 15),
     ]
+    assert [(s.status, s.event_count, s.total_duration_ms) for s in rows[0].by_status] == [("ok", 2, 85), ("slow", 1, 1000)]
 
 
-def test_users_ranked(spark, golden):
-    rows = billing.tenant_usage_by_user(spark, golden, "cust_006", *JULY).orderBy("rank").collect()
-    assert [r.user_email.split("@")[0] for r in rows] == ["sara", "mike", "carlos"]
+def test_users_are_ranked_by_events_first(spark, store):
+    rows = billing.tenant_usage_by_user(spark, store, "station-9", *OCTOBER).orderBy("rank").collect()
+    assert [(r.user_email, r.event_count, r.total_duration_ms) for r in rows] == [("ida@station.test", 3, 85), ("bo@station.test", 1, 1000), ("cy@station.test", 1, 15)]
 
 
-def test_boundaries_and_null_buckets(spark, golden):
-    b = long_form(billing.tenant_usage_breakdown(spark, golden, "cust_edge", *JULY))
-    assert b[("totals", None)] == (2, 0, 1)
-    for dim in ("plan", "status", "endpoint"):
-        assert b[(dim, None)] == (2, 0, 1)
-    detail = billing.tenant_endpoint_detail(spark, golden, "cust_edge", *JULY).collect()
+def test_edges_of_a_window_and_missing_values(spark, store):
+    assert buckets(billing.tenant_usage_breakdown(spark, store, "edge", *OCTOBER)) == {
+        ("totals", None): (2, 0, 1),
+        ("event_type", "ping"): (2, 0, 1),
+        **{(name, None): (2, 0, 1) for name in ("status", "plan", "endpoint")},
+    }
+    detail = billing.tenant_endpoint_detail(spark, store, "edge", *OCTOBER).collect()
     assert [(r.endpoint, r.timed_event_count, r.avg_duration_ms, r.max_duration_ms) for r in detail] == [(None, 0, None, None)]
 
 
-def test_empty_window_keeps_totals_row(spark, golden):
-    b = long_form(billing.tenant_usage_breakdown(spark, golden, "cust_edge", *JUNE))
-    assert b == {("totals", None): (0, 0, 1)}
-    t = billing.tenant_usage_totals(spark, golden, "cust_edge", *JUNE).collect()
-    assert [(r.event_count, r.total_duration_ms) for r in t] == [(0, 0)]
-    nested = billing.tenant_usage_summary_nested(spark, golden, "cust_edge", *JUNE, dims=["plan"]).collect()
+def test_month_without_usage(spark, store):
+    assert buckets(billing.tenant_usage_breakdown(spark, store, "edge", *MAY)) == {("totals", None): (0, 0, 1)}
+    nested = billing.tenant_usage_summary_nested(spark, store, "edge", *MAY, dims=["plan"]).collect()
     assert len(nested) == 1 and nested[0].by_plan == [] and nested[0].by_status is None
 
 
-def test_unknown_and_unset_tenant_see_nothing(spark, golden):
-    for tenant in ("CUST_006", "nobody", None):
-        assert billing.tenant_usage_totals(spark, golden, tenant, *JULY).count() == 0
-        assert billing.tenant_scoped_facts(spark, golden, tenant, *JULY).count() == 0
-        assert billing.tenant_usage_summary_nested(spark, golden, tenant, *JULY).count() == 0
+@pytest.mark.parametrize("tenant", ["STATION-9", "someone else", None])
+def test_others_see_nothing(spark, store, tenant):
+    for query in (billing.tenant_usage_totals, billing.tenant_scoped_facts, billing.tenant_usage_summary_nested):
+        assert query(spark, store, tenant, *OCTOBER).count() == 0
 
 
-def test_plan_upgrade_split(spark, golden):
-    b = long_form(billing.tenant_usage_breakdown(spark, golden, "cust_tier", *AUGUST, dims=["plan"]))
-    assert b[("totals", None)][:2] == (5, 3600)
-    assert b[("plan", "free")][:2] == (3, 600) and b[("plan", "pro")][:2] == (2, 3000)
-    late = long_form(billing.tenant_usage_breakdown(spark, golden, "cust_tier", datetime(2026, 8, 15), AUGUST[1], dims=["plan"]))
-    assert late == {("totals", None): (2, 3000, 1), ("plan", "pro"): (2, 3000, 1)}
+def test_change_of_plan(spark, store):
+    got = buckets(billing.tenant_usage_breakdown(spark, store, "mover", *NOVEMBER, dims=["plan"]))
+    assert got == {("totals", None): (3, 31, 1), ("plan", "team"): (2, 24, 1), ("plan", "basic"): (1, 7, 2)}
 
 
-def test_copies_and_unpublished_rows_do_not_count(spark, golden):
-    scoped = billing.tenant_scoped_facts(spark, golden, "cust_006", *JULY).collect()
-    assert len(scoped) == 3 and all(r.duration_ms != 999999 for r in scoped)
+def test_scoped_facts_leave_out_copies_and_unpublished_rows(spark, store):
+    facts = billing.tenant_scoped_facts(spark, store, "station-9", *OCTOBER).collect()
+    assert sorted(f.duration_ms or 0 for f in facts) == [0, 15, 40, 45, 1000]
 
 
-def test_top_customers(spark, golden):
-    rows = billing.top_customers(spark, golden, *JULY, limit=2).collect()
-    assert [(r.rank, r.customer_id, r.event_count) for r in rows] == [(1, "cust_006", 3), (2, "cust_edge", 2)]
-    with pytest.raises(ValueError):
-        billing.top_customers(spark, golden, *JULY, limit=0)
+def test_ranking_of_tenants(spark, store):
+    rows = billing.top_customers(spark, store, *OCTOBER, limit=2).collect()
+    assert [(r.rank, r.customer_id, r.event_count) for r in rows] == [(1, "station-9", 5), (2, "edge", 2)]
+    with pytest.raises(ValueError, match="limit"):
+        billing.top_customers(spark, store, *OCTOBER, limit=0)

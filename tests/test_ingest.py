@@ -6,8 +6,10 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from meterwise.operators import ingest
 from meterwise.operators.ingest import run_load
 from meterwise.plans import landing as L
+from meterwise.sources.landing import classify
 from meterwise.sources.store import published, published_facts
 from meterwise.tables import LANDED_FILES_SCHEMA, Store
 
@@ -111,7 +113,7 @@ def test_unfinished_load_is_invisible_and_replay_is_idempotent(spark):
         os.remove(os.path.join(ledger_dir, name))
     os.rmdir(ledger_dir)
     facts, ledger = store.read(spark, "usage_store"), store.read(spark, "source_ledger")
-    assert facts.count() == 6 and published(facts, ledger).count() == 0
+    assert facts.count() == 0 and published(facts, ledger).count() == 0
     # The same load id is run again: it replaces its own output.
     s = summary_by_path(run_load(spark, files, store, f"{out}/staging", load_id="load-x").summaries)
     assert (s["one.json"].status, s["one.json"].accepted) == ("succeeded", 6)
@@ -119,6 +121,38 @@ def test_unfinished_load_is_invisible_and_replay_is_idempotent(spark):
     assert facts.count() == 6 and published(facts, ledger).count() == 6
 
 
+def test_crashed_load_run_again_under_a_new_id(spark, monkeypatch):
+    files = files_df(spark, [("one.json", json.dumps([event(1), event(2), event(3, plan=5)]))])
+    out = fresh("ingest-")
+    store = Store.from_folder(fresh("empty-"), f"{out}/store")
+    write = ingest._write
+
+    def stop_before_the_ledger(df, path):
+        if "/source_ledger/" in path:
+            raise OSError("stopped for this test")
+        write(df, path)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(ingest, "_write", stop_before_the_ledger)
+        run_load(spark, files, store, f"{out}/staging")
+    assert [store.read(spark, t).count() for t in ("usage_store", "rejection_store", "source_ledger")] == [0, 0, 0]
+    run_load(spark, files, store, f"{out}/staging")
+    assert [store.read(spark, t).count() for t in ("usage_store", "rejection_store", "source_ledger")] == [2, 1, 1]
+
+
+def test_array_larger_than_a_variant(spark):
+    # 140 MB in one file; a single VARIANT holds 128 MiB at most.
+    text = json.dumps([event(1, note="x" * 7_000_000)] * 20)
+    files = files_df(spark, [("large.json", text), ("cut.json", text[:-1])])
+    got = {r.path.rsplit("/", 1)[-1]: (r.outcome, r.elements) for r in classify(files).collect()}
+    assert got == {"large.json": ("ok", 20), "cut.json": ("invalid_json", None)}
+
+
+@pytest.mark.parametrize("text", ["[1]]", "[1] x", "[1],[]", "[1],", "[],[]", "['a']", "[NaN]", "[1,]", "", "[", "[1]]]", "[[]", "[],[]]"])
+def test_text_around_an_array_is_refused(spark, text):
+    assert [r.outcome for r in classify(files_df(spark, [("a.json", text)])).collect()] == ["invalid_json"]
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_load_of_the_landing_is_consistent(spark, request, which):
     base = request.getfixturevalue(which)

@@ -10,70 +10,44 @@ from meterwise.sources import landing
 from meterwise.tables import read_table
 from tests import rules_by_hand
 
-# Made-up event for the tests (tenant, email and timestamps are invented).
-VALID = {
-    "customer_id": " cust_001 ",
-    "event_type": " Login ",
-    "occurred_at": "2026-07-14T18:32:11-04:00",
-    "endpoint": " /v1/login ",
-    "user_email": " User@Example.com ",
-    "plan": " Pro ",
-    "metadata": {"duration_ms": "214ms", "status": " Success ", "nested": {"b": 2, "a": 1}},
+#: An event of an invented tenant, every field filled in.
+EVENT = {
+    "customer_id": "\u2003harbour-4\t",
+    "event_type": "Crane Lift",
+    "occurred_at": "2025-03-30T23:45:00.5+01:30",
+    "endpoint": "/cranes/7 ",
+    "user_email": "\u00a0Mia@Harbour.test",
+    "plan": "Gold",
+    "metadata": {"status": " Done", "duration_ms": "075ms", "load": {"tons": 12, "kind": "steel"}},
 }
-
-
-def changed(**kw):
-    row = dict(VALID)
-    for k, v in kw.items():
-        if v is ...:
-            row.pop(k, None)
-        else:
-            row[k] = v
-    return row
-
-
-def meta(**kw):
-    m = dict(VALID["metadata"])
-    m.update(kw)
-    return m
-
-
-REJECTS = [
-    (None, "invalid_record"),
-    ([], "invalid_record"),
-    ("text", "invalid_record"),
-    (changed(customer_id=...), "missing_customer_id"),
-    (changed(customer_id=7), "invalid_customer_id"),
-    (changed(customer_id="cust\u0000x"), "invalid_customer_id"),
-    (changed(customer_id=" \u3000 "), "missing_customer_id"),
-    (changed(event_type=" "), "missing_event_type"),
-    (changed(event_type=False), "invalid_event_type"),
-    (changed(occurred_at=None), "missing_occurred_at"),
-    (changed(occurred_at="07/14/2026 6:32pm"), "ambiguous_occurred_at"),
-    (changed(occurred_at=""), "ambiguous_occurred_at"),
-    (changed(occurred_at="2026-07-14T18:32:11z"), "ambiguous_occurred_at"),
-    (changed(occurred_at="2026-07-14T18:32:11"), "ambiguous_occurred_at"),
-    (changed(occurred_at="2026-02-30T12:00:00Z"), "invalid_occurred_at"),
-    (changed(occurred_at="2026-07-14 18:32:11Z"), "invalid_occurred_at"),
-    (changed(occurred_at="2026-07-14T24:00:00Z"), "invalid_occurred_at"),
-    (changed(occurred_at=5), "invalid_occurred_at"),
-    (changed(endpoint=""), "invalid_endpoint"),
-    (changed(user_email=4), "invalid_user_email"),
-    (changed(plan={}), "invalid_plan"),
-    (changed(metadata=[]), "invalid_metadata"),
-    (changed(metadata={"nested": ["bad\u0000value"]}), "invalid_metadata"),
-    (changed(metadata={"k\u0000": 1}), "invalid_metadata"),
-    (changed(metadata=meta(status="x\u0000")), "invalid_metadata"),
-    (changed(metadata=meta(duration_ms="-1ms")), "invalid_duration_ms"),
-    (changed(metadata=meta(duration_ms="214ms\n")), "invalid_duration_ms"),
-    (changed(metadata=meta(duration_ms="9" * 30 + "ms")), "invalid_duration_ms"),
-    (changed(metadata=meta(duration_ms=True)), "invalid_duration_ms"),
-    (changed(metadata=meta(status=" ")), "invalid_status"),
-    (changed(metadata=meta(status=3)), "invalid_status"),
-]
-
-DURATIONS_OK = [(0, 0), (2147483647, 2147483647), ("0ms", 0), ("214ms", 214), ("0214ms", 214), (214.0, 214)]
-DURATIONS_BAD = [-1, 1.5, 2147483648, "1", "1.5ms", "214MS", " 214ms", "+5ms"]
+#: Values no field of text accepts.
+NOT_TEXT = (0, True, ["x"], {"a": "b"})
+
+
+def refused():
+    """(event, reason) for one fault at a time, field by field."""
+    for element in (None, 3, "harbour-4", [EVENT]):
+        yield element, "invalid_record"
+    for name in ("customer_id", "event_type"):
+        for empty in (None, "", "\u2003\n"):
+            yield EVENT | {name: empty}, f"missing_{name}"
+        yield {k: v for k, v in EVENT.items() if k != name}, f"missing_{name}"
+    for name in ("customer_id", "event_type", "endpoint", "user_email", "plan"):
+        for value in (*NOT_TEXT, "a\0b"):
+            yield EVENT | {name: value}, f"invalid_{name}"
+    for name in ("endpoint", "user_email", "plan"):
+        yield EVENT | {name: "\t"}, f"invalid_{name}"
+    yield EVENT | {"occurred_at": None}, "missing_occurred_at"
+    for value in (*NOT_TEXT, "2025-04-31T01:00Z", "2025-13-01T01:00Z", "2025-03-30T01:60Z", "2025-03-30T01:00+24:00", "25-03-30T01:00Z", "2025-03-30T01Z", "2025-03-30T01:00.5Z", "2025-03-30T01:00:00.Z", "Z"):
+        yield EVENT | {"occurred_at": value}, "invalid_occurred_at"
+    for value in ("yesterday", "2025-03-30", "2025-03-30T01:00:00+0100", "2025-03-30T01:00:00 UTC", "2025-03-30T01:00+1:00"):
+        yield EVENT | {"occurred_at": value}, "ambiguous_occurred_at"
+    for value in (0, "x", [EVENT["metadata"]], {"deep": [{"\0": 1}]}, {"deep": {"er": ["\0"]}}, {"status": "\0"}):
+        yield EVENT | {"metadata": value}, "invalid_metadata"
+    for value in (-75, 0.75, 1e10, "75", "75 ms", "75Ms", "ms", "-75ms", "٧ms", "99999999999999999999999ms", False, [], {}):
+        yield EVENT | {"metadata": {"duration_ms": value}}, "invalid_duration_ms"
+    for value in (*NOT_TEXT, "", "\u3000"):
+        yield EVENT | {"metadata": {"status": value}}, "invalid_status"
 
 
 def run(spark, elements):
@@ -84,68 +58,55 @@ def run(spark, elements):
     return {r["source_index"]: r for r in normalize(df).collect()}
 
 
-def test_reject_matrix(spark):
-    out = run(spark, [VALID] + [row for row, _ in REJECTS])
-    assert out[0]["reason"] is None
-    for i, (_, reason) in enumerate(REJECTS, start=1):
-        assert out[i]["reason"] == reason, (REJECTS[i - 1][0], out[i]["reason"])
-        assert out[i]["ingest_hash"] is None and out[i]["customer_id"] is None
-        assert out[i]["raw"] is not None
+def test_each_fault_has_its_reason(spark):
+    cases = list(refused())
+    out = run(spark, [event for event, _ in cases])
+    wrong = [(event, want, out[i].reason) for i, (event, want) in enumerate(cases) if out[i].reason != want]
+    assert not wrong
+    assert all(r.ingest_hash is None and r.customer_id is None and r.raw is not None for r in out.values())
+    assert [rules_by_hand.normalize(event)[0] for event, _ in cases] == [want for _, want in cases]
 
 
-def test_valid_row_is_trimmed_case_kept_and_promoted(spark):
-    r = run(spark, [VALID])[0]
-    assert (r.customer_id, r.event_type, r.endpoint, r.user_email, r.plan, r.status) == (
-        "cust_001", "Login", "/v1/login", "User@Example.com", "Pro", "Success",
-    )
-    assert r.duration_ms == 214
-    assert r.occurred_at.isoformat() == "2026-07-14T22:32:11"
-    assert r.metadata == '{"nested":{"a":1,"b":2}}'
-
+def test_the_first_fault_counts(spark):
+    faults = {"customer_id": 1, "event_type": "", "occurred_at": "now", "plan": 1, "metadata": {"duration_ms": "x", "status": ""}}
+    reasons = []
+    for name in faults:
+        reasons.append(run(spark, [EVENT | faults])[0].reason)
+        faults[name] = EVENT[name]
+    assert reasons == ["invalid_customer_id", "missing_event_type", "ambiguous_occurred_at", "invalid_plan", "invalid_duration_ms"]
 
-def test_durations(spark):
-    rows = [changed(metadata=meta(duration_ms=d)) for d, _ in DURATIONS_OK]
-    rows += [changed(metadata=meta(duration_ms=d)) for d in DURATIONS_BAD]
-    out = run(spark, rows)
-    for i, (_, want) in enumerate(DURATIONS_OK):
-        assert out[i]["reason"] is None and out[i]["duration_ms"] == want
-    for j in range(len(DURATIONS_OK), len(rows)):
-        assert out[j]["reason"] == "invalid_duration_ms", rows[j]
 
-
-def test_optional_fields_absent_or_null(spark):
-    row = {"customer_id": "c", "event_type": "e", "occurred_at": "2026-07-01T00:00:00Z", "plan": None}
-    r = run(spark, [row])[0]
+def test_fields_are_trimmed_and_moved_out_of_metadata(spark):
+    r = run(spark, [EVENT])[0]
     assert r.reason is None
-    assert (r.endpoint, r.user_email, r.plan, r.duration_ms, r.status, r.metadata) == (None,) * 5 + ("{}",)
+    assert [r.customer_id, r.event_type, r.endpoint, r.user_email, r.plan, r.status] == ["harbour-4", "Crane Lift", "/cranes/7", "Mia@Harbour.test", "Gold", "Done"]
+    assert (r.duration_ms, r.occurred_at.isoformat(), r.metadata) == (75, "2025-03-30T22:15:00.500000", '{"load":{"kind":"steel","tons":12}}')
+    assert r.ingest_hash == rules_by_hand.normalize(EVENT)[2]
 
 
-def test_equivalent_deliveries_hash_alike(spark):
-    base = changed(metadata=meta(duration_ms=214))
-    variants = [
-        base,
-        changed(metadata=meta(duration_ms="214ms")),
-        changed(occurred_at="2026-07-14T22:32:11Z", metadata={"nested": {"a": 1, "b": 2}, "status": "Success", "duration_ms": 214}),
-        changed(occurred_at="2026-07-15T04:02:11.000+05:30", metadata=meta(duration_ms=214)),
-        dict(changed(metadata=meta(duration_ms=214)), received_via="replay"),
-    ]
-    out = run(spark, variants)
-    hashes = {out[i]["ingest_hash"] for i in range(len(variants))}
-    assert len(hashes) == 1 and None not in hashes
-    empty = run(spark, [changed(metadata=...), changed(metadata=None), changed(metadata={})])
-    assert len({empty[i]["ingest_hash"] for i in range(3)}) == 1
+def test_durations_within_range(spark):
+    given = {0: 0, 3: 3, 3.0: 3, "000ms": 0, "2147483647ms": 2**31 - 1}
+    out = run(spark, [EVENT | {"metadata": {"duration_ms": value}} for value in [*given, None]])
+    assert [out[i].duration_ms for i in range(len(out))] == [*given.values(), None]
 
 
-def test_hash_matches_hand_computation(spark):
-    out = run(spark, [VALID])[0]
-    _, _, digest = rules_by_hand.normalize(json.loads(json.dumps(VALID)))
-    assert out["ingest_hash"] == digest
+def test_other_spellings_of_an_event_have_its_hash(spark):
+    same = [
+        EVENT,
+        dict(reversed(EVENT.items())) | {"retry": 2},
+        EVENT | {"occurred_at": "2025-03-30T22:15:00.5009Z", "plan": " Gold "},
+        EVENT | {"metadata": {"load": {"kind": "steel", "tons": 12.0}, "duration_ms": 75, "status": "Done"}},
+    ]
+    bare = {k: EVENT[k] for k in ("customer_id", "event_type", "occurred_at")}
+    empty = [bare, bare | {"metadata": None, "plan": None}, bare | {"metadata": {"status": None}}]
+    out = run(spark, same + empty + [EVENT | {"plan": "gold"}])
+    hashes = [out[i].ingest_hash for i in range(len(out))]
+    assert None not in hashes and len(set(hashes[:4])) == len(set(hashes[4:7])) == 1 and len(set(hashes)) == 3
 
 
-def test_rejected_raw_replaces_nul_and_sorts(spark):
-    out = run(spark, [{"b\u0000": 1, "a": "x\u0000y", "customer_id": None}])[0]
-    assert out["reason"] == "missing_customer_id"
-    assert out["raw"] == '{"a":"x\ufffdy","b\ufffd":1,"customer_id":null}'
+def test_refused_text_is_stored_without_nul(spark):
+    row = run(spark, [{"z": ["\0"], "k\0": None}])[0]
+    assert (row.reason, row.raw) == ("missing_customer_id", '{"k\ufffd":null,"z":["\ufffd"]}')
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
