@@ -1,11 +1,11 @@
 """Quality of documents from rules that vote, weighed by how well they agree.
 
-Requiring every rule to pass rejects good text on one odd measure. Here each rule
-votes for or against a document or abstains. Expectation-maximisation over the
-votes of all documents within the hard limits below estimates how often each rule votes which way on good and
-on bad text, without any labels, and a document is kept if its posterior
-probability of being good is at least one half. The hard limits go first: fewer
-than 50 words, or over half of the words in repeated three-word windows.
+Requiring every rule to pass rejects good text on one odd measure. Two hard limits
+go first: fewer than 50 words, or over half of the words in repeated three-word
+windows. Then each rule votes for or against a document or abstains.
+Expectation-maximisation over the votes of all documents within the limits estimates,
+without any labels, how often each rule votes which way on good and on bad text. A
+document is kept if its posterior probability of being good is at least one half.
 
 Only Spark's own functions run over the documents. The estimation sees one row per
 pattern of votes, 3^6 at most, whatever the size of the corpus.
