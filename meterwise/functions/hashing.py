@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterwise.functions.jsontext import js_escapes
+from meterwise.functions.jsontext import canonical_text
 from meterwise.functions.timeparse import iso_millis
 
 
@@ -42,7 +42,7 @@ def ingest_hash(
         ),
         {"ignoreNullFields": "false"},
     )
-    return F.sha2(js_escapes(doc), 256)
+    return F.sha2(canonical_text(doc), 256)
 
 
 def rejection_hash(raw_json: Column, reason: Column, source_id: Column, source_index: Column) -> Column:

@@ -4,9 +4,11 @@
 by UTF-16 code unit at every level, array order kept, no white space, strings
 escaped only for quote, backslash and control characters (``\\b \\f \\n \\r
 \\t``, others as lower-case ``\\u00xx``), every other character written as is.
-Spark writes a VARIANT object with its keys already in that order; the only
-difference is that it spells the remaining control-character escapes in upper
-case, which :func:`js_escapes` corrects.
+Numbers are 64-bit floats in the shortest spelling that reads back as the same
+value. Spark writes a VARIANT object with its keys already in that order, but
+spells the remaining control-character escapes in upper case and keeps a number's
+fraction, exponent and extra digits; :func:`js_escapes` and :func:`number_text`
+correct that.
 """
 
 from __future__ import annotations
@@ -18,6 +20,10 @@ from pyspark.sql import functions as F
 _UPPER_ESCAPES = ("0B", "0E", "0F", "1A", "1B", "1C", "1D", "1E", "1F")
 # An escape is real only when preceded by an even number of backslashes.
 _UNESCAPED = r"(?<!\\)((?:\\\\)*)"
+# JSON text in pieces: a string, what stands between values, or a number.
+_TOKENS = r'"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-?[0-9][0-9.eE+-]*+'
+# Only such digits can be a number that Spark spells differently.
+_LONG_NUMBER = r"[0-9]\.0|[0-9]E|[0-9.]{16}"
 
 
 def js_escapes(json_text: Column) -> Column:
@@ -28,9 +34,36 @@ def js_escapes(json_text: Column) -> Column:
     return F.when(json_text.rlike(r"\\u00[01][A-F]"), fixed).otherwise(json_text)
 
 
+def number_text(number: Column) -> Column:
+    """A JSON number's canonical spelling: ``1e2`` gives ``100``, ``0.00000015`` gives ``1.5e-7``."""
+    value = number.cast("double")
+    size = F.abs(value)
+    shortest = size.cast("string")
+    # Each decimal type has room for the 17 digits a float can need on its side of 1.
+    digits = F.when(size >= 1, shortest.try_cast("decimal(38,16)").cast("string")).otherwise(
+        shortest.try_cast("decimal(38,24)").cast("string")
+    )
+    exponent = F.regexp_replace(F.regexp_replace(shortest, r"(\.0)?E", "e"), "e(?!-)", "e+")
+    spelled = F.when((size < 1e-6) | (size >= 1e21), exponent).otherwise(F.regexp_replace(digits, r"\.?0+$", ""))
+    return F.when(size == 0, "0").otherwise(F.concat(F.when(value < 0, "-").otherwise(""), spelled))
+
+
+def _respelled(json_text: Column) -> Column:
+    tokens = F.regexp_extract_all(json_text, F.lit(_TOKENS), F.lit(0))
+    respelled = F.transform(tokens, lambda t: F.when(t.rlike("^-?[0-9]"), number_text(t)).otherwise(t))
+    numbers = F.when(json_text.rlike(_LONG_NUMBER), F.array_join(respelled, "")).otherwise(json_text)
+    return js_escapes(numbers)
+
+
+def canonical_text(json_text: Column) -> Column:
+    """Canonical JSON text of what ``to_json`` wrote."""
+    # As an array's only element the text is written once, however often it is looked at.
+    return F.get(F.transform(F.array(json_text), _respelled), F.lit(0))
+
+
 def canonical_json(variant: Column) -> Column:
     """Canonical JSON text of a VARIANT value."""
-    return js_escapes(F.to_json(variant))
+    return canonical_text(F.to_json(variant))
 
 
 def has_nul_escape(json_text: Column) -> Column:

@@ -2,8 +2,8 @@
 
 Parquet enforces no key, check or reference, so each constraint of the store
 becomes a count of offending rows; a healthy store reports zeros. Every check
-is a conditional count or a group count, evaluated in one aggregation pass per
-table (uniqueness: rows beyond the first of each key).
+is a conditional count, taken per key first so that the same pass over a table
+also counts the rows beyond the first of each key.
 """
 
 from __future__ import annotations
@@ -32,72 +32,41 @@ def _any_null(cols: tuple[str, ...]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
 
-def _extra_rows(df: DataFrame, key: str) -> DataFrame:
-    return df.groupBy(key).count().agg(
-        F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("v")
+def _violations(rows: DataFrame, key: str, checks: dict[str, Column]) -> DataFrame:
+    """``check_name, violations`` of one table, with its rows beyond the first of each ``key``."""
+    per_key = rows.groupBy(key).agg(
+        (F.count(F.lit(1)) - 1).alias(f"dup_{key}"), *[_count(bad).alias(name) for name, bad in checks.items()]
     )
-
-
-def _rows(pairs: list[tuple[str, DataFrame]]) -> DataFrame:
-    frames = [df.select(F.lit(name).alias("check_name"), F.col("v").cast("bigint").alias("violations"))
-              for name, df in pairs]
-    return reduce(DataFrame.unionByName, frames)
+    names = [f"dup_{key}", *checks]
+    return per_key.agg(*[F.sum(name).alias(name) for name in names]).unpivot([], names, "check_name", "violations")
 
 
 def audit(store: DataFrame, ledger: DataFrame, rejections: DataFrame) -> DataFrame:
-    """One row per check: ``check_name, violations``."""
-    s = store.agg(
-        _count(js_trim(F.col("customer_id")) == "").alias("blank_customer_id"),
-        _count(js_trim(F.col("event_type")) == "").alias("blank_event_type"),
-        _count(~F.col("ingest_hash").rlike(HEX64)).alias("bad_ingest_hash"),
-        _count(F.col("source_index") < 0).alias("neg_store_index"),
-        _count(F.col("duration_ms") < 0).alias("negative_duration"),
-        _count(_any_null(STORE_REQUIRED)).alias("null_store"),
-    )
-    l = ledger.agg(
-        _count(~F.col("content_sha256").rlike(HEX64)).alias("bad_content_sha256"),
-        _count(F.col("byte_size") < 0).alias("negative_byte_size"),
-        _count(_any_null(LEDGER_REQUIRED)).alias("null_ledger"),
-    )
-    r = rejections.agg(
-        _count(~F.col("rejection_hash").rlike(HEX64)).alias("bad_rejection_hash"),
-        _count(~F.col("reason").isin(*REJECTION_REASONS)).alias("bad_reason"),
-        _count(F.col("source_index") < 0).alias("neg_rejection_index"),
-        _count(_any_null(REJECTION_REQUIRED)).alias("null_rejection"),
-    )
-    known = ledger.select(F.col("content_sha256").alias("source_id"))
-    orphan_facts = store.join(known, "source_id", "left_anti").agg(F.count(F.lit(1)).alias("v"))
-    orphan_rejections = rejections.join(known, "source_id", "left_anti").agg(F.count(F.lit(1)).alias("v"))
-
-    def pick(df: DataFrame, expr: str) -> DataFrame:
-        return df.select(F.expr(expr).alias("v"))
-
-    pairs = [
-        ("blank_customer_id", pick(s, "blank_customer_id")),
-        ("blank_event_type", pick(s, "blank_event_type")),
-        ("bad_ingest_hash", pick(s, "bad_ingest_hash")),
-        ("bad_content_sha256", pick(l, "bad_content_sha256")),
-        ("bad_rejection_hash", pick(r, "bad_rejection_hash")),
-        ("bad_reason", pick(r, "bad_reason")),
-        ("negative_source_index", _sum_of(
-            s.select(F.col("neg_store_index").alias("v")),
-            r.select(F.col("neg_rejection_index").alias("v")),
-        )),
-        ("negative_byte_size", pick(l, "negative_byte_size")),
-        ("negative_duration", pick(s, "negative_duration")),
-        ("dup_ingest_hash", _extra_rows(store, "ingest_hash")),
-        ("dup_content_sha256", _extra_rows(ledger, "content_sha256")),
-        ("dup_rejection_hash", _extra_rows(rejections, "rejection_hash")),
-        ("null_required", _sum_of(
-            s.select(F.col("null_store").alias("v")),
-            l.select(F.col("null_ledger").alias("v")),
-            r.select(F.col("null_rejection").alias("v")),
-        )),
-        ("orphan_fact_source", orphan_facts),
-        ("orphan_rejection_source", orphan_rejections),
+    """One row per check: ``check_name, violations``. A check of several tables sums them."""
+    known = ledger.select(F.col("content_sha256").alias("source_id"), F.lit(True).alias("_known")).distinct()
+    orphan = F.col("_known").isNull()
+    found = [
+        _violations(store.join(known, "source_id", "left"), "ingest_hash", {
+            "blank_customer_id": js_trim(F.col("customer_id")) == "",
+            "blank_event_type": js_trim(F.col("event_type")) == "",
+            "bad_ingest_hash": ~F.col("ingest_hash").rlike(HEX64),
+            "negative_source_index": F.col("source_index") < 0,
+            "negative_duration": F.col("duration_ms") < 0,
+            "null_required": _any_null(STORE_REQUIRED),
+            "orphan_fact_source": orphan,
+        }),
+        _violations(ledger, "content_sha256", {
+            "bad_content_sha256": ~F.col("content_sha256").rlike(HEX64),
+            "negative_byte_size": F.col("byte_size") < 0,
+            "null_required": _any_null(LEDGER_REQUIRED),
+        }),
+        _violations(rejections.join(known, "source_id", "left"), "rejection_hash", {
+            "bad_rejection_hash": ~F.col("rejection_hash").rlike(HEX64),
+            "bad_reason": ~F.col("reason").isin(*REJECTION_REASONS),
+            "negative_source_index": F.col("source_index") < 0,
+            "null_required": _any_null(REJECTION_REQUIRED),
+            "orphan_rejection_source": orphan,
+        }),
     ]
-    return _rows(pairs)
-
-
-def _sum_of(*frames: DataFrame) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames).agg(F.sum("v").alias("v"))
+    violations = F.coalesce(F.sum("violations"), F.lit(0)).cast("bigint").alias("violations")
+    return reduce(DataFrame.unionByName, found).groupBy("check_name").agg(violations)

@@ -30,10 +30,10 @@ from pyspark.sql import functions as F
 from meterwise.functions.hashing import ingest_hash, rejection_hash
 from meterwise.functions.jsontext import (
     canonical_json,
+    canonical_text,
     field,
     has_nul_escape,
     is_missing,
-    js_escapes,
     replace_nul,
 )
 from meterwise.functions.text import has_nul, js_trim
@@ -232,7 +232,7 @@ def normalize(rows: DataFrame, element: str = "element") -> DataFrame:
         keep("occurred_at"),
         keep("duration_ms"),
         keep("status"),
-        F.when(accepted, js_escapes(F.to_json(F.col("_metadata_map")))).alias("metadata"),
+        F.when(accepted, canonical_text(F.to_json(F.col("_metadata_map")))).alias("metadata"),
         F.when(
             accepted,
             ingest_hash(

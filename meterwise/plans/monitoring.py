@@ -27,29 +27,52 @@ def _trailing(partition: str, days: int) -> Window:
     )
 
 
+def with_silent_days(daily: DataFrame, days: int) -> DataFrame:
+    """Add days without usage, with counts of 0, for up to ``days`` days after each day with usage.
+
+    They end with the newest day of any tenant. A longer silence is the tenant's new
+    normal, and a far-off date in the data can't produce years of empty days.
+    """
+    newest = daily.agg(F.max("day")).scalar()
+    in_order = Window.partitionBy("customer_id").orderBy("day")
+    before_next = F.date_sub(F.lead("day").over(in_order), 1)
+    until = F.least(F.coalesce(before_next, newest), F.date_add("day", days))
+    spans = daily.withColumns({"first_day": F.min("day").over(in_order), "until": until})
+    filled = spans.withColumn("date", F.explode(F.sequence("day", "until")))
+    used = F.col("date") == F.col("day")
+    return filled.select(
+        "customer_id",
+        F.col("date").alias("day"),
+        "first_day",
+        *[F.when(used, F.col(c)).otherwise(F.lit(0)).alias(c) for c in ("event_count", "total_duration_ms")],
+    )
+
+
 def usage_anomalies(daily: DataFrame, history_days: int = 28, min_history_days: int = 7,
                     threshold: float = 3.0, min_change: int = 10) -> DataFrame:
     """Tenant-days whose event count departs from the tenant's trailing baseline.
 
     Baseline: mean and standard deviation of daily event counts over the
-    ``history_days`` calendar days before, days without usage counting as 0.
-    A day is flagged when its z-score exceeds ``threshold`` in either
-    direction, the tenant has at least ``min_history_days`` of history, and
+    ``history_days`` calendar days before (fewer if the tenant is newer), days
+    without usage counting as 0. Such days are judged too, so a tenant that goes
+    silent is seen. A day is flagged when its z-score exceeds ``threshold`` in
+    either direction, the tenant has at least ``min_history_days`` of history, and
     the change is at least ``min_change`` events (so tiny tenants do not page).
     """
-    d = daily.withColumnRenamed("usage_date", "day")
+    d = with_silent_days(daily.withColumnRenamed("usage_date", "day"), history_days)
     w = _trailing("customer_id", history_days)
-    first = F.min("day").over(Window.partitionBy("customer_id"))
     total = F.coalesce(F.sum("event_count").over(w), F.lit(0))
     squares = F.coalesce(F.sum(F.col("event_count") * F.col("event_count")).over(w), F.lit(0))
+    age = F.datediff("day", "first_day")
+    days = F.greatest(F.least(age, F.lit(history_days)), F.lit(1))
     scored = d.select(
         "customer_id",
         "day",
         "event_count",
         "total_duration_ms",
-        F.datediff("day", first).alias("history_days"),
-        (total / F.lit(history_days)).alias("baseline_mean"),
-        (squares / F.lit(history_days)).alias("_mean_sq"),
+        age.alias("history_days"),
+        (total / days).alias("baseline_mean"),
+        (squares / days).alias("_mean_sq"),
     )
     std = F.sqrt(F.greatest(F.col("_mean_sq") - F.col("baseline_mean") ** 2, F.lit(0.0)))
     change = F.col("event_count") - F.col("baseline_mean")
@@ -57,7 +80,7 @@ def usage_anomalies(daily: DataFrame, history_days: int = 28, min_history_days:
     flagged = (
         (F.col("history_days") >= min_history_days)
         & (F.abs(change) >= min_change)
-        & F.coalesce(F.abs(z) > threshold, change > 0)
+        & F.coalesce(F.abs(z) > threshold, change != 0)
     )
     return scored.select(
         "customer_id",

@@ -62,3 +62,17 @@ def test_nul_replacement_resorts_keys(spark):
     got = df.select(replace_nul(canonical_json(F.parse_json("text"))).alias("c")).first().c
     fixed = {"a\ufffd": 1, "a\u00ff": 2, "b": ["x\ufffd", "\\u0000"]}
     assert got == canonical(fixed)
+
+
+def test_numbers_have_one_spelling(spark):
+    spellings = {
+        "100": "100", "1e2": "100", "100.0": "100", "-0": "0", "-0.0": "0", "-0e1": "0", "0.5": "0.5", "10.050": "10.05",
+        "12345678901234567890": "12345678901234567000", "-1.25e3": "-1250", "1e20": "100000000000000000000",
+        "1e21": "1e+21", "-1.5e22": "-1.5e+22", "0.000001": "0.000001", "0.00000015": "1.5e-7", "1e-7": "1e-7",
+        "0.1234567890123456789": "0.12345678901234568",
+    }
+    df = spark.createDataFrame(list(spellings.items()), "text string, want string")
+    for r in df.select("text", "want", canonical_json(F.parse_json("text")).alias("got")).collect():
+        assert r.got == r.want, r.text
+    mixed = spark.createDataFrame([(r'{"b\"1.0":[1.0,"1.0 \\",-2e1],"a":"9E5, 1.0"}',)], "text string")
+    assert mixed.select(canonical_json(F.parse_json("text"))).first()[0] == r'{"a":"9E5, 1.0","b\"1.0":[1,"1.0 \\",-20]}'
