@@ -127,7 +127,8 @@ def read_records(manifest: DataFrame, seed: int | None = None) -> DataFrame:
     records come in random order, and ``start`` is null.
     """
     before = F.sum("tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("tokens")
-    files = manifest.select("file", before.alias("start")).repartition(F.col("file"))
+    # A stated number: rows that only name a file look small enough to share one task.
+    files = manifest.select("file", before.alias("start")).repartition(max(manifest.count(), 1))
     return files.mapInArrow(_reader(seed), "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")
 
 
