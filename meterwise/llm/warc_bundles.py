@@ -175,8 +175,11 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_bundles(files: DataFrame) -> DataFrame:
     """All records of the bundles named in column ``file``, frame by frame; responses carry their payload."""
-    frames = files.select("file").distinct().mapInArrow(_frames, "file string, offset long, packed long, full long")
-    return frames.repartition(F.col("file"), F.col("offset")).mapInArrow(_read, _RECORDS)
+    names = files.select("file").distinct()
+    frames = names.mapInArrow(_frames, "file string, offset long, packed long, full long")
+    # A stated number: rows that only name a frame look small enough to share one task.
+    tasks = max(names.count(), int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return frames.repartition(tasks, "file", "offset").mapInArrow(_read, _RECORDS)
 
 
 def read_record(index_row) -> tuple:
