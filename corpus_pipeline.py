@@ -20,6 +20,8 @@ from meterwise.llm.substring_repeats import remove_repeats
 from meterwise.llm.token_ids import word_tokenizer_path
 from meterwise.tables import read_table
 
+#: Near copies: words of a shingle, and the least Jaccard similarity in hundredths.
+NEAR_WORDS, NEAR_PERCENT = 5, 80
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
@@ -27,8 +29,11 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents linked by shingle overlap, keep the one with the smallest id."""
-    kept = shingle_classes(docs).where("doc_id = component_id").select("doc_id").distinct()
+    """Of documents linked by shingle overlap, keep the one with the smallest id.
+
+    Documents link if ``NEAR_PERCENT`` hundredths of their shingles of ``NEAR_WORDS`` words are shared.
+    """
+    kept = shingle_classes(docs, NEAR_WORDS, NEAR_PERCENT).where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 
