@@ -32,9 +32,15 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
     """Of documents linked by shingle overlap, keep the one with the smallest id.
 
     Documents link if ``NEAR_PERCENT`` hundredths of their shingles of ``NEAR_WORDS`` words are shared.
+    Rows of equal id and text are one document, and one row of it stays. Different texts under one id
+    are documents of their own, as are texts without an id; those come after all others.
     """
-    kept = shingle_classes(docs, NEAR_WORDS, NEAR_PERCENT).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    keyed = docs.withColumn("_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+    classes = shingle_classes(keyed.select(F.col("_key").alias("doc_id"), "text"), NEAR_WORDS, NEAR_PERCENT)
+    classes = classes.select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_key")
+    kept = keyed.select("_key", "doc_id").join(classes, "_key").groupBy("component_id").agg(F.min(order)["_key"].alias("_key"))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Stages of the corpus pipeline on small made-up tables."""
 
-from corpus_pipeline import keep_one_of_near_copies
+from corpus_pipeline import cut_repeated_passages, keep_one_of_near_copies
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -23,3 +23,11 @@ def test_near_copies_link_from_four_fifths_of_five_word_shingles(spark):
     assert [s >= 0.8 for s in similar] == [True, True, False, False]
     kept = {r.doc_id for r in keep_one_of_near_copies(spark, table(spark, rows), "").collect()}
     assert kept == {1, 11, 21, 22, 31, 32}
+
+
+def test_rows_without_id_and_repeated_rows_keep_one_copy(spark):
+    a, b, c, d, e = (" ".join(words(name, 60)) for name in "abcde")
+    rows = [(None, a), (None, b), (None, b), (5, c), (5, c), (5, d), (7, e), (6, e), (None, e)]
+    kept = keep_one_of_near_copies(spark, table(spark, rows), "")
+    left = cut_repeated_passages(spark, kept, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, a), (0, b), (5, c), (5, d), (6, e)]
