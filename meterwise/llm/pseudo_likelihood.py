@@ -4,9 +4,12 @@ A small network reads the two words before and the two after a masked word and
 predicts it. The sum of the log-probabilities of all words is the document's
 pseudo-likelihood; per word it tells fluent text from word salad.
 
-To keep the prediction cheap, words of similar frequency form classes. The network
-predicts the class, and a word's share of its class comes from counts over the whole
-corpus. Words are told apart by a hash into ``WORDS`` numbers.
+Every distinct word is counted in a table that grows with the corpus. The most
+frequent words have a number of their own; the others share the last eighth of the
+numbers. The numbers form classes. The network predicts the class and then, again from
+the words around, the number within the class. A word that shares its number counts
+for its part of all that have it, by the table; one unknown to the table for one
+occurrence.
 
 Every task trains the same starting network on all of its documents; the results
 are averaged in groups of ``AVERAGED`` until one network is left, and the next round
@@ -29,109 +32,187 @@ from meterwise.llm.staging import Staging
 from meterwise.llm.textscan import scan_words, text_slices
 from meterwise.tables import read_table
 
-WORDS, CLASSES = 1 << 14, 32
+#: Classes, and numbers in each: a power of two up to MOST_SIDE, as the corpus has words.
+LEAST_SIDE, MOST_SIDE = 8, 128
 SIZE, HIDDEN, SIDE = 8, 16, 2
-ROUNDS, RATE, BATCH = 1, 0.5, 2048
+ROUNDS, RATE, BATCH = 1, 0.1, 16384
+#: Rows whose probabilities stay in a processor's cache.
+CACHED = 1024
 AVERAGED = 64
 
 _INPUT = 2 * SIDE * SIZE
-#: Parts of the weight vector; word number WORDS stands for places beyond a text.
-_PARTS = {"words": (WORDS + 1, SIZE), "inner": (_INPUT, HIDDEN), "inner_bias": (HIDDEN,), "outer": (HIDDEN, CLASSES), "outer_bias": (CLASSES,)}
 
 
 class Vocabulary(NamedTuple):
-    """Each word number's class, and the logarithm of its share of the class."""
-
-    classes: np.ndarray
-    share: np.ndarray
-
-
-def vocabulary(counts: np.ndarray) -> Vocabulary:
-    """Classes of about equal total count, most frequent words first."""
-    counts = counts + 1.0
-    order = np.argsort(-counts, kind="stable")
-    before = np.cumsum(counts[order]) - counts[order]
-    classes = np.empty(WORDS, np.int64)
-    classes[order] = before * CLASSES // counts.sum()
-    return Vocabulary(classes, np.log(counts / np.bincount(classes, counts, CLASSES)[classes]).astype(np.float32))
-
-
-def parts(weights: np.ndarray) -> dict[str, np.ndarray]:
-    """Views of the weight vector by name."""
+    """Frequent words (sorted fingerprints) with their numbers, and the occurrences behind every number."""
+
+    side: int
+    frequent: np.ndarray
+    numbers: np.ndarray
+    mass: np.ndarray
+
+    @property
+    def own(self) -> int:
+        """Numbers below this one stand for a single word."""
+        return self.side**2 * 7 // 8
+
+    def number(self, hashes: np.ndarray) -> np.ndarray:
+        found = (hashes & np.uint64(self.side**2 // 8 - 1)).astype(np.int64) + self.own
+        if len(self.frequent):
+            at = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
+            found = np.where(self.frequent[at] == hashes, self.numbers[at], found)
+        return found
+
+
+def vocabulary(words: DataFrame) -> Vocabulary:
+    """Numbers for the words of a table (word, n), most frequent first."""
+    distinct, side = words.count(), LEAST_SIDE
+    while side < MOST_SIDE and side**2 * 7 // 8 < distinct:
+        side *= 2
+    shared = side**2 // 8
+    mass = np.ones(side**2)
+    own = len(mass) - shared
+    # Each word that shares a number counts once more, so that a rare one isn't taken for impossible.
+    for rest, n in words.groupBy(F.pmod("word", F.lit(shared))).agg(F.sum(F.col("n") + 1)).collect():
+        mass[own + rest] += n
+    top = words.orderBy(F.desc("n"), "word").limit(own).collect()
+    frequent = np.array([r.word for r in top], np.int64).view(np.uint64)
+    counts = np.array([r.n for r in top], np.float64)
+    mass[: len(top)] = counts
+    np.subtract.at(mass, own + (frequent & np.uint64(shared - 1)).astype(np.int64), counts + 1)
+    order = np.argsort(frequent)
+    return Vocabulary(side, frequent[order], order, mass)
+
+
+def parts(weights: np.ndarray, side: int) -> dict[str, np.ndarray]:
+    """Views of the weight vector by name; the last row of ``words`` stands for places beyond a text."""
+    shapes = {
+        "words": (side**2 + 1, SIZE),
+        "inner": (_INPUT, HIDDEN),
+        "inner_bias": (HIDDEN,),
+        "outer": (HIDDEN, side),
+        "outer_bias": (side,),
+        "within": (side, HIDDEN, side),
+        "within_bias": (side, side),
+    }
     found, at = {}, 0
-    for name, shape in _PARTS.items():
-        found[name] = weights[at : at + np.prod(shape)].reshape(shape)
+    for name, shape in shapes.items():
+        found[name] = weights[at : at + int(np.prod(shape))].reshape(shape)
         at += int(np.prod(shape))
     return found
 
 
-def new_weights(seed: int = 1) -> np.ndarray:
-    size = sum(int(np.prod(s)) for s in _PARTS.values())
-    weights = np.random.default_rng(seed).normal(0, 1, size).astype(np.float32)
-    named = parts(weights)
-    for name, scale in (("words", 0.3), ("inner", _INPUT**-0.5), ("inner_bias", 0), ("outer", 0.1), ("outer_bias", 0)):
-        named[name] *= np.float32(scale)
+def new_weights(known: Vocabulary, seed: int = 1) -> np.ndarray:
+    """A network that knows how frequent each number is, and nothing of the words around."""
+    side = known.side
+    size = (side**2 + 1) * SIZE + (_INPUT + 1) * HIDDEN + (HIDDEN + 1) * (side + side**2)
+    weights = np.zeros(size, np.float32)
+    named, pick = parts(weights, side), np.random.default_rng(seed)
+    for name, scale in (("words", 0.3), ("inner", _INPUT**-0.5)):
+        named[name][:] = pick.normal(0, scale, named[name].shape)
+    mass = known.mass.reshape(side, side)
+    named["outer_bias"][:] = np.log(mass.sum(axis=1) / mass.sum())
+    named["within_bias"][:] = np.log(mass / mass.sum(axis=1, keepdims=True))
     return weights
 
 
-def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word numbers, the numbers around each word, and where each text begins."""
+def windows(texts: pa.Array, known: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word fingerprints and numbers, the numbers around each word, and where each text begins."""
     scanned = scan_words(texts, fold_case=True)
-    numbers = (scanned.hashes % np.uint64(WORDS)).astype(np.int64)
+    numbers = known.number(scanned.hashes)
     lengths = np.diff(scanned.first)
     # SIDE empty places between texts keep their words apart.
     place = np.arange(len(numbers)) + SIDE * (1 + np.repeat(np.arange(len(lengths)), lengths))
-    spaced = np.full(len(numbers) + SIDE * (len(lengths) + 1), WORDS)
+    spaced = np.full(len(numbers) + SIDE * (len(lengths) + 1), known.side**2)
     spaced[place] = numbers
     around = np.stack([spaced[place + k] for k in range(-SIDE, SIDE + 1) if k], axis=1) if len(numbers) else np.empty((0, 2 * SIDE), np.int64)
-    return numbers, around, scanned.first
+    return scanned.hashes, numbers, around, scanned.first
 
 
-def forward(net: dict[str, np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Inputs, hidden values and log-probabilities of the classes."""
+def encode(net: dict[str, np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Inputs and hidden values."""
     given = net["words"][around].reshape(len(around), _INPUT)
-    hidden = np.tanh(given @ net["inner"] + net["inner_bias"])
-    scores = hidden @ net["outer"] + net["outer_bias"]
-    scores -= scores.max(axis=1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-    return given, hidden, scores
+    return given, np.tanh(given @ net["inner"] + net["inner_bias"])
 
 
-def learn(weights: np.ndarray, target: np.ndarray, around: np.ndarray, rate: float = RATE) -> None:
-    """One step of gradient descent per batch, in place."""
-    net = parts(weights)
-    flat = net["words"].reshape(-1)
+def chances(hidden: np.ndarray, outer: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Probabilities of all choices."""
+    scores = hidden @ outer
+    scores += bias
+    scores -= scores.max(axis=1, keepdims=True)
+    np.exp(scores, out=scores)
+    scores *= 1 / (scores @ np.ones((scores.shape[1], 1), np.float32))
+    return scores
+
+
+def by_class(classes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each class that occurs, with its places."""
+    order = np.argsort(classes.astype(np.uint8), kind="stable")
+    cuts = np.flatnonzero(np.diff(classes[order], prepend=-1, append=-1))
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        yield int(classes[order[a]]), order[a:b]
+
+
+def descend(hidden: np.ndarray, wanted: np.ndarray, layer: tuple[np.ndarray, np.ndarray], slope: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Adds to the slopes of a layer (weights, bias) that should choose ``wanted``; returns those of the hidden values."""
+    back = np.empty_like(hidden)
+    for at in range(0, len(hidden), CACHED):
+        own = hidden[at : at + CACHED]
+        error = chances(own, *layer)
+        error[np.arange(len(own)), wanted[at : at + CACHED]] -= 1
+        slope[0][:] += own.T @ error
+        slope[1][:] += np.ones(len(own), np.float32) @ error
+        np.matmul(error, layer[0].T, out=back[at : at + CACHED])
+    return back
+
+
+def learn(weights: np.ndarray, squares: np.ndarray, side: int, numbers: np.ndarray, around: np.ndarray, rate: float = RATE) -> None:
+    """One step of gradient descent per batch, in place; ``squares`` sums the squared slopes, which shorten the steps."""
+    net, slopes = parts(weights, side), np.empty_like(weights)
+    slope = parts(slopes, side)
     cells = np.arange(SIZE)
-    for at in range(0, len(target), BATCH):
-        near, wanted = around[at : at + BATCH], target[at : at + BATCH]
-        given, hidden, scores = forward(net, near)
-        error = np.exp(scores)
-        error[np.arange(len(wanted)), wanted] -= 1
-        error *= np.float32(rate / BATCH)
-        back = (error @ net["outer"].T) * (1 - hidden * hidden)
-        change = (back @ net["inner"].T).reshape(-1)
-        net["outer"] -= hidden.T @ error
-        net["outer_bias"] -= error.sum(axis=0)
-        net["inner"] -= given.T @ back
-        net["inner_bias"] -= back.sum(axis=0)
-        # A word occurs in few places of a batch, so its own step is larger.
-        np.subtract.at(flat, (near.reshape(-1, 1) * SIZE + cells).reshape(-1), change * np.float32(20))
+    for at in range(0, len(numbers), BATCH):
+        near, (classes, places) = around[at : at + BATCH], np.divmod(numbers[at : at + BATCH], side)
+        slopes[:] = 0
+        given, hidden = encode(net, near)
+        back = descend(hidden, classes, (net["outer"], net["outer_bias"]), (slope["outer"], slope["outer_bias"]))
+        for k, rows in by_class(classes):
+            back[rows] += descend(hidden[rows], places[rows], (net["within"][k], net["within_bias"][k]), (slope["within"][k], slope["within_bias"][k]))
+        back *= 1 - hidden * hidden
+        slope["inner"][:], slope["inner_bias"][:] = given.T @ back, back.sum(axis=0)
+        np.add.at(slope["words"].reshape(-1), (near.reshape(-1, 1) * SIZE + cells).reshape(-1), (back @ net["inner"].T).reshape(-1))
+        squares += slopes * slopes
+        slopes *= np.float32(rate)
+        slopes /= np.sqrt(squares)
+        weights -= slopes
+
+
+def log_chances(net: dict[str, np.ndarray], side: int, numbers: np.ndarray, around: np.ndarray) -> np.ndarray:
+    """Log-probability of each number between the ones around it."""
+    found = np.empty(len(numbers))
+    for at in range(0, len(numbers), CACHED * 16):
+        classes, places = np.divmod(numbers[at : at + CACHED * 16], side)
+        hidden = encode(net, around[at : at + CACHED * 16])[1]
+        for k, rows in by_class(classes):
+            own, which = hidden[rows], np.arange(len(rows))
+            first = chances(own, net["outer"], net["outer_bias"])[:, k]
+            second = chances(own, net["within"][k], net["within_bias"][k])[which, places[rows]]
+            found[at + rows] = np.log(np.maximum(first, 1e-30)) + np.log(np.maximum(second, 1e-30))
+    return found
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(WORDS, np.int64)
-    for batch in text_slices(batches, "text"):
-        counts += np.bincount((scan_words(batch.column("text"), fold_case=True).hashes % np.uint64(WORDS)).astype(np.int64), minlength=WORDS)
-    found = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_pydict({"word": found, "n": counts[found]})
+    for batch in text_slices(batches, "text", 16 << 20):
+        words, counts = np.unique(scan_words(batch.column("text"), fold_case=True).hashes, return_counts=True)
+        yield pa.RecordBatch.from_pydict({"word": words.view(np.int64), "n": counts.astype(np.int64)})
 
 
 def _trainer(weights: np.ndarray, known: Vocabulary):
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = weights.copy(), 0
+        own, squares, seen = weights.copy(), np.ones_like(weights), 0
         for batch in text_slices(batches, "text"):
-            numbers, around, _ = windows(batch.column("text"))
-            learn(own, known.classes[numbers], around)
+            _, numbers, around, _ = windows(batch.column("text"), known)
+            learn(own, squares, known.side, numbers, around)
             seen += len(numbers)
         if seen:
             yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "n": [seen], "weights": [own.tobytes()]})
@@ -147,13 +228,12 @@ def _average(table: pa.Table) -> pa.Table:
     return pa.table({"part": [part], "n": [total], "weights": [(summed / total).astype(np.float32).tobytes()]})
 
 
-def train(documents: DataFrame, stage: Staging, rounds: int = ROUNDS) -> tuple[np.ndarray, Vocabulary]:
-    """Weights and vocabulary learnt from every document."""
+def train(documents: DataFrame, stage: Staging, rounds: int = ROUNDS) -> tuple[np.ndarray, Vocabulary, DataFrame]:
+    """Weights, vocabulary and the table of all words (word, n), learnt from every document."""
     texts, schema = documents.select("text"), "part long, n long, weights binary"
-    counts = np.zeros(WORDS)
-    for word, n in texts.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n")).collect():
-        counts[word] = n
-    known, weights = vocabulary(counts), new_weights()
+    words = stage.keep(texts.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
+    known = vocabulary(words)
+    weights = new_weights(known)
     for turn in range(rounds):
         nets, level = stage.keep(texts.mapInArrow(_trainer(weights, known), schema), f"round-{turn}"), 0
         while True:
@@ -164,29 +244,43 @@ def train(documents: DataFrame, stage: Staging, rounds: int = ROUNDS) -> tuple[n
             level += 1
         if found:
             weights = np.frombuffer(found[0].weights, np.float32).copy()
-    return weights, known
+    return weights, known, words
 
 
 def _scorer(weights: np.ndarray, known: Vocabulary):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net = parts(weights)
+        net, row = parts(weights, known.side), TaskContext.get().partitionId() << 40
         for batch in text_slices(batches, "text"):
-            numbers, around, first = windows(batch.column("text"))
-            chance = known.share[numbers].astype(np.float64)
-            for at in range(0, len(numbers), BATCH):
-                wanted = known.classes[numbers[at : at + BATCH]]
-                chance[at : at + BATCH] += forward(net, around[at : at + BATCH])[2][np.arange(len(wanted)), wanted]
-            upto = np.r_[0, np.cumsum(chance)]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_words": np.diff(first), "log_likelihood": np.diff(upto[first])})
+            hashes, numbers, around, first = windows(batch.column("text"), known)
+            chance = log_chances(net, known.side, numbers, around)
+            shared = numbers >= known.own
+            chance[shared] -= np.log(known.mass[numbers[shared]])
+            upto, ends = np.r_[0, np.cumsum(chance)], np.r_[0, np.cumsum(shared)][first]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "row": np.arange(row, row + batch.num_rows),
+                    "doc_id": batch.column("doc_id"),
+                    "n_words": np.diff(first),
+                    "known": np.diff(upto[first]),
+                    "shared": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(hashes[shared].view(np.int64))),
+                }
+            )
+            row += batch.num_rows
 
     return score
 
 
-def score(documents: DataFrame, weights: np.ndarray, known: Vocabulary) -> DataFrame:
+def score(documents: DataFrame, weights: np.ndarray, known: Vocabulary, words: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` and ``per_word`` (null without words) of each document."""
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    scored = rows.mapInArrow(_scorer(weights, known), "doc_id long, n_words long, log_likelihood double")
-    return scored.withColumn("per_word", F.try_divide("log_likelihood", "n_words"))
+    scored = rows.mapInArrow(_scorer(weights, known), "row long, doc_id long, n_words long, known double, shared array<long>")
+    scored = Staging(documents.sparkSession, "scores").keep(scored, "scored")
+    # Words that share a number have their own counts in the table.
+    counted = scored.select("row", F.explode("shared").alias("word")).join(words, "word", "left")
+    counted = counted.groupBy("row").agg(F.sum(F.log(F.coalesce("n", F.lit(0)) + 1)).alias("counted"))
+    scored = scored.drop("shared").join(counted, "row", "left").withColumn("log_likelihood", F.col("known") + F.coalesce("counted", F.lit(0.0)))
+    # As before the join, the rows are in the order of the documents.
+    return scored.orderBy("row").select("doc_id", "n_words", "log_likelihood", F.try_divide("log_likelihood", "n_words").alias("per_word"))
 
 
 def documents_by_likelihood(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,3 +32,28 @@ def test_held_out_text_beats_shuffled_words(spark):
 def test_no_documents(spark):
     nothing = spark.createDataFrame([], "doc_id long, text string")
     assert score(nothing, *train(nothing, Staging(spark, "test"))).count() == 0
+
+
+def test_a_wrong_word_of_equal_frequency_scores_lower(spark):
+    # Made up for this test: four kinds of equally frequent words, always in the same order.
+    pick = random.Random(3)
+    sentence = lambda: [f"{'abcd'[i % 4]}{pick.randrange(40)}" for i in range(pick.randrange(40, 200))]
+    corpus = spark.createDataFrame([(i, " ".join(sentence())) for i in range(4000)], "doc_id long, text string").repartition(4)
+    model = train(corpus, Staging(spark, "test"))
+    right = [sentence() for _ in range(100)]
+    wrong = [pick.sample(words, len(words)) for words in right]
+    rows = [(i, " ".join(words)) for i, words in enumerate(right + wrong)]
+    got = {r.doc_id: r.per_word for r in score(spark.createDataFrame(rows, "doc_id long, text string"), *model).collect()}
+    assert all(got[i] > got[i + 100] + 1 for i in range(100))
+
+
+def test_rare_words_count_for_themselves(spark):
+    # More words than there are numbers: one of six occurrences beats one that was never seen, in the same place.
+    words = [f"w{i}" for i in range(20000)] + [f"r{i % 500}" for i in range(3000)] + [f"f{i % 15000}" for i in range(150000)]
+    random.Random(4).shuffle(words)
+    corpus = spark.createDataFrame([(i, " ".join(words[i : i + 100])) for i in range(0, len(words), 100)], "doc_id long, text string")
+    model = train(corpus, Staging(spark, "test"))
+    assert model[2].count() == 35500
+    rows = [(k, f"f1 {w} f2") for k, w in enumerate([f"r{i}" for i in range(50)] + [f"new{i}" for i in range(50)])]
+    got = {r.doc_id: r.log_likelihood for r in score(spark.createDataFrame(rows, "doc_id long, text string"), *model).collect()}
+    assert sum(got[i] for i in range(50)) > sum(got[i + 50] for i in range(50)) + 50
