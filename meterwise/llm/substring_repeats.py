@@ -11,8 +11,11 @@ neighbouring suffixes go together: of the ``PREFIX`` consecutive words found
 within a window, the one with the least fingerprint names the group, and equal
 windows have the same one. A document travels in about three overlapping copies.
 
-Runs that one task meets twice are known repeats; one copy of them travels on, so
-that a passage in a third of all documents doesn't fill its group.
+Runs that one task meets twice are known repeats; one copy of them travels on.
+A phrase in a large part of all documents can still name a group that no task can
+hold. The groups are therefore measured first. Those over ``MOST_GROUPS`` times the
+usual size are split by the fingerprint of each whole window, which Spark counts
+without ever bringing a group together.
 
 Null texts have no words. Rows are told apart by document id and text together,
 so repeated or null ids are fine, and copies of a row repeat each other.
@@ -28,12 +31,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.llm.staging import Staging
-from meterwise.llm.textscan import mix, scan_words, spread, text_slices, window_hashes
+from meterwise.llm.textscan import Words, mix, scan_words, spread, text_slices, window_hashes
 from meterwise.tables import read_table
 
 WIDTH = 35
 PREFIX = 8
 GROUP_BYTES = 16 << 20
+MOST_GROUPS = 2
 
 _RUNS = "bucket int, row_id binary, row_hash binary, start binary, windows binary, state binary, size long, words binary"
 _RANGES = "row_id long, row_hash long, start int, stop int"
@@ -69,19 +73,75 @@ def _shared(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return twice | later, later
 
 
-def _deal_runs(groups: int, width: int, prefix: int):
-    """Runs of neighbouring suffixes of each text, packed for the groups they go to."""
+def _suffixes(words: Words, groups: int, width: int, prefix: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each suffix of ``width`` words or more: where it starts, its text, the place of the gram that names its group, and the group."""
+    starts, owner = spread(words.first, width)
+    if not len(starts):
+        return starts, owner, starts, starts.astype(np.int32)
+    grams = window_hashes(words.hashes, prefix)
+    anchor = least_of(grams, width - prefix + 1)[starts]
+    return starts, owner, anchor, (mix(grams[anchor]) % np.uint64(groups)).astype(np.int32)
+
+
+def _run_heads(owner: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])])
+
+
+def _measure(groups: int, width: int, prefix: int):
+    """Bytes of text that the runs of each group have."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = np.zeros(groups, np.int64)
+        for batch in text_slices(batches, "text", 4 << 20):
+            words = scan_words(batch.column("text"))
+            starts, owner, anchor, bucket = _suffixes(words, groups, width, prefix)
+            if len(starts):
+                at = _run_heads(owner, anchor)
+                last = starts[np.r_[at[1:], len(starts)] - 1] + width - 1
+                np.add.at(sizes, bucket[at], words.ends[last] - words.starts[starts[at]])
+        found = np.flatnonzero(sizes)
+        yield pa.RecordBatch.from_pydict({"bucket": found.astype(np.int32), "size": sizes[found]})
+
+    return measure
+
+
+def _deal_windows(groups: int, width: int, prefix: int, large: np.ndarray):
+    """The single windows of the groups in ``large``, by their fingerprints."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", 4 << 20):
             words = scan_words(batch.column("text"))
-            starts, owner = spread(words.first, width)
+            starts, owner, _, bucket = _suffixes(words, groups, width, prefix)
+            picked = np.isin(bucket, large)
+            starts, owner = starts[picked], owner[picked]
+            if len(starts):
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "window": window_hashes(words.hashes, width)[starts].view(np.int64),
+                        "row_id": batch.column("row_id").to_numpy(zero_copy_only=False)[owner],
+                        "row_hash": batch.column("row_hash").to_numpy(zero_copy_only=False)[owner],
+                        "start": (starts - words.first[owner]).astype(np.int32),
+                    }
+                )
+
+    return deal
+
+
+def _deal_runs(groups: int, width: int, prefix: int, large: np.ndarray):
+    """Runs of neighbouring suffixes of each text, packed for the groups they go to; without the groups in ``large``."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text", 4 << 20):
+            words = scan_words(batch.column("text"))
+            starts, owner, anchor, bucket = _suffixes(words, groups, width, prefix)
             if not len(starts):
                 continue
-            grams = window_hashes(words.hashes, prefix)
-            anchor = least_of(grams, width - prefix + 1)[starts]
-            at = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])])
+            at = _run_heads(owner, anchor)
             count = np.diff(np.r_[at, len(starts)])
+            here = ~np.isin(bucket[at], large)
+            at, count = at[here], count[here]
+            if not len(at):
+                continue
             first, doc, length = starts[at], owner[at], count + width - 1
             low, high = words.starts[first], words.ends[first + length - 1]
             whole = np.empty(len(at), np.uint64)
@@ -90,7 +150,7 @@ def _deal_runs(groups: int, width: int, prefix: int):
                 whole[same] = window_hashes(words.hashes, int(size))[first[same]]
             twice, later = _shared(mix(whole + length.astype(np.uint64)))
             state = np.where(later, _COPY, np.where(twice, _KNOWN, _OPEN)).astype(np.int8)
-            bucket = (mix(grams[anchor[at]]) % np.uint64(groups)).astype(np.int32)
+            bucket = bucket[at]
             order = np.argsort(bucket, kind="stable")
             cuts = np.flatnonzero(np.r_[True, np.diff(bucket[order]) != 0, True])
             columns = [
@@ -166,13 +226,22 @@ def _repeats(width: int, prefix: int):
     return repeats
 
 
-def repeated_ranges(documents: DataFrame, width: int = WIDTH, prefix: int = PREFIX, group_bytes: int = GROUP_BYTES) -> DataFrame:
+def repeated_ranges(documents: DataFrame, stage: Staging, width: int = WIDTH, prefix: int = PREFIX, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Ranges [start, stop) of words covered by repeats; ``documents`` has row_id, row_hash and text."""
     prefix = min(prefix, width)
+    documents = documents.select("row_id", "row_hash", "text")
     total = documents.select(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, -(-3 * total // group_bytes))
-    runs = documents.select("row_id", "row_hash", "text").mapInArrow(_deal_runs(groups, width, prefix), _RUNS)
-    return runs.groupBy("bucket").applyInArrow(_repeats(width, prefix), _RANGES)
+    sizes = documents.select("text").mapInArrow(_measure(groups, width, prefix), "bucket int, size long").groupBy("bucket").agg(F.sum("size").alias("size"))
+    large = np.array([r.bucket for r in sizes.where(F.col("size") > MOST_GROUPS * group_bytes).collect()], np.int32)
+    runs = documents.mapInArrow(_deal_runs(groups, width, prefix, large), _RUNS)
+    ranges = runs.groupBy("bucket").applyInArrow(_repeats(width, prefix), _RANGES)
+    if not len(large):
+        return ranges
+    windows = stage.keep(documents.mapInArrow(_deal_windows(groups, width, prefix, large), "window long, row_id long, row_hash long, start int"), "windows")
+    twice = windows.groupBy("window").count().where("count > 1")
+    found = windows.join(twice, "window", "left_semi").select("row_id", "row_hash", "start", (F.col("start") + width).alias("stop"))
+    return ranges.unionByName(found)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +274,7 @@ def remove_repeats(documents: DataFrame, width: int = WIDTH, **settings: int) ->
     stage = Staging(documents.sparkSession, "repeats")
     documents = documents.drop("kept_text", "n_words", "n_removed")
     key = {"row_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "row_hash": F.xxhash64("doc_id", "text")}
-    ranges = stage.keep(repeated_ranges(documents.select(*(c.alias(n) for n, c in key.items()), "text"), width, **settings), "ranges")
+    ranges = stage.keep(repeated_ranges(documents.select(*(c.alias(n) for n, c in key.items()), "text"), stage, width, **settings), "ranges")
     found = ranges.groupBy("row_id", "row_hash").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
     # Named apart from any column the caller has.
     found = found.select(F.col("row_id").alias("_row_id"), F.col("row_hash").alias("_row_hash"), "starts", "stops")

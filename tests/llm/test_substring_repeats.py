@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
+from meterwise.llm import substring_repeats
 from meterwise.llm.substring_repeats import remove_repeats
 
 
@@ -45,3 +48,23 @@ def test_extra_columns_and_no_rows(spark):
     got = remove_repeats(rows, width=2).collect()
     assert [r.asDict() for r in got] == [{"doc_id": 1, "text": "a b a b a", "starts": "s", "kept_text": "", "n_words": 5, "n_removed": 5}]
     assert remove_repeats(rows.limit(0)).count() == 0
+
+
+def test_a_phrase_in_every_document_fills_no_group(spark, monkeypatch):
+    # Every document has the phrase between words of its own; one in ten also repeats its neighbour's.
+    phrase = " ".join(f"p{i}" for i in range(9))
+    around = lambda i: (" ".join(f"{side}{i}-{k}" for k in range(12)) for side in "ab")
+    texts = [f" {phrase} ".join(around(i - (i % 10 == 1))) for i in range(600)]
+    group, repeats = substring_repeats.GROUP_BYTES // 1000, substring_repeats._repeats
+
+    def bounded(*settings):
+        found = repeats(*settings)
+
+        def checked(table: pa.Table) -> pa.Table:
+            assert sum(table.column("size").to_pylist()) <= 2 * group
+            return found(table)
+
+        return checked
+
+    monkeypatch.setattr(substring_repeats, "_repeats", bounded)
+    check(spark, texts, width=20, group_bytes=group)
