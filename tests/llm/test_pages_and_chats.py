@@ -87,3 +87,12 @@ def test_snapshots_collapse(spark):
     assert {(r.conv_id, r.n_turns, r.chat) for r in got} == {(c, len(t), "".join(f"<|{a or ''}|>\n{b or ''}<|end|>\n" for a, b in t)) for c, t in keep.items()}
     assert len(got) == len(keep)
     assert collapse_and_render(table.limit(0)).count() == 0
+
+
+def test_turns_without_a_conversation_stay_apart(spark):
+    # Chats made up for this test.
+    rows = [(None, 1, "user", "hi"), (None, 2, "user", "bye"), (None, 1, None, None), (None, 1, "user", "so"), (1, 1, "user", "so"), (1, 2, "user", "bye")]
+    got = collapse_and_render(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    line = lambda role, text: f"<|{role}|>\n{text}<|end|>\n"
+    want = [(None, 1, line("user", "hi")), (None, 1, line("user", "bye")), (None, 1, line("", "")), (1, 2, line("user", "so") + line("user", "bye"))]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
