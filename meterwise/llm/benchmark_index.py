@@ -107,7 +107,9 @@ def mark_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
     number = keys.count()
     terms = keys.select(F.explode("keys.term").alias("term")).distinct()
     index = stage.keep(positions(texts, terms, number * lists), "index")
-    places = phrase_places(index, keys, lists, number).join(_bounded(found, number), "passage")
+    # Of a large benchmark, only the passages that can occur are worth sending.
+    possible = found.join(_bounded(keys.select("passage"), number), "passage", "left_semi")
+    places = phrase_places(index, keys, lists, number).join(_bounded(possible, number), "passage")
     places = places.groupBy("row_id", "row_hash").agg(F.collect_list(F.struct("start", "words", "items")).alias("_places"))
     places = stage.keep(places.select(F.col("row_id").alias("_row_id"), F.col("row_hash").alias("_row_hash"), "_places"), "places")
     stage.drop("index")

@@ -3,6 +3,7 @@
 import random
 import re
 
+from meterwise.llm import benchmark_index
 from meterwise.llm.benchmark_index import mark_contaminated, positions, proximity_places
 
 
@@ -53,3 +54,14 @@ def test_proximity(spark):
     terms = spark.createDataFrame([("a",), ("b",), ("c",)], "term string")
     index = positions(table, terms, 3)
     assert sorted(proximity_places(index, ["b", "a", "c"], 3).collect()) == [(1, 0, 3), (3, 0, 1)]
+
+
+def test_no_table_is_broadcast_beyond_its_stated_rows(spark, monkeypatch):
+    bounded = benchmark_index._bounded
+
+    def counted(table, rows):
+        assert table.count() <= rows
+        return bounded(table, rows)
+
+    monkeypatch.setattr(benchmark_index, "_bounded", counted)
+    check(spark, ["a b c d", "b c"], [(1, "b c"), *((i, f"absent{i} word") for i in range(2, 90))], 2)
