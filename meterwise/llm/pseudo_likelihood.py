@@ -34,8 +34,8 @@ from meterwise.tables import read_table
 
 #: Classes, and numbers in each: a power of two up to MOST_SIDE, as the corpus has words.
 LEAST_SIDE, MOST_SIDE = 8, 128
-SIZE, HIDDEN, SIDE = 8, 16, 2
-ROUNDS, RATE, BATCH = 1, 0.1, 16384
+SIZE, HIDDEN, SIDE = 8, 24, 2
+ROUNDS, RATE, BATCH = 2, 0.1, 16384
 #: Rows whose probabilities stay in a processor's cache.
 CACHED = 1024
 AVERAGED = 64
