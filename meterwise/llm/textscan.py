@@ -67,14 +67,17 @@ class Words(NamedTuple):
     data: np.ndarray
 
 
-def scan_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Words of each text; a null text has none. ``fold_case`` makes A-Z equal to a-z."""
+def scan_words(texts: pa.Array, fold_case: bool = False, breaks: np.ndarray = _SPACE) -> Words:
+    """Words of each text; a null text has none. ``fold_case`` makes A-Z equal to a-z.
+
+    ``breaks`` tells for each byte value whether it ends a word.
+    """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     body = texts.buffers()[2]
     data = np.frombuffer(body, np.uint8)[bounds[0] : bounds[-1]] if body else np.empty(0, np.uint8)
     bounds = bounds - bounds[0]
-    inside = ~_SPACE[data]
+    inside = ~breaks[data]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
