@@ -91,7 +91,7 @@ def _shard(documents, lengths, begins, ends, terms, counts) -> tuple:
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, "text", 4 << 20):
+    for batch in text_slices(batches, "text", 2 << 20):
         terms, counts, first, lengths = term_counts(batch.column("text"))
         ids = batch.column("doc_id").fill_null(_NO_ID).to_numpy(zero_copy_only=False)
         sizes = np.diff(first)
@@ -110,7 +110,8 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def build_index(documents: DataFrame, stage: Staging) -> DataFrame:
     """The signature index of ``documents`` (doc_id, text), a shard per row."""
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return stage.keep(rows.mapInArrow(_index, _INDEX), "index")
+    # A shard takes up to a few MB, and Spark reads the rows of a row group some thousands at a time.
+    return stage.keep(rows.mapInArrow(_index, _INDEX), "index", **{"parquet.block.size": str(8 << 20)})
 
 
 class Items(NamedTuple):

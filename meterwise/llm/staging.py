@@ -33,13 +33,14 @@ class Staging:
         self.folder = f"{work_root(spark)}/{job}-{uuid.uuid4().hex}"
         self._written: set[str] = set()
 
-    def keep(self, df: DataFrame, step: str) -> DataFrame:
+    def keep(self, df: DataFrame, step: str, **options: str) -> DataFrame:
+        """``options`` are those of the Parquet writer."""
         path = f"{self.folder}/{step}"
         # The step is never computed again, so its shuffle files go as soon as it is written.
         before = self.spark.conf.get(_CLEAN_UP)
         self.spark.conf.set(_CLEAN_UP, "true")
         try:
-            df.write.parquet(path)
+            df.write.options(**options).parquet(path)
         finally:
             self.spark.conf.set(_CLEAN_UP, before)
         self._written.add(step)
