@@ -249,7 +249,8 @@ def best_documents(documents: DataFrame, items: DataFrame, best: int = BEST) ->
     asked = stage.keep(texts.mapInArrow(_item_terms, "item_id string, terms array<long>, counts array<long>").where("size(terms) > 0"), "items")
     blocks = -(-(asked.agg(F.sum(F.size("terms"))).first()[0] or 0) // BLOCK_TERMS)
 
-    found = documents.sparkSession.createDataFrame([], "item_id string, doc_id long, score long")
+    schema = "item_id string, doc_id long, score long"
+    found = asked.select("item_id", F.lit(0).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("score")).where("false")
     for number in range(blocks):
         rows = asked.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == number).collect()
         if not rows:
@@ -260,7 +261,7 @@ def best_documents(documents: DataFrame, items: DataFrame, best: int = BEST) ->
             held[slot] = n
         # A term that no document holds can add nothing.
         weights = np.array([n and math.floor(1000 * math.log((2 * totals[0] + 2) / (2 * n + 1))) for n in held.tolist()], np.int64)
-        found = found.unionByName(index.mapInArrow(_search(block, Corpus(*totals, weights), best), "item_id string, doc_id long, score long"))
+        found = found.unionByName(index.mapInArrow(_search(block, Corpus(*totals, weights), best), schema))
     order = Window.partitionBy("item_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
     return ranked.select("item_id", "rank", "doc_id", "score")
