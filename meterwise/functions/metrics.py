@@ -21,10 +21,9 @@ def event_count() -> Column:
 
 
 def total_duration(col: str = "duration_ms") -> Column:
-    """Sum of reported durations; 0 when none reported (bigint)."""
-    return F.coalesce(F.sum(F.col(col).cast("bigint")), F.lit(0).cast("bigint")).alias(
-        "total_duration_ms"
-    )
+    """Sum of reported durations; 0 when none reported (bigint), an error beyond the safe integers."""
+    total = F.coalesce(F.sum(F.col(col).cast("bigint")), F.lit(0).cast("bigint"))
+    return safe_integer(total, "total_duration_ms").alias("total_duration_ms")
 
 
 def timed_count(col: str = "duration_ms") -> Column:

@@ -74,6 +74,14 @@ def file_status(files: DataFrame, ledger: DataFrame) -> DataFrame:
     ``first_of_bytes`` say why a usable file was skipped.
     """
     prints = landing.fingerprint(files).withColumnRenamed("content_sha256", "source_id")
+    return with_status(landing.parsed_files(files), prints, ledger)
+
+
+def with_status(parsed: DataFrame, prints: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add ``in_ledger``, ``first_of_bytes`` and ``status`` to files with a ``path`` and an ``outcome``.
+
+    ``prints`` names each file's content: ``path``, ``modification_time``, ``source_id``.
+    """
     known = ledger.select(F.col("content_sha256").alias("source_id"), F.lit(True).alias("in_ledger"))
     firsts = prints.groupBy("source_id").agg(F.min(F.struct(*LOAD_ORDER))["path"].alias("first_path"))
     # Decided on fingerprints, so that parsed files needn't travel to be compared.
@@ -86,7 +94,7 @@ def file_status(files: DataFrame, ledger: DataFrame) -> DataFrame:
             (F.col("path") == F.col("first_path")).alias("first_of_bytes"),
         )
     )
-    flagged = landing.parsed_files(files).join(flags, "path")
+    flagged = parsed.join(flags, "path")
     status = (
         F.when(F.col("outcome") != "ok", "failed")
         .when(F.col("in_ledger") | ~F.col("first_of_bytes"), "skipped")
@@ -114,11 +122,20 @@ def element_classes(statuses: DataFrame, store: DataFrame, ledger: DataFrame) ->
         "source_id",
         F.posexplode("rows").alias("source_index", "element"),
     )
-    rows = with_rejection_hash(normalize(loading.withColumn("source_index", F.col("source_index").cast("int"))))
+    return classify_elements(loading.withColumn("source_index", F.col("source_index").cast("int")), store, ledger)
+
+
+def classify_elements(loading: DataFrame, store: DataFrame, ledger: DataFrame) -> DataFrame:
+    """:func:`element_classes` of elements with ``path, modification_time, source_id, source_index, element``."""
+    rows = with_rejection_hash(normalize(loading))
     # Normalized rows feed both the dedup lookup and the classification; the
     # checkpoint (in the shared checkpoint folder) evaluates them once.
-    ensure_checkpoint_dir(statuses.sparkSession)
-    rows = rows.drop("element").checkpoint()
+    ensure_checkpoint_dir(loading.sparkSession)
+    return classify_rows(rows.drop("element").checkpoint(), store, ledger)
+
+
+def classify_rows(rows: DataFrame, store: DataFrame, ledger: DataFrame) -> DataFrame:
+    """:func:`element_classes` of elements that are normalized and written already."""
     # Rejected rows have no hash; together they would be one group of the window below.
     accepted = rows.where(F.col("reason").isNull())
     stored = published_hashes_on_days(store, ledger, accepted).withColumn("in_store", F.lit(True))
@@ -176,6 +193,38 @@ def summaries(statuses: DataFrame, classes: DataFrame) -> DataFrame:
     return out
 
 
+def rows_to_store(files: DataFrame, elements: DataFrame, stored_rejections: DataFrame, load_time: datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """New facts, new rejections and ledger rows of a load, from its files' statuses and its elements' classes."""
+    facts = elements.where(F.col("klass") == "accepted").select(
+        "ingest_hash",
+        "source_id",
+        "source_index",
+        *FACT_COLUMNS,
+        F.lit(load_time).cast("timestamp").alias("ingested_at"),
+    )
+    rejections = (
+        elements.where(F.col("klass") == "rejected")
+        .join(stored_rejections.select("rejection_hash"), "rejection_hash", "left_anti")
+        .dropDuplicates(["rejection_hash"])
+        .select(
+            "rejection_hash",
+            "source_id",
+            "source_index",
+            "raw",
+            "reason",
+            F.lit(load_time).cast("timestamp").alias("rejected_at"),
+        )
+    )
+    # Stamped when it is evaluated, which is after the facts are written.
+    ledger_rows = files.where(F.col("status") == "succeeded").select(
+        F.col("source_id").alias("content_sha256"),
+        F.col("path").alias("source_uri"),
+        "byte_size",
+        F.current_timestamp().alias("created_at"),
+    )
+    return facts, rejections, ledger_rows
+
+
 @dataclass
 class LoadResult:
     """Where a load wrote its rows, and its per-file summaries."""
@@ -229,36 +278,10 @@ def run_load(
     _write(result, summaries_path)
 
     part = f"load_id={load_id}"
-    new_facts = staged.where(F.col("klass") == "accepted").select(
-        "ingest_hash",
-        "source_id",
-        "source_index",
-        *FACT_COLUMNS,
-        F.lit(load_time).cast("timestamp").alias("ingested_at"),
-    )
-    new_rejections = (
-        staged.where(F.col("klass") == "rejected")
-        .join(stored_rejections.select("rejection_hash"), "rejection_hash", "left_anti")
-        .dropDuplicates(["rejection_hash"])
-        .select(
-            "rejection_hash",
-            "source_id",
-            "source_index",
-            "raw",
-            "reason",
-            F.lit(load_time).cast("timestamp").alias("rejected_at"),
-        )
-    )
-    # Facts and rejections first; the ledger rows, stamped when they are
-    # written, publish them.
+    new_facts, new_rejections, ledger_rows = rows_to_store(staged_files, staged, stored_rejections, load_time)
+    # Facts and rejections first; the ledger rows publish them.
     _write(new_facts, f"{store.append_folder('usage_store')}/{part}")
     _write(new_rejections, f"{store.append_folder('rejection_store')}/{part}")
-    ledger_rows = staged_files.where(F.col("status") == "succeeded").select(
-        F.col("source_id").alias("content_sha256"),
-        F.col("path").alias("source_uri"),
-        "byte_size",
-        F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("created_at"),
-    )
     _write(ledger_rows, f"{store.append_folder('source_ledger')}/{part}")
     return LoadResult(load_id, read_summaries(spark, summaries_path), staged_root)
 

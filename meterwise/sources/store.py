@@ -76,8 +76,11 @@ def published_hashes_on_days(store: DataFrame, ledger: DataFrame, facts: DataFra
     of the same day. Restricting the store to the days the new facts touch
     keeps the dedup lookup proportional to those days instead of the whole
     history; the set of days is bounded by the calendar, so it is broadcast.
+    Of a store divided by ``day``, only the files of those days are read.
     """
     days = facts.select(F.to_date("occurred_at").alias("_day")).distinct()
+    if "day" in store.columns:
+        return published(store, ledger, F.col("day").isin([r[0] for r in days.collect()])).select("ingest_hash").distinct()
     return (
         published(store, ledger)
         .withColumn("_day", F.to_date("occurred_at"))

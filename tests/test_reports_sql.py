@@ -1,6 +1,6 @@
 import pytest
 
-from meterwise.plans import lineage, periodic
+from meterwise.plans import closing, deliveries, lineage, periodic
 from tests.oracle import assert_same
 
 CASES = [
@@ -11,6 +11,8 @@ CASES = [
     (periodic.late_usage_restatement, periodic.LATE_USAGE_RESTATEMENT_SQL),
     (periodic.reconcile_breakdowns, periodic.RECONCILE_BREAKDOWNS_SQL),
     (periodic.top_customers_approx, periodic.TOP_CUSTOMERS_APPROX_SQL),
+    (closing.month_close_true_up, closing.MONTH_CLOSE_TRUE_UP_SQL),
+    (deliveries.producer_delivery_report, deliveries.PRODUCER_DELIVERY_REPORT_SQL),
     (lineage.customer_registry, lineage.CUSTOMER_REGISTRY_SQL),
     (lineage.customer_exists, lineage.CUSTOMER_EXISTS_SQL),
     (lineage.source_lineage_counts, lineage.SOURCE_LINEAGE_COUNTS_SQL),
