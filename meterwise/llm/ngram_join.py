@@ -4,17 +4,20 @@ The overlap of all pairs is the product of the document by shingle incidence
 matrix with itself. It is formed in blocks, and only where a pair can reach the
 threshold:
 
-1. Documents with equal sets form one class, and one of them goes on for it.
+1. Documents with equal sets form one class, and one of them, its lead, goes on for it.
 2. Two sets of a and b shingles over the threshold ``p`` differ in at most
    (a + b) (1 - p) / (1 + p) shingles. The columns of the matrix are cut in more
    blocks than that, so such a pair is equal in one block at least. Documents that
    agree on a block form a candidate group; a block holds about nine shingles, so
    hardly any pair meets by chance.
 3. Each group's rows are multiplied with one another, a slab of columns at a time.
-   Groups too large for one task are cut in row blocks, and every pair of row
-   blocks is a task of its own.
+   A group too large for one task is first compared with one of its documents, block by
+   block. What links to that one is connected already, so only the rest is then
+   multiplied with the whole group. Near copies of one page thus cost as much as they are many.
 4. A task returns a spanning forest of the links it finds, not all pairs.
 
+Signatures are made from the texts each time they are needed: they take more room than the texts.
+
 Null and empty texts have no shingles and no links. Rows with the same ``doc_id``
 count as one document; rows without an id get no component.
 """
@@ -26,7 +29,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.llm.components import connected_components
@@ -41,7 +44,10 @@ BLOCK_WEIGHT, LEAST_WEIGHT = 2_000_000, 1_000
 #: Column blocks beyond the differences possible, so that empty ones seldom matter.
 SPARE = 2
 
-_SETS = "doc_id long, n_shingles long, set_high long, set_low long, signatures array<long>"
+#: Sets whose signatures a task remembers having sent.
+REMEMBERED = 1 << 20
+
+_SETS = "doc_id long, n_shingles long, set_high long, set_low long"
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -96,31 +102,44 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
-def _sets(words: int, percent: int):
+def _set_prints(shingles: np.ndarray) -> tuple[np.uint64, np.uint64]:
+    """Two fingerprints that together name a set."""
+    mixed = mix(shingles)
+    return mixed.sum(dtype=np.uint64), mix(mixed + np.uint64(1)).sum(dtype=np.uint64)
+
+
+def _sets(words: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            sizes, high, low, marks = [], [], [], []
-            for shingles in shingle_sets(batch.column("text"), words):
-                mixed = mix(shingles)
-                sizes.append(len(shingles))
-                high.append(mixed.sum(dtype=np.uint64))
-                low.append(mix(mixed + np.uint64(1)).sum(dtype=np.uint64))
-                marks.append(signatures(shingles, percent) if len(shingles) else shingles)
-            ends = np.r_[0, np.cumsum([len(m) for m in marks])].astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(np.array(high, np.uint64).view(np.int64)),
-                    pa.array(np.array(low, np.uint64).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(marks).view(np.int64))),
-                ],
-                names=["doc_id", "n_shingles", "set_high", "set_low", "signatures"],
-            )
+            found = [(len(s), *_set_prints(s)) for s in shingle_sets(batch.column("text"), words)]
+            sizes, high, low = (np.array(x, np.uint64).view(np.int64) for x in zip(*found, strict=True))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(high), pa.array(low)], names=["doc_id", "n_shingles", "set_high", "set_low"])
 
     return sets
 
 
+def _marks(words: int, percent: int):
+    """A row per signature and set; of equal sets, a task sends one."""
+
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()
+        for batch in text_slices(batches, "text"):
+            found, nodes = [], []
+            for shingles in shingle_sets(batch.column("text"), words):
+                node = int(_set_prints(shingles)[0])
+                if not len(shingles) or node in sent:
+                    continue
+                if len(sent) == REMEMBERED:
+                    sent.clear()
+                sent.add(node)
+                found.append(signatures(shingles, percent))
+                nodes.append(np.full(len(found[-1]), node, np.uint64))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).view(np.int64)) for x in (found, nodes)], names=["mark", "node"])
+
+    return marks
+
+
 def overlap_links(rows: list[np.ndarray], percent: int) -> np.ndarray:
     """Which pairs of shingle sets reach the threshold, from the product of their incidence matrix."""
     sizes = np.array([len(r) for r in rows])
@@ -131,16 +150,17 @@ def overlap_links(rows: list[np.ndarray], percent: int) -> np.ndarray:
     row, column = row[shared[column]], place[column[shared[column]]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    # An overlap of c makes the pair's union a + b - c.
-    need = percent * (sizes[:, None] + sizes[None, :])
-    overlap = np.zeros((len(rows), len(rows)), np.float32)
+    # An overlap of c makes the pair's union a + b - c, so 100 c >= percent (a + b - c).
+    need = -(-percent * (sizes[:, None] + sizes[None, :]) // (100 + percent))
+    overlap = np.zeros((len(rows), len(rows)), np.int32)
     slab = max(256, (4 << 20) // len(rows))
     for low in range(0, int(shared.sum()), slab):
         a, b = np.searchsorted(column, [low, low + slab])
         part = np.zeros((len(rows), slab), np.float32)
         part[row[a:b], column[a:b] - low] = 1
-        overlap += part @ part.T
-    return overlap * (100 + percent) >= need
+        # A slab has far fewer columns than the 2^24 up to which 32-bit floats count exactly.
+        overlap += (part @ part.T).astype(np.int32)
+    return overlap >= need
 
 
 def _forest(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -166,6 +186,52 @@ def _multiply(words: int, percent: int):
     return multiply
 
 
+def _compare_with_first(words: int, percent: int):
+    """Link the documents of a task with the one that names their group."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        first = table.column("component")[0].as_py()
+        ids = table.column("doc_id").to_numpy()
+        texts = pa.concat_arrays([c.cast(pa.large_string()) for c in table.column("text").chunks])
+        sets = list(shingle_sets(texts, words))
+        linked = np.zeros(len(ids), bool)
+        for own in (sets[i] for i in np.flatnonzero(ids == first)):
+            shared = np.array([len(np.intersect1d(own, other, assume_unique=True)) for other in sets])
+            linked |= (100 + percent) * shared >= percent * (len(own) + np.array([len(x) for x in sets]))
+        return pa.table({"a": ids[linked], "b": np.full(int(linked.sum()), first)})
+
+    return compare
+
+
+def _links(documents: DataFrame, groups: DataFrame, stage: Staging, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect what is linked within each of ``groups`` (doc_id, component, weight)."""
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("component").agg(F.ceil(F.sum("weight") / BLOCK_WEIGHT).cast("int").alias(name))
+
+    def each(number: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(number) - 1))
+
+    def own(number: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), number)
+
+    pairs = "a long, b long"
+    placed = groups.join(blocks(groups, "blocks"), "component").withColumn("block", own("blocks"))
+    small = placed.where("blocks = 1").select("doc_id", "component")
+    found = documents.join(small, "doc_id").groupBy("component").applyInArrow(_multiply(words, percent), pairs)
+
+    large = placed.where("blocks > 1")
+    firsts = large.where("doc_id = component").select("doc_id", "component", each("blocks").alias("block"))
+    dealt = large.where("doc_id <> component").select("doc_id", "component", "block").unionByName(firsts)
+    near = stage.keep(documents.join(dealt, "doc_id").groupBy("component", "block").applyInArrow(_compare_with_first(words, percent), pairs), "near-first")
+    rest = large.join(near.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
+    turns = blocks(rest, "turns")
+    left = rest.join(turns, "component").select("doc_id", "component", own("turns").alias("turn"), each("blocks").alias("block"))
+    whole = large.join(turns, "component").select("doc_id", "component", each("turns").alias("turn"), "block")
+    tasks = documents.join(left.unionByName(whole).distinct(), "doc_id").groupBy("component", "turn", "block")
+    return found.unionByName(near).unionByName(tasks.applyInArrow(_multiply(words, percent), pairs))
+
+
 def shingle_classes(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable over links, for each row.
 
@@ -174,30 +240,26 @@ def shingle_classes(documents: DataFrame, words: int = WORDS, percent: int = PER
     """
     stage = Staging(documents.sparkSession, "shingles")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = stage.keep(documents.mapInArrow(_sets(words, percent), _SETS), "sets")
-    own = sets.select("doc_id", "n_shingles", "set_high", "set_low")
-    classes = stage.keep(own.where("n_shingles > 0").groupBy("set_high", "set_low").agg(F.min("doc_id").alias("lead")), "classes")
-
-    leads = classes.select(F.col("lead").alias("doc_id")).distinct()
-    marks = sets.join(leads, "doc_id", "left_semi").select(F.explode("signatures").alias("mark"), "doc_id")
-    shared = marks.groupBy("mark").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    meets = marks.join(shared.select("mark", "first"), "mark").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    groups = stage.keep(connected_components(meets, stage, "meets").withColumnRenamed("node", "doc_id"), "groups")
-
-    weights = own.groupBy("doc_id").agg(F.max(F.greatest("n_shingles", F.lit(LEAST_WEIGHT))).alias("weight"))
-    blocks = groups.join(weights, "doc_id").groupBy("component").agg(F.ceil(F.sum("weight") / BLOCK_WEIGHT).cast("int").alias("blocks"))
-    placed = groups.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    dealt = placed.select("doc_id", "component", "block", other)
-    dealt = dealt.select("doc_id", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    tasks = documents.join(dealt, "doc_id").groupBy("component", "low", "high")
-    links = tasks.applyInArrow(_multiply(words, percent), "a long, b long")
+    own = stage.keep(documents.mapInArrow(_sets(words), _SETS), "sets")
+    classes = stage.keep(own.where("n_shingles > 0").groupBy("set_high", "set_low").agg(F.min("doc_id").alias("lead"), F.max("n_shingles").alias("n")), "classes")
+
+    marks = documents.select("text").mapInArrow(_marks(words, percent), "mark long, node long")
+    shared = marks.groupBy("mark").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    shared = stage.keep(shared.select("mark", "first"), "shared")
+    meets = marks.join(shared, "mark").select(F.col("node").alias("a"), F.col("first").alias("b"))
+    nodes = connected_components(meets, stage, "meets")
+    # Groups are named by one of their documents from here on.
+    leads = classes.join(nodes.withColumnRenamed("node", "set_high"), "set_high").where("lead is not null")
+    leads = stage.keep(leads.groupBy(F.col("lead").alias("doc_id"), "component").agg(F.max(F.greatest("n", F.lit(LEAST_WEIGHT))).alias("weight")), "leads")
+    names = leads.groupBy("component").agg(F.min("doc_id").alias("name"))
+    groups = stage.keep(leads.join(names, "component").select("doc_id", F.col("name").alias("component"), "weight"), "groups")
+    links = _links(documents, groups, stage, words, percent)
 
     # Rows that share an id are one document, whatever their texts.
     same = own.where("n_shingles > 0").join(classes, ["set_high", "set_low"]).where("doc_id <> lead")
     links = links.unionByName(same.select(F.col("doc_id").alias("a"), F.col("lead").alias("b")))
     found = connected_components(links, stage, "links")
-    stage.drop("groups")
+    stage.drop("shared", "leads", "groups", "near-first")
     return own.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
