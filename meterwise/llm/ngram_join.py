@@ -5,18 +5,17 @@ matrix with itself. It is formed in blocks, and only where a pair can reach the
 threshold:
 
 1. Documents with equal sets form one class, and one of them, its lead, goes on for it.
-2. Two sets of a and b shingles over the threshold ``p`` differ in at most
+2. A column with a single entry adds to no overlap. A document whose other columns are
+   fewer than ``p`` of its own shingles can't reach the threshold with anyone, and is done.
+3. Two sets of a and b shingles over the threshold ``p`` differ in at most
    (a + b) (1 - p) / (1 + p) shingles. The columns of the matrix are cut in more
    blocks than that, so such a pair is equal in one block at least. Documents that
-   agree on a block form a candidate group; a block holds about nine shingles, so
-   hardly any pair meets by chance.
-3. Each group's rows are multiplied with one another, a slab of columns at a time.
+   agree on a block form a candidate group.
+4. Each group's rows are multiplied with one another, a slab of columns at a time.
    A group too large for one task is first compared with one of its documents, block by
    block. What links to that one is connected already, so only the rest is then
    multiplied with the whole group. Near copies of one page thus cost as much as they are many.
-4. A task returns a spanning forest of the links it finds, not all pairs.
-
-Signatures are made from the texts each time they are needed: they take more room than the texts.
+5. A task returns a spanning forest of the links it finds, not all pairs.
 
 Null and empty texts have no shingles and no links. Rows with the same ``doc_id``
 count as one document; rows without an id get no component.
@@ -44,7 +43,7 @@ BLOCK_WEIGHT, LEAST_WEIGHT = 2_000_000, 1_000
 #: Column blocks beyond the differences possible, so that empty ones seldom matter.
 SPARE = 2
 
-#: Sets whose signatures a task remembers having sent.
+#: Sets whose shingles a task remembers having sent.
 REMEMBERED = 1 << 20
 
 _SETS = "doc_id long, n_shingles long, set_high long, set_low long"
@@ -118,10 +117,10 @@ def _sets(words: int):
     return sets
 
 
-def _marks(words: int, percent: int):
-    """A row per signature and set; of equal sets, a task sends one."""
+def _columns(words: int):
+    """A row per shingle and set; of equal sets, a task sends one."""
 
-    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()
         for batch in text_slices(batches, "text"):
             found, nodes = [], []
@@ -132,10 +131,22 @@ def _marks(words: int, percent: int):
                 if len(sent) == REMEMBERED:
                     sent.clear()
                 sent.add(node)
-                found.append(signatures(shingles, percent))
-                nodes.append(np.full(len(found[-1]), node, np.uint64))
+                found.append(shingles)
+                nodes.append(np.full(len(shingles), node, np.uint64))
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).view(np.int64)) for x in (found, nodes)], names=["mark", "node"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).view(np.int64)) for x in (found, nodes)], names=["shingle", "set_high"])
+
+    return columns
+
+
+def _marks(words: int, percent: int):
+    """A row per signature and document."""
+
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            found = [signatures(s, percent) if len(s) else s for s in shingle_sets(batch.column("text"), words)]
+            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(x) for x in found])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(ids)], names=["mark", "doc_id"])
 
     return marks
 
@@ -243,23 +254,27 @@ def shingle_classes(documents: DataFrame, words: int = WORDS, percent: int = PER
     own = stage.keep(documents.mapInArrow(_sets(words), _SETS), "sets")
     classes = stage.keep(own.where("n_shingles > 0").groupBy("set_high", "set_low").agg(F.min("doc_id").alias("lead"), F.max("n_shingles").alias("n")), "classes")
 
-    marks = documents.select("text").mapInArrow(_marks(words, percent), "mark long, node long")
-    shared = marks.groupBy("mark").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    shared = stage.keep(shared.select("mark", "first"), "shared")
-    meets = marks.join(shared, "mark").select(F.col("node").alias("a"), F.col("first").alias("b"))
-    nodes = connected_components(meets, stage, "meets")
-    # Groups are named by one of their documents from here on.
-    leads = classes.join(nodes.withColumnRenamed("node", "set_high"), "set_high").where("lead is not null")
-    leads = stage.keep(leads.groupBy(F.col("lead").alias("doc_id"), "component").agg(F.max(F.greatest("n", F.lit(LEAST_WEIGHT))).alias("weight")), "leads")
-    names = leads.groupBy("component").agg(F.min("doc_id").alias("name"))
-    groups = stage.keep(leads.join(names, "component").select("doc_id", F.col("name").alias("component"), "weight"), "groups")
-    links = _links(documents, groups, stage, words, percent)
+    shingles = documents.select("text").mapInArrow(_columns(words), "shingle long, set_high long")
+    shared = shingles.groupBy("shingle").agg(F.min("set_high").alias("first"), F.max("set_high").alias("last")).where("first < last")
+    shared = stage.keep(shared.select("shingle"), "shared")
+    # Sets that several tasks have sent count higher, so that more of them go on than need to.
+    counts = shingles.join(shared, "shingle").groupBy("set_high").agg(F.count("*").alias("shared"))
+    able = stage.keep(classes.join(counts, "set_high").where(F.col("lead").isNotNull() & (100 * F.col("shared") >= percent * F.col("n"))), "able")
+
+    leads = able.groupBy(F.col("lead").alias("doc_id")).agg(F.max(F.greatest("n", F.lit(LEAST_WEIGHT))).alias("weight"))
+    texts = stage.keep(documents.join(leads.select("doc_id"), "doc_id", "left_semi"), "texts")
+    marks = texts.mapInArrow(_marks(words, percent), "mark long, doc_id long")
+    met = marks.groupBy("mark").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    meets = marks.join(stage.keep(met.select("mark", "first"), "met"), "mark").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    groups = connected_components(meets, stage, "meets").withColumnRenamed("node", "doc_id")
+    groups = stage.keep(groups.join(leads, "doc_id"), "groups")
+    links = _links(texts, groups, stage, words, percent)
 
     # Rows that share an id are one document, whatever their texts.
     same = own.where("n_shingles > 0").join(classes, ["set_high", "set_low"]).where("doc_id <> lead")
     links = links.unionByName(same.select(F.col("doc_id").alias("a"), F.col("lead").alias("b")))
     found = connected_components(links, stage, "links")
-    stage.drop("shared", "leads", "groups", "near-first")
+    stage.drop("shared", "able", "texts", "met", "groups", "near-first")
     return own.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
