@@ -5,8 +5,9 @@ matrix with itself. It is formed in blocks, and only where a pair can reach the
 threshold:
 
 1. Documents with equal sets form one class, and one of them, its lead, goes on for it.
-2. A column with a single entry adds to no overlap. A document whose other columns are
-   fewer than ``p`` of its own shingles can't reach the threshold with anyone, and is done.
+2. A column with a single entry adds to no overlap. A document with more such columns
+   than 1 - p of its shingles can't reach the threshold with anyone, and is done. Half
+   of the columns, by fingerprint, are enough to tell for nearly all documents.
 3. Two sets of a and b shingles over the threshold ``p`` differ in at most
    (a + b) (1 - p) / (1 + p) shingles. The columns of the matrix are cut in more
    blocks than that, so such a pair is equal in one block at least. Documents that
@@ -46,7 +47,10 @@ SPARE = 2
 #: Sets whose shingles a task remembers having sent.
 REMEMBERED = 1 << 20
 
-_SETS = "doc_id long, n_shingles long, set_high long, set_low long"
+#: The columns below this fingerprint are looked at to find documents without partners.
+LOOKED_AT = np.uint64(1 << 63)
+
+_SETS = "doc_id long, n_shingles long, looked_at long, set_high long, set_low long"
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -110,15 +114,15 @@ def _set_prints(shingles: np.ndarray) -> tuple[np.uint64, np.uint64]:
 def _sets(words: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            found = [(len(s), *_set_prints(s)) for s in shingle_sets(batch.column("text"), words)]
-            sizes, high, low = (np.array(x, np.uint64).view(np.int64) for x in zip(*found, strict=True))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(high), pa.array(low)], names=["doc_id", "n_shingles", "set_high", "set_low"])
+            found = [(len(s), np.searchsorted(s, LOOKED_AT), *_set_prints(s)) for s in shingle_sets(batch.column("text"), words)]
+            columns = (pa.array(np.array(x, np.uint64).view(np.int64)) for x in zip(*found, strict=True))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "n_shingles", "looked_at", "set_high", "set_low"])
 
     return sets
 
 
 def _columns(words: int):
-    """A row per shingle and set; of equal sets, a task sends one."""
+    """A row per set and shingle below ``LOOKED_AT``; of equal sets, a task sends one."""
 
     def columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()
@@ -131,8 +135,8 @@ def _columns(words: int):
                 if len(sent) == REMEMBERED:
                     sent.clear()
                 sent.add(node)
-                found.append(shingles)
-                nodes.append(np.full(len(shingles), node, np.uint64))
+                found.append(shingles[: np.searchsorted(shingles, LOOKED_AT)])
+                nodes.append(np.full(len(found[-1]), node, np.uint64))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).view(np.int64)) for x in (found, nodes)], names=["shingle", "set_high"])
 
@@ -252,14 +256,16 @@ def shingle_classes(documents: DataFrame, words: int = WORDS, percent: int = PER
     stage = Staging(documents.sparkSession, "shingles")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     own = stage.keep(documents.mapInArrow(_sets(words), _SETS), "sets")
-    classes = stage.keep(own.where("n_shingles > 0").groupBy("set_high", "set_low").agg(F.min("doc_id").alias("lead"), F.max("n_shingles").alias("n")), "classes")
+    classes = stage.keep(own.where("n_shingles > 0").groupBy("set_high", "set_low").agg(F.min("doc_id").alias("lead"), F.max("n_shingles").alias("n"), F.max("looked_at").alias("looked_at")), "classes")
 
     shingles = documents.select("text").mapInArrow(_columns(words), "shingle long, set_high long")
-    shared = shingles.groupBy("shingle").agg(F.min("set_high").alias("first"), F.max("set_high").alias("last")).where("first < last")
+    # A set that several tasks have sent counts as several, so that more go on than need to.
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     shared = stage.keep(shared.select("shingle"), "shared")
-    # Sets that several tasks have sent count higher, so that more of them go on than need to.
     counts = shingles.join(shared, "shingle").groupBy("set_high").agg(F.count("*").alias("shared"))
-    able = stage.keep(classes.join(counts, "set_high").where(F.col("lead").isNotNull() & (100 * F.col("shared") >= percent * F.col("n"))), "able")
+    alone = F.col("looked_at") - F.coalesce("shared", F.lit(0))
+    able = classes.join(counts, "set_high", "left").where(F.col("lead").isNotNull() & (100 * alone <= (100 - percent) * F.col("n")))
+    able = stage.keep(able, "able")
 
     leads = able.groupBy(F.col("lead").alias("doc_id")).agg(F.max(F.greatest("n", F.lit(LEAST_WEIGHT))).alias("weight"))
     texts = stage.keep(documents.join(leads.select("doc_id"), "doc_id", "left_semi"), "texts")
