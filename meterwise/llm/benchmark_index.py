@@ -48,6 +48,15 @@ def _exact(text: Column) -> Column:
     return F.translate(text, _UPPER, _LOWER)
 
 
+def _term(text: Column) -> Column:
+    """Text or words as the index knows them: in lower case, whatever follows a letter.
+
+    The end of a word turns a capital sigma into a letter of its own; here both are one. The
+    index thus finds too much rather than too little, and found passages are compared exactly.
+    """
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def _bounded(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
@@ -62,16 +71,16 @@ def passages(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
 
 def positions(documents: DataFrame, terms: DataFrame, number: int) -> DataFrame:
     """The index: ``term``, ``row_id``, ``row_hash`` and ``position`` of each place where one of ``terms`` stands."""
-    words = documents.select("row_id", "row_hash", F.posexplode(_split(F.lower("text"))).alias("position", "term"))
+    words = documents.select("row_id", "row_hash", F.posexplode(_split(_term(F.col("text")))).alias("position", "term"))
     return words.join(_bounded(terms, number), "term")
 
 
 def _rarest(found: DataFrame, documents: DataFrame, lists: int) -> DataFrame:
     """Each passage with its ``lists`` rarest places as ``keys`` (n, term, offset), rarest first."""
-    places = found.select("passage", F.posexplode(F.transform("words", F.lower)).alias("offset", "term"))
+    places = found.select("passage", F.posexplode(F.transform("words", _term)).alias("offset", "term"))
     terms = places.select("term").distinct()
     number = terms.count()
-    words = documents.select(F.explode(_split(F.lower("text"))).alias("term")).join(_bounded(terms, number), "term", "left_semi")
+    words = documents.select(F.explode(_split(_term(F.col("text")))).alias("term")).join(_bounded(terms, number), "term", "left_semi")
     counts = words.groupBy("term").count()
     keyed = places.join(counts, "term", "left").groupBy("passage").agg(F.min(F.col("count").isNotNull()).alias("possible"), F.sort_array(F.collect_list(F.struct("count", "term", "offset"))).alias("keys"))
     return keyed.where("possible").select("passage", F.slice("keys", 1, lists).alias("keys"))
@@ -110,7 +119,7 @@ def mark_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
     # Of a large benchmark, only the passages that can occur are worth sending.
     possible = found.join(_bounded(keys.select("passage"), number), "passage", "left_semi")
     places = phrase_places(index, keys, lists, number).join(_bounded(possible, number), "passage")
-    places = places.groupBy("row_id", "row_hash").agg(F.collect_list(F.struct("start", "words", "items")).alias("_places"))
+    places = places.groupBy("row_id", "row_hash").agg(F.collect_set(F.struct("start", "words", "items")).alias("_places"))
     places = stage.keep(places.select(F.col("row_id").alias("_row_id"), F.col("row_hash").alias("_row_hash"), "_places"), "places")
     stage.drop("index")
 

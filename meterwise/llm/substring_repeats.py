@@ -275,7 +275,9 @@ def remove_repeats(documents: DataFrame, width: int = WIDTH, **settings: int) ->
     documents = documents.drop("kept_text", "n_words", "n_removed")
     key = {"row_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "row_hash": F.xxhash64("doc_id", "text")}
     ranges = stage.keep(repeated_ranges(documents.select(*(c.alias(n) for n, c in key.items()), "text"), stage, width, **settings), "ranges")
-    found = ranges.groupBy("row_id", "row_hash").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+    # Repeated rows share their ranges.
+    found = ranges.groupBy("row_id", "row_hash").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
+    found = found.select("row_id", "row_hash", F.col("ranges.start").alias("starts"), F.col("ranges.stop").alias("stops"))
     # Named apart from any column the caller has.
     found = found.select(F.col("row_id").alias("_row_id"), F.col("row_hash").alias("_row_hash"), "starts", "stops")
     rows = documents.select(F.struct(*documents.columns).alias("row"), "text", *(c.alias(f"_{n}") for n, c in key.items()))

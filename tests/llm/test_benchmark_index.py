@@ -65,3 +65,8 @@ def test_no_table_is_broadcast_beyond_its_stated_rows(spark, monkeypatch):
 
     monkeypatch.setattr(benchmark_index, "_bounded", counted)
     check(spark, ["a b c d", "b c"], [(1, "b c"), *((i, f"absent{i} word") for i in range(2, 90))], 2)
+
+
+def test_capital_sigma_at_a_words_end(spark):
+    rest = " ".join(f"w{i}" for i in range(9))
+    check(spark, [f"ΑΒΣ.ΔΕ {rest}", "so ΑΒΣ. ΔΕ", "αβς δε", "αβσ δε", "ΑΒΣ"], [(1, f"ΑΒΣ.ΔΕ {rest}"), (2, "ΑΒΣ"), (3, "αβς")], 10)
