@@ -41,6 +41,8 @@ WORDS = 3
 PERCENT = 90
 #: Shingles that a row block holds; a document counts as LEAST_WEIGHT at least.
 BLOCK_WEIGHT, LEAST_WEIGHT = 2_000_000, 1_000
+#: Entries up to which a column's pairs are counted one by one; fuller columns are multiplied as a dense slab.
+FEW_ENTRIES = 128
 #: Column blocks beyond the differences possible, so that empty ones seldom matter.
 SPARE = 2
 
@@ -167,11 +169,23 @@ def overlap_links(rows: list[np.ndarray], percent: int) -> np.ndarray:
     row, column = row[order], column[order]
     # An overlap of c makes the pair's union a + b - c, so 100 c >= percent (a + b - c).
     need = -(-percent * (sizes[:, None] + sizes[None, :]) // (100 + percent))
-    overlap = np.zeros((len(rows), len(rows)), np.int32)
-    slab = max(256, (4 << 20) // len(rows))
-    for low in range(0, int(shared.sum()), slab):
+    count = len(rows)
+    starts = np.flatnonzero(np.r_[True, column[1:] != column[:-1]]) if len(column) else column
+    uses = np.diff(np.r_[starts, len(column)])
+    overlap = np.zeros(count * count, np.int32)
+    # Most columns have few entries; their pairs are counted one by one.
+    for size in np.unique(uses[uses <= FEW_ENTRIES]):
+        first, step = starts[uses == size], max(1, (1 << 22) // int(size) ** 2)
+        for at in range(0, len(first), step):
+            part = row[first[at : at + step, None] + np.arange(size)]
+            overlap += np.bincount((part[:, :, None] * count + part[:, None, :]).ravel(), minlength=count * count).astype(np.int32)
+    overlap = overlap.reshape(count, count)
+    full = np.repeat(uses > FEW_ENTRIES, uses)
+    row, column = row[full], np.unique(column[full], return_inverse=True)[1]
+    slab = max(256, (4 << 20) // count)
+    for low in range(0, int(column.max(initial=-1)) + 1, slab):
         a, b = np.searchsorted(column, [low, low + slab])
-        part = np.zeros((len(rows), slab), np.float32)
+        part = np.zeros((count, slab), np.float32)
         part[row[a:b], column[a:b] - low] = 1
         # A slab has far fewer columns than the 2^24 up to which 32-bit floats count exactly.
         overlap += (part @ part.T).astype(np.int32)
