@@ -282,7 +282,8 @@ def shingle_classes(documents: DataFrame, words: int = WORDS, percent: int = PER
     able = stage.keep(able, "able")
 
     leads = able.groupBy(F.col("lead").alias("doc_id")).agg(F.max(F.greatest("n", F.lit(LEAST_WEIGHT))).alias("weight"))
-    texts = stage.keep(documents.join(leads.select("doc_id"), "doc_id", "left_semi"), "texts")
+    # The leads grow with the corpus, so they are never sent to every task.
+    texts = stage.keep(documents.join(leads.select("doc_id").hint("merge"), "doc_id", "left_semi"), "texts")
     marks = texts.mapInArrow(_marks(words, percent), "mark long, doc_id long")
     met = marks.groupBy("mark").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     meets = marks.join(stage.keep(met.select("mark", "first"), "met"), "mark").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
