@@ -34,18 +34,35 @@ def js_escapes(json_text: Column) -> Column:
     return F.when(json_text.rlike(r"\\u00[01][A-F]"), fixed).otherwise(json_text)
 
 
+def _fewest_digits(size: Column) -> Column:
+    """The shortest text that reads back as the float ``size``: ``1.0E23``, not ``9.999999999999999E22``."""
+
+    def rounded(places: Column) -> Column:
+        text = F.call_function("format_string", F.concat(F.lit("%."), places.cast("string"), F.lit("e")), size)
+        return F.regexp_replace(text, r"e\+?(-?)0*(?=[0-9])", "E$1")
+
+    text = size.cast("string")
+    # Spark's own text has a digit too many only if it has very many, or is among the smallest floats.
+    doubtful = (F.length(F.regexp_replace(text, r"E.*|\.", "")) >= 16) | (size < 1e-300)
+    spellings = F.transform(F.sequence(F.lit(0), F.lit(16)), rounded)
+    return F.when(doubtful, F.coalesce(F.get(F.filter(spellings, lambda t: t.cast("double") == size), F.lit(0)), text)).otherwise(text)
+
+
 def number_text(number: Column) -> Column:
     """A JSON number's canonical spelling: ``1e2`` gives ``100``, ``0.00000015`` gives ``1.5e-7``."""
     value = number.cast("double")
     size = F.abs(value)
-    shortest = size.cast("string")
-    # Each decimal type has room for the 17 digits a float can need on its side of 1.
-    digits = F.when(size >= 1, shortest.try_cast("decimal(38,16)").cast("string")).otherwise(
-        shortest.try_cast("decimal(38,24)").cast("string")
-    )
-    exponent = F.regexp_replace(F.regexp_replace(shortest, r"(\.0)?E", "e"), "e(?!-)", "e+")
-    spelled = F.when((size < 1e-6) | (size >= 1e21), exponent).otherwise(F.regexp_replace(digits, r"\.?0+$", ""))
-    return F.when(size == 0, "0").otherwise(F.concat(F.when(value < 0, "-").otherwise(""), spelled))
+
+    def spelled(shortest: Column) -> Column:
+        # Each decimal type has room for the 17 digits a float can need on its side of 1.
+        digits = F.when(size >= 1, shortest.try_cast("decimal(38,16)").cast("string")).otherwise(
+            shortest.try_cast("decimal(38,24)").cast("string")
+        )
+        exponent = F.regexp_replace(F.regexp_replace(shortest, r"(\.0)?E", "e"), "e(?!-)", "e+")
+        return F.when((size < 1e-6) | (size >= 1e21), exponent).otherwise(F.regexp_replace(digits, r"\.?0+$", ""))
+
+    text = F.get(F.transform(F.array(_fewest_digits(size)), spelled), F.lit(0))
+    return F.when(size == 0, "0").otherwise(F.concat(F.when(value < 0, "-").otherwise(""), text))
 
 
 def _respelled(json_text: Column) -> Column:

@@ -1,5 +1,7 @@
 import json
+import math
 import random
+import struct
 
 from pyspark.sql import functions as F
 
@@ -69,10 +71,21 @@ def test_numbers_have_one_spelling(spark):
         "100": "100", "1e2": "100", "100.0": "100", "-0": "0", "-0.0": "0", "-0e1": "0", "0.5": "0.5", "10.050": "10.05",
         "12345678901234567890": "12345678901234567000", "-1.25e3": "-1250", "1e20": "100000000000000000000",
         "1e21": "1e+21", "-1.5e22": "-1.5e+22", "0.000001": "0.000001", "0.00000015": "1.5e-7", "1e-7": "1e-7",
-        "0.1234567890123456789": "0.12345678901234568",
+        "0.1234567890123456789": "0.12345678901234568", "1e23": "1e+23", "2e23": "2e+23", "5e-324": "5e-324", "-2e-323": "-2e-323",
+        "1.7976931348623157e308": "1.7976931348623157e+308", "2.2250738585072014e-308": "2.2250738585072014e-308",
     }
     df = spark.createDataFrame(list(spellings.items()), "text string, want string")
     for r in df.select("text", "want", canonical_json(F.parse_json("text")).alias("got")).collect():
         assert r.got == r.want, r.text
     mixed = spark.createDataFrame([(r'{"b\"1.0":[1.0,"1.0 \\",-2e1],"a":"9E5, 1.0"}',)], "text string")
     assert mixed.select(canonical_json(F.parse_json("text"))).first()[0] == r'{"a":"9E5, 1.0","b\"1.0":[1,"1.0 \\",-20]}'
+
+
+def test_floats_have_the_fewest_digits(spark):
+    rng = random.Random(5)
+    floats = [struct.unpack("<d", rng.randbytes(8))[0] for _ in range(3000)] + [float(f"{rng.randrange(1, 10**k)}e{rng.randrange(-30, 30)}") for k in range(1, 18) for _ in range(150)]
+    floats = [x for x in floats if math.isfinite(x)]
+    df = spark.createDataFrame([(x, repr(x)) for x in floats], "x double, text string")
+    for r in df.select("x", canonical_json(F.parse_json("text")).alias("got")).collect():
+        digits = lambda text: len(text.lstrip("-").split("e")[0].replace(".", "").strip("0"))
+        assert float(r.got) == r.x and digits(r.got) == digits(repr(r.x)), (r.x, r.got)
