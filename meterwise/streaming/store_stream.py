@@ -3,7 +3,8 @@
 A fact counts once its source is published, and once however often it is stored.
 A load writes its facts before its ledger row, so a fact may arrive before it is
 publishable; such facts wait in a *pending* set carried from batch to batch until
-the ledger names their source. Copies are dropped only after that check, and
+the ledger names their source. A report also counts facts that were published after
+the last batch, without taking them off that set. Copies are dropped only after that check, and
 against the hashes of all batches before, so neither the order nor the distance
 of two copies matters. Each micro-batch writes its partial aggregate
 (``batch=<id>``, overwritten on replay) and the report is the roll-up of all
@@ -22,7 +23,7 @@ from meterwise.plans.defaults import DEFAULT_LATE_GRACE_DAYS
 from meterwise.plans.periodic import late_rows
 from meterwise.session import configure, work_root
 from meterwise.sources.store import published_facts
-from meterwise.streaming.deltas import all_batches, batch_folder, previous_output, run_available, table_stream
+from meterwise.streaming.deltas import all_batches, batch_folder, last_output, previous_output, run_available, table_stream
 from meterwise.tables import USAGE_STORE_SCHEMA, read_table
 
 
@@ -63,8 +64,11 @@ def _run(spark: SparkSession, base: str, partial, out: str | None, name: str) ->
     parts = published_partials(
         spark, store_stream(spark, base), lambda: read_table(spark, base, "source_ledger"), partial, out
     )
-    schema = partial(spark.createDataFrame([], USAGE_STORE_SCHEMA)).schema
-    return all_batches(spark, parts, schema)
+    # What was published since the last batch is counted anew by each report until a batch takes it up.
+    waiting = last_output(spark, f"{out}/pending", USAGE_STORE_SCHEMA)
+    counted = all_batches(spark, f"{out}/counted", "ingest_hash string")
+    late = partial(published_facts(waiting, read_table(spark, base, "source_ledger")).join(counted, "ingest_hash", "left_anti"))
+    return all_batches(spark, parts, late.schema).select(late.columns).unionByName(late)
 
 
 def _daily_partial(facts: DataFrame) -> DataFrame:

@@ -52,3 +52,9 @@ def write_store(spark, rows, rejections=()) -> str:
         f"{base}/rejection_store.parquet"
     )
     return base
+
+
+def publish(spark, base, source):
+    """The ledger row of a source whose facts are stored already."""
+    row = (source, "/landing/2026/08/03/usage_p01_000002.json", 99, LOADED)
+    spark.createDataFrame([row], SOURCE_LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/source_ledger.parquet")

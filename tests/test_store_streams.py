@@ -8,7 +8,7 @@ import pytest
 from meterwise.plans import lineage, periodic
 from meterwise.streaming import store_stream
 from meterwise.tables import USAGE_STORE_SCHEMA
-from tests.fixtures import UNPUBLISHED, fact, write_store
+from tests.fixtures import UNPUBLISHED, fact, publish, write_store
 
 REPORTS = {
     store_stream.stream_tenant_daily_usage: periodic.tenant_daily_usage,
@@ -37,3 +37,20 @@ def test_stream_equals_batch(spark, stream, monkeypatch, tmp_path):
     add_file(spark, base, [usage(5), usage(3, ingested=d(2026, 5, 5)), usage(2)])
     got = rows(stream(spark, base, str(tmp_path)))
     assert got == rows(REPORTS[stream](spark, base)) and got
+
+
+@pytest.mark.parametrize("stream", REPORTS, ids=lambda f: f.__name__)
+def test_ledger_row_may_come_after_the_last_batch(spark, stream, tmp_path):
+    d = datetime
+    late = lambda i, **more: fact(i, "t", "e", d(2026, 5, i), 10, ingested=d(2026, 8, i), **more)
+    base = write_store(spark, [late(1), late(2, source=UNPUBLISHED), late(2, source=UNPUBLISHED), late(1, source=UNPUBLISHED)])
+    rows = lambda df: sorted(map(str, df.select(sorted(df.columns)).collect()))
+    before = rows(stream(spark, base, str(tmp_path)))
+    assert before == rows(REPORTS[stream](spark, base))
+    publish(spark, base, UNPUBLISHED)
+    for _ in range(2):
+        after = rows(stream(spark, base, str(tmp_path)))
+        assert after == rows(REPORTS[stream](spark, base)) != before
+    # The next batch takes the waiting facts up; they aren't counted twice.
+    add_file(spark, base, [late(3), late(2)])
+    assert rows(stream(spark, base, str(tmp_path))) == rows(REPORTS[stream](spark, base))
