@@ -8,7 +8,7 @@ without any labels, how often each rule votes which way on good and on bad text.
 document is kept if its posterior probability of being good is at least one half.
 
 Only Spark's own functions run over the documents. The estimation sees one row per
-pattern of votes, 3^6 at most, whatever the size of the corpus.
+pattern of votes, 3^7 at most, whatever the size of the corpus.
 
 A null text has no words and fails the hard limits. Rows are judged one by one, so
 repeated and null ids don't matter. A column that has the name of a result is
@@ -27,12 +27,10 @@ from meterwise.llm.staging import Staging
 from meterwise.tables import read_table
 
 _SPACES = " \t\n\x0b\f\r"
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_ended_lines", "n_capital_words")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_ended_lines", "n_capital_words", "n_plain_words")
 RESULTS = ("base_failed", "quality", "kept")
-
-
-#: The thresholds below are set so that votes against good text are rare.
-MOST_ALARMS, LEAST_CAUGHT = 0.02, 0.05
+# A whole word of letters, digits and the marks of ordinary prose.
+_PLAIN_WORD = r"(?<![^ \t\n\x0B\f\r])[\p{L}\p{M}\p{N}\p{P}&&[^#*%&]]++(?![^ \t\n\x0B\f\r])"
 
 
 @dataclass(frozen=True)
@@ -45,12 +43,14 @@ class Rule:
     bad: float
 
 
+#: Each kind of bad text should break two rules or more: what one rule alone sees, nothing confirms.
 RULES = (
     Rule("few symbols", "n_symbols / n_words", 0.02, 0.1),
     Rule("few repeated lines", "n_dup_lines / n_lines", 0.0, 0.3),
     Rule("few repeated phrases", "n_repeat_words / n_words", 0.05, 0.2),
     Rule("lines end as sentences", "1 - n_ended_lines / n_lines", 0.1, 0.5),
     Rule("few words in capitals", "n_capital_words / n_words", 0.05, 0.3),
+    Rule("words of prose", "1 - n_plain_words / n_words", 0.05, 0.2),
     Rule("words of usual length", "abs(word_chars / n_words - 6)", 2.0, 4.0),
 )
 
@@ -73,6 +73,7 @@ def with_counts(documents: DataFrame) -> DataFrame:
             "n_lines": F.size("_lines").cast("long"),
             "n_ended_lines": F.size(F.filter("_lines", lambda line: F.substring(F.rtrim(line), -1, 1).isin(*'.!?":'))).cast("long"),
             "n_capital_words": F.regexp_count("text", F.lit(r"\p{Lu}{2,}")).cast("long"),
+            "n_plain_words": F.regexp_count("text", F.lit(_PLAIN_WORD)).cast("long"),
             "_grams": _windows(F.col("_words")),
         }
     )
@@ -82,7 +83,7 @@ def with_counts(documents: DataFrame) -> DataFrame:
     )
     counted = counted.drop("_words", "_lines").withColumn("_sorted", order).drop("_grams")
     counted = counted.withColumn("n_repeat_words", F.coalesce(_covered(F.col("_sorted")), F.lit(0)).cast("long")).drop("_sorted")
-    zero = {name: F.coalesce(name, F.lit(0)) for name in ("n_symbols", "n_capital_words")}
+    zero = {name: F.coalesce(name, F.lit(0)) for name in ("n_symbols", "n_capital_words", "n_plain_words")}
     return counted.withColumns(zero).select(*clear.columns, *COUNTS)
 
 
@@ -111,15 +112,13 @@ def _vote(rule: Rule) -> Column:
     return F.when(ratio <= rule.good, 1).when(ratio > rule.bad, -1).otherwise(0)
 
 
-def estimate(patterns: list[tuple[tuple[int, ...], int]], most_alarms: float = 1.0, least_caught: float = 0.0, turns: int = 500) -> tuple[float, list[dict[int, float]]]:
+def estimate(patterns: list[tuple[tuple[int, ...], int]], turns: int = 500) -> tuple[float, list[dict[int, float]]]:
     """Prior log-odds of good text, and per rule the log-odds that each vote adds.
 
     ``patterns`` has each combination of votes and the number of documents with it.
     An abstention says nothing. The start takes most text for good, and a vote against
     for rare on good text but not the rule on bad text, which mostly has one fault only;
-    each turn weighs every pattern by its posterior and counts the votes anew. A rule is
-    taken to vote against at most ``most_alarms`` of good text and at least
-    ``least_caught`` of bad text.
+    each turn weighs every pattern by its posterior and counts the votes anew.
     """
     rules = len(patterns[0][0]) if patterns else 0
     prior, against = 0.8, [(0.005, 0.3)] * rules
@@ -140,8 +139,7 @@ def estimate(patterns: list[tuple[tuple[int, ...], int]], most_alarms: float = 1
                 for count, vote in zip(counts, votes, strict=True):
                     count[vote][k] += part
         before, prior = prior, (sums[0] + 1) / (sum(sums) + 2)
-        rates = [[c[-1][k] / (c[-1][k] + c[1][k]) for k in (0, 1)] for c in counts]
-        against = [(min(good, most_alarms), max(bad, least_caught)) for good, bad in rates]
+        against = [tuple(c[-1][k] / (c[-1][k] + c[1][k]) for k in (0, 1)) for c in counts]
         if abs(prior - before) < 1e-9:
             break
     return odds()
@@ -154,7 +152,7 @@ def judge(counted: DataFrame, stage: Staging) -> DataFrame:
     votes = [F.when(F.col("n_words") == 0, 0).otherwise(_vote(rule)).alias(f"v{i}") for i, rule in enumerate(RULES)]
     # What the hard limits reject needs no vote, and its faults would pass for the only ones.
     patterns = counted.where(~failed).select(*votes).groupBy(*(f"v{i}" for i in range(len(RULES)))).count().collect()
-    prior, weights = estimate([(tuple(row[:-1]), row[-1]) for row in patterns], MOST_ALARMS, LEAST_CAUGHT)
+    prior, weights = estimate([(tuple(row[:-1]), row[-1]) for row in patterns])
     score = F.lit(prior)
     for vote, weight in zip(votes, weights, strict=False):
         score = score + F.when(vote == 1, weight[1]).when(vote == -1, weight[-1]).otherwise(weight[0])

@@ -3,7 +3,7 @@
 import random
 import re
 
-from meterwise.llm.quality_votes import estimate, judge, with_counts
+from meterwise.llm.quality_votes import documents_by_quality, estimate, judge, with_counts
 from meterwise.llm.staging import Staging
 
 
@@ -36,6 +36,20 @@ def test_estimation_finds_accuracies_and_verdicts():
     assert estimate([])[1] == []
 
 
+def test_words_of_prose(spark):
+    text = "It's fine, (really) 3.5 «né» | a|b x## $5 50% ## \u4e2d\u6587\u3002"
+    table = spark.createDataFrame([(1, text), (2, "-" * 300000 + "|"), (3, None)], "doc_id long, text string")
+    assert [r[0] for r in with_counts(table).orderBy("doc_id").select("n_plain_words").collect()] == [6, 0, 0]
+
+
+def test_labels_agree_with_the_verdicts(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    labels = spark.read.parquet(f"{folder}/labels.parquet").withColumnRenamed("quality", "quality_label")
+    rows = documents_by_quality(spark, folder).where("not base_failed").join(labels, "doc_id").select("kept", "quality_label").collect()
+    assert {r.quality_label for r in rows} == {0, 1}
+    assert sum(r.kept == (r.quality_label == 1) for r in rows) >= 0.99 * len(rows)
+
+
 def test_verdicts_and_odd_tables(spark):
     # Sentences and junk made up for this test.
     pick = random.Random(2)
