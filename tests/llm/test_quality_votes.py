@@ -42,10 +42,9 @@ def test_words_of_prose(spark):
     assert [r[0] for r in with_counts(table).orderBy("doc_id").select("n_plain_words").collect()] == [6, 0, 0]
 
 
-def test_labels_agree_with_the_verdicts(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
-    labels = spark.read.parquet(f"{folder}/labels.parquet").withColumnRenamed("quality", "quality_label")
-    rows = documents_by_quality(spark, folder).where("not base_failed").join(labels, "doc_id").select("kept", "quality_label").collect()
+def test_labels_agree_with_the_verdicts(spark, sf001):
+    labels = spark.read.parquet(f"{sf001}/labels.parquet").withColumnRenamed("quality", "quality_label")
+    rows = documents_by_quality(spark, sf001).where("not base_failed").join(labels, "doc_id").select("kept", "quality_label").collect()
     assert {r.quality_label for r in rows} == {0, 1}
     assert sum(r.kept == (r.quality_label == 1) for r in rows) >= 0.99 * len(rows)
 
