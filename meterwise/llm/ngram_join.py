@@ -8,10 +8,10 @@ threshold:
 2. A column with a single entry adds to no overlap. A document with more such columns
    than 1 - p of its shingles can't reach the threshold with anyone, and is done. Half
    of the columns, by fingerprint, are enough to tell for nearly all documents.
-3. Two sets of a and b shingles over the threshold ``p`` differ in at most
-   (a + b) (1 - p) / (1 + p) shingles. The columns of the matrix are cut in more
-   blocks than that, so such a pair is equal in one block at least. Documents that
-   agree on a block form a candidate group.
+3. Two linked sets share at least ``p`` of the larger one's shingles. With all columns of
+   the matrix in one order, the rarest first, they have an entry in common among the first
+   1 - p of each, and one more. Documents that share such an entry form a candidate group.
+   A passage that is on many pages is thus no reason to compare them, unless they hold little else.
 4. Each group's rows are multiplied with one another, a slab of columns at a time.
    A group too large for one task is first compared with one of its documents, block by
    block. What links to that one is connected already, so only the rest is then
@@ -25,11 +25,10 @@ count as one document; rows without an id get no component.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterwise.llm.components import connected_components
@@ -43,9 +42,6 @@ PERCENT = 90
 BLOCK_WEIGHT, LEAST_WEIGHT = 2_000_000, 1_000
 #: Entries up to which a column's pairs are counted one by one; fuller columns are multiplied as a dense slab.
 FEW_ENTRIES = 128
-#: Column blocks beyond the differences possible, so that empty ones seldom matter.
-SPARE = 2
-
 #: Sets whose shingles a task remembers having sent.
 REMEMBERED = 1 << 20
 
@@ -53,6 +49,7 @@ REMEMBERED = 1 << 20
 LOOKED_AT = np.uint64(1 << 63)
 
 _SETS = "doc_id long, n_shingles long, looked_at long, set_high long, set_low long"
+_COLUMNS = "shingle long, set_high long"
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -66,47 +63,6 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield window_hashes(scanned.hashes[a:b], int(b - a)) if b > a else np.empty(0, np.uint64)
 
 
-@cache
-def size_classes(percent: int, upto: int = 1 << 40) -> list[int]:
-    """Least sizes of the classes; linked sets are of the same class or of neighbouring ones."""
-    least = [1]
-    while least[-1] < upto:
-        least.append(least[-1] * 100 // percent + 1)
-    return least
-
-
-@cache
-def column_cuts(size_class: int, percent: int) -> np.ndarray | None:
-    """First fingerprints of the column blocks for pairs whose larger set is of this class; None if only equal sets link."""
-    largest = size_classes(percent)[size_class + 1] - 1
-    differ = 2 * largest * (100 - percent) // (100 + percent)
-    if not differ:
-        return None
-    blocks = differ + 1 + SPARE
-    return np.array([(i << 64) // blocks for i in range(blocks)], np.uint64)
-
-
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """A fingerprint per column block; linked sets that aren't equal have one in common."""
-    own = int(np.searchsorted(size_classes(percent), len(shingles), "right")) - 1
-    sums = np.r_[np.uint64(0), np.cumsum(mix(shingles), dtype=np.uint64)]
-    found = []
-    for size_class in (own, own + 1):
-        cuts = column_cuts(size_class, percent)
-        if cuts is None:
-            continue
-        at = np.r_[np.searchsorted(shingles, cuts), len(shingles)]
-        full = np.flatnonzero(np.diff(at))
-        salt = (full + 1).astype(np.uint64) + np.uint64(size_class << 40)
-        found.append(mix(sums[at[full + 1]] - sums[at[full]] + mix(salt)))
-        if len(cuts) - len(full) > SPARE:
-            # The blocks in which such a pair agrees may all be empty. Both sets then come here,
-            # and share one of their least shingles.
-            least = shingles[: len(shingles) - -(-percent * len(shingles) // 100) + 1]
-            found.append(mix(least + np.uint64(size_class + 1)))
-    return np.concatenate(found) if found else np.empty(0, np.uint64)
-
-
 def _set_prints(shingles: np.ndarray) -> tuple[np.uint64, np.uint64]:
     """Two fingerprints that together name a set."""
     mixed = mix(shingles)
@@ -123,8 +79,8 @@ def _sets(words: int):
     return sets
 
 
-def _columns(words: int):
-    """A row per set and shingle below ``LOOKED_AT``; of equal sets, a task sends one."""
+def _columns(words: int, below: np.uint64 | None = None):
+    """A row per set and shingle, of all or of those ``below`` a fingerprint; of equal sets, a task sends one."""
 
     def columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()
@@ -137,7 +93,7 @@ def _columns(words: int):
                 if len(sent) == REMEMBERED:
                     sent.clear()
                 sent.add(node)
-                found.append(shingles[: np.searchsorted(shingles, LOOKED_AT)])
+                found.append(shingles if below is None else shingles[: np.searchsorted(shingles, below)])
                 nodes.append(np.full(len(found[-1]), node, np.uint64))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).view(np.int64)) for x in (found, nodes)], names=["shingle", "set_high"])
@@ -145,18 +101,6 @@ def _columns(words: int):
     return columns
 
 
-def _marks(words: int, percent: int):
-    """A row per signature and document."""
-
-    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            found = [signatures(s, percent) if len(s) else s for s in shingle_sets(batch.column("text"), words)]
-            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(x) for x in found])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(ids)], names=["mark", "doc_id"])
-
-    return marks
-
-
 def overlap_links(rows: list[np.ndarray], percent: int) -> np.ndarray:
     """Which pairs of shingle sets reach the threshold, from the product of their incidence matrix."""
     sizes = np.array([len(r) for r in rows])
@@ -232,6 +176,21 @@ def _compare_with_first(words: int, percent: int):
     return compare
 
 
+def _shared(shingles: DataFrame) -> DataFrame:
+    """The rows of ``shingles`` whose shingle is in other rows too, with their number as ``uses``."""
+    return shingles.withColumn("uses", F.count("*").over(Window.partitionBy("shingle"))).where("uses > 1")
+
+
+def _rarest(shingles: DataFrame, able: DataFrame, percent: int) -> DataFrame:
+    """``mark`` and ``doc_id``: the rarest shingles of each set in ``able``, of which linked sets share one."""
+    # A shingle of one set alone is among its rarest, but leads to no other.
+    shared = _shared(shingles)
+    # Several tasks may have sent the same set, so equal rows take one place.
+    place = F.dense_rank().over(Window.partitionBy("set_high").orderBy(F.desc("uses"), "shingle"))
+    placed = shared.join(able.select("set_high", "lead", "n"), "set_high").withColumn("place", place)
+    return placed.where(100 * F.col("place") >= percent * F.col("n")).select(F.col("shingle").alias("mark"), F.col("lead").alias("doc_id")).distinct()
+
+
 def _links(documents: DataFrame, groups: DataFrame, stage: Staging, words: int, percent: int) -> DataFrame:
     """Links (a, b) that connect what is linked within each of ``groups`` (doc_id, component, weight)."""
 
@@ -272,11 +231,9 @@ def shingle_classes(documents: DataFrame, words: int = WORDS, percent: int = PER
     own = stage.keep(documents.mapInArrow(_sets(words), _SETS), "sets")
     classes = stage.keep(own.where("n_shingles > 0").groupBy("set_high", "set_low").agg(F.min("doc_id").alias("lead"), F.max("n_shingles").alias("n"), F.max("looked_at").alias("looked_at")), "classes")
 
-    shingles = documents.select("text").mapInArrow(_columns(words), "shingle long, set_high long")
+    shingles = documents.select("text").mapInArrow(_columns(words, LOOKED_AT), _COLUMNS)
     # A set that several tasks have sent counts as several, so that more go on than need to.
-    shared = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stage.keep(shared.select("shingle"), "shared")
-    counts = shingles.join(shared, "shingle").groupBy("set_high").agg(F.count("*").alias("shared"))
+    counts = _shared(shingles).groupBy("set_high").agg(F.count("*").alias("shared"))
     alone = F.col("looked_at") - F.coalesce("shared", F.lit(0))
     able = classes.join(counts, "set_high", "left").where(F.col("lead").isNotNull() & (100 * alone <= (100 - percent) * F.col("n")))
     able = stage.keep(able, "able")
@@ -284,7 +241,7 @@ def shingle_classes(documents: DataFrame, words: int = WORDS, percent: int = PER
     leads = able.groupBy(F.col("lead").alias("doc_id")).agg(F.max(F.greatest("n", F.lit(LEAST_WEIGHT))).alias("weight"))
     # The leads grow with the corpus, so they are never sent to every task.
     texts = stage.keep(documents.join(leads.select("doc_id").hint("merge"), "doc_id", "left_semi"), "texts")
-    marks = texts.mapInArrow(_marks(words, percent), "mark long, doc_id long")
+    marks = stage.keep(_rarest(texts.select("text").mapInArrow(_columns(words), _COLUMNS), able, percent), "marks")
     met = marks.groupBy("mark").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     meets = marks.join(stage.keep(met.select("mark", "first"), "met"), "mark").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     groups = connected_components(meets, stage, "meets").withColumnRenamed("node", "doc_id")
@@ -295,7 +252,7 @@ def shingle_classes(documents: DataFrame, words: int = WORDS, percent: int = PER
     same = own.where("n_shingles > 0").join(classes, ["set_high", "set_low"]).where("doc_id <> lead")
     links = links.unionByName(same.select(F.col("doc_id").alias("a"), F.col("lead").alias("b")))
     found = connected_components(links, stage, "links")
-    stage.drop("shared", "able", "texts", "met", "groups", "near-first")
+    stage.drop("able", "texts", "marks", "met", "groups", "near-first")
     return own.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
