@@ -26,6 +26,9 @@ from meterwise.sources.store import published_facts
 from meterwise.streaming.deltas import all_batches, batch_folder, last_output, previous_output, run_available, table_stream
 from meterwise.tables import USAGE_STORE_SCHEMA, read_table
 
+#: What is kept of each counted fact: its hash and what the reports are made of.
+COUNTED = "ingest_hash string, customer_id string, occurred_at timestamp, duration_ms int, ingested_at timestamp"
+
 
 def store_stream(spark: SparkSession, base: str, files_per_batch: int = 8) -> DataFrame:
     """The ``usage_store`` table of ``base`` as a stream."""
@@ -49,9 +52,16 @@ def published_partials(
             ledger.select(F.col("content_sha256").alias("source_id")), "source_id", "left_anti"
         )
         still.write.mode("overwrite").parquet(batch_folder(pending_root, batch_id))
-        earlier = all_batches(spark, counted, "ingest_hash string, batch long").where(F.col("batch") < batch_id)
+        # A copy has the time of its fact, so only facts of the same days can be copies. Facts without a time may be of any day.
+        day = F.to_date("occurred_at")
+        days = [row[0] for row in candidates.select(day).distinct().collect()]
+        earlier = all_batches(spark, counted, f"{COUNTED}, batch long").where(F.col("batch") < batch_id)
+        earlier = earlier.where(day.isNull() | day.isin(days)).select("ingest_hash")
         new = published_facts(candidates, ledger).join(earlier, "ingest_hash", "left_anti")
-        new.select("ingest_hash").write.mode("overwrite").parquet(batch_folder(counted, batch_id))
+        new = new.select(*[column.split()[0] for column in COUNTED.split(", ")])
+        # Written once and read back, so that the batches before are searched once.
+        new.write.mode("overwrite").parquet(batch_folder(counted, batch_id))
+        new = spark.read.schema(COUNTED).parquet(batch_folder(counted, batch_id))
         partial(new).write.mode("overwrite").parquet(batch_folder(parts, batch_id))
 
     run_available(stream, per_batch, f"{out}/checkpoint")

@@ -7,7 +7,7 @@ import pytest
 
 from meterwise.plans import lineage, periodic
 from meterwise.streaming import store_stream
-from meterwise.tables import USAGE_STORE_SCHEMA
+from meterwise.tables import USAGE_STORE_SCHEMA, read_table
 from tests.fixtures import UNPUBLISHED, fact, publish, write_store
 
 REPORTS = {
@@ -54,3 +54,18 @@ def test_ledger_row_may_come_after_the_last_batch(spark, stream, tmp_path):
     # The next batch takes the waiting facts up; they aren't counted twice.
     add_file(spark, base, [late(3), late(2)])
     assert rows(stream(spark, base, str(tmp_path))) == rows(REPORTS[stream](spark, base))
+
+
+def test_batches_before_are_searched_once(spark, tmp_path):
+    base = write_store(spark, [fact(1, "t", "e", datetime(2026, 5, 1), 10)])
+    plans = []
+
+    def partial_counts(facts):
+        plans.append(facts._jdf.queryExecution().toString())
+        return facts.groupBy("customer_id").count()
+
+    stream = store_stream.store_stream(spark, base)
+    parts = store_stream.published_partials(spark, stream, lambda: read_table(spark, base, "source_ledger"), partial_counts, str(tmp_path))
+    assert [r["count"] for r in spark.read.parquet(parts).collect()] == [1]
+    # What a batch adds is worked out before it is summed, not again for the sums.
+    assert plans and not any("Join" in plan for plan in plans)
