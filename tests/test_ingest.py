@@ -178,3 +178,11 @@ def test_load_of_the_landing_is_consistent(spark, request, which):
     files = spark.read.parquet(os.path.join(base, "landed_files.parquet"))
     second = run_load(spark, files, store, f"{out}/staging").summaries
     assert second.where(F.col("status") == "succeeded").count() == 0
+
+
+def test_summaries_are_not_joined_through_the_driver(spark):
+    statuses = spark.createDataFrame([("a", "succeeded", "ok", "s1"), ("b", "failed", "invalid_json", "s2")], "path string, status string, outcome string, source_id string")
+    classes = spark.createDataFrame([("a", "accepted", None), ("a", "rejected", "bad")], "path string, klass string, reason string")
+    found = ingest.summaries(statuses, classes)
+    assert sorted((r.path, r.accepted, r.rejected, r.rejected_by_reason) for r in found.collect()) == [("a", 1, 1, {"bad": 1}), ("b", 0, 0, {})]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
