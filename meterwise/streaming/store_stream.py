@@ -14,7 +14,8 @@ partials.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,17 +25,48 @@ from meterwise.plans.periodic import late_rows
 from meterwise.session import configure, work_root
 from meterwise.sources.store import published_facts
 from meterwise.streaming.deltas import all_batches, batch_folder, last_output, previous_output, run_available, table_stream
-from meterwise.tables import USAGE_STORE_SCHEMA, read_table
+from meterwise.tables import USAGE_STORE_SCHEMA, path_exists, read_table
 
 #: What is kept of each counted fact: its hash and what the reports are made of.
 COUNTED = "ingest_hash string, customer_id string, occurred_at timestamp, duration_ms int, ingested_at timestamp"
 
+#: Buckets of the counted facts' hashes; fixed, since all batches under one folder must agree.
+BUCKETS = 32
+
 
 def store_stream(spark: SparkSession, base: str, files_per_batch: int = 8) -> DataFrame:
     """The ``usage_store`` table of ``base`` as a stream."""
     return table_stream(spark, base, "usage_store", USAGE_STORE_SCHEMA, files_per_batch)
 
 
+@contextmanager
+def counted_facts(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Name of a table over ``folder``, with the counted facts of each batch in buckets by hash.
+
+    A batch is dealt to the buckets when it is compared with the batches before, which stay
+    where they are. Only the name is dropped in the end, not the files.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    place = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    table = f"meterwise_counted_{uuid.uuid4().hex}"
+    spark.sql(
+        f"CREATE TABLE {table} ({COUNTED}, batch BIGINT) USING parquet PARTITIONED BY (batch) "
+        f"CLUSTERED BY (ingest_hash) INTO {BUCKETS} BUCKETS LOCATION :place",
+        {"place": place},
+    )
+    try:
+        if path_exists(spark, folder):  # the batches of earlier runs
+            spark.catalog.recoverPartitions(table)
+        yield table
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
+def not_in(facts: DataFrame, earlier: DataFrame) -> DataFrame:
+    """``facts`` whose hash is not among ``earlier`` ones of :func:`counted_facts`, which are not shuffled."""
+    return facts.join(earlier.select("ingest_hash").hint("merge"), "ingest_hash", "left_anti")
+
+
 def published_partials(
     spark: SparkSession,
     stream: DataFrame,
@@ -55,16 +87,17 @@ def published_partials(
         # A copy has the time of its fact, so only facts of the same days can be copies. Facts without a time may be of any day.
         day = F.to_date("occurred_at")
         days = [row[0] for row in candidates.select(day).distinct().collect()]
-        earlier = all_batches(spark, counted, f"{COUNTED}, batch long").where(F.col("batch") < batch_id)
-        earlier = earlier.where(day.isNull() | day.isin(days)).select("ingest_hash")
-        new = published_facts(candidates, ledger).join(earlier, "ingest_hash", "left_anti")
-        new = new.select(*[column.split()[0] for column in COUNTED.split(", ")])
+        earlier = spark.table(table).where(F.col("batch") < batch_id).where(day.isNull() | day.isin(days))
+        new = not_in(published_facts(candidates, ledger), earlier)
+        new = new.select(*[column.split()[0] for column in COUNTED.split(", ")], F.lit(batch_id).cast("bigint").alias("batch"))
         # Written once and read back, so that the batches before are searched once.
-        new.write.mode("overwrite").parquet(batch_folder(counted, batch_id))
-        new = spark.read.schema(COUNTED).parquet(batch_folder(counted, batch_id))
+        new.write.insertInto(table, overwrite=True)
+        new = spark.table(table).where(F.col("batch") == batch_id).drop("batch")
         partial(new).write.mode("overwrite").parquet(batch_folder(parts, batch_id))
 
-    run_available(stream, per_batch, f"{out}/checkpoint")
+    configure(spark)
+    with counted_facts(spark, counted) as table:
+        run_available(stream, per_batch, f"{out}/checkpoint")
     return parts
 
 

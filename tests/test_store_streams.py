@@ -4,9 +4,11 @@ from datetime import datetime
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterwise.plans import lineage, periodic
 from meterwise.streaming import store_stream
+from meterwise.streaming.store_stream import COUNTED, counted_facts, not_in
 from meterwise.tables import USAGE_STORE_SCHEMA, read_table
 from tests.fixtures import UNPUBLISHED, fact, publish, write_store
 
@@ -69,3 +71,19 @@ def test_batches_before_are_searched_once(spark, tmp_path):
     assert [r["count"] for r in spark.read.parquet(parts).collect()] == [1]
     # What a batch adds is worked out before it is summed, not again for the sums.
     assert plans and not any("Join" in plan for plan in plans)
+
+
+def test_batches_before_are_not_shuffled(spark, tmp_path):
+    at = datetime(2026, 5, 1)
+    rows = [(f"h{i}", "c", at, i, at) for i in range(200)]
+    with counted_facts(spark, f"{tmp_path}/counted") as table:
+        for batch in range(2):
+            mine = spark.createDataFrame(rows[batch * 50 : batch * 50 + 50], COUNTED)
+            mine.withColumn("batch", F.lit(batch).cast("bigint")).write.insertInto(table, overwrite=True)
+        new = not_in(spark.createDataFrame(rows[80:], COUNTED), spark.table(table))
+        assert {row.ingest_hash for row in new.collect()} == {f"h{i}" for i in range(100, 200)}
+        plan = new._jdf.queryExecution().executedPlan().toString()
+        assert plan.split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
+    # The files stay for the next run, which finds them by their folder.
+    with counted_facts(spark, f"{tmp_path}/counted") as table:
+        assert spark.table(table).count() == 100
