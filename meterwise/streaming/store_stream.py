@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from meterwise.plans.defaults import DEFAULT_LATE_GRACE_DAYS
 from meterwise.plans.periodic import late_rows
 from meterwise.session import configure, work_root
-from meterwise.sources.store import published_facts
+from meterwise.sources.store import published
 from meterwise.streaming.deltas import all_batches, batch_folder, last_output, previous_output, run_available, table_stream
 from meterwise.tables import USAGE_STORE_SCHEMA, path_exists, read_table
 
@@ -63,8 +63,22 @@ def counted_facts(spark: SparkSession, folder: str) -> Iterator[str]:
 
 
 def not_in(facts: DataFrame, earlier: DataFrame) -> DataFrame:
-    """``facts`` whose hash is not among ``earlier`` ones of :func:`counted_facts`, which are not shuffled."""
-    return facts.join(earlier.select("ingest_hash").hint("merge"), "ingest_hash", "left_anti")
+    """``facts`` whose hash is not among ``earlier`` ones of :func:`counted_facts`, which are not shuffled.
+
+    ``facts`` are dealt to the same buckets. With more partitions than that, Spark would shuffle ``earlier`` to match them.
+    """
+    dealt = facts.repartition(BUCKETS, "ingest_hash")
+    return dealt.join(earlier.select("ingest_hash").hint("merge"), "ingest_hash", "left_anti")
+
+
+def uncounted(candidates: DataFrame, ledger: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Published facts of ``candidates``, once each, that are not among the ``earlier`` ones of :func:`counted_facts`."""
+    # A copy has the time of its fact, so only facts of the same days can be copies. Facts without a time may be of any day.
+    day = F.to_date("occurred_at")
+    days = [row[0] for row in candidates.select(day).distinct().collect()]
+    facts = published(candidates, ledger).select(*[column.split()[0] for column in COUNTED.split(", ")])
+    # Copies are dropped last: they are in one bucket by then and need no shuffle of their own.
+    return not_in(facts, earlier.where(day.isNull() | day.isin(days))).dropDuplicates(["ingest_hash"])
 
 
 def published_partials(
@@ -84,14 +98,9 @@ def published_partials(
             ledger.select(F.col("content_sha256").alias("source_id")), "source_id", "left_anti"
         )
         still.write.mode("overwrite").parquet(batch_folder(pending_root, batch_id))
-        # A copy has the time of its fact, so only facts of the same days can be copies. Facts without a time may be of any day.
-        day = F.to_date("occurred_at")
-        days = [row[0] for row in candidates.select(day).distinct().collect()]
-        earlier = spark.table(table).where(F.col("batch") < batch_id).where(day.isNull() | day.isin(days))
-        new = not_in(published_facts(candidates, ledger), earlier)
-        new = new.select(*[column.split()[0] for column in COUNTED.split(", ")], F.lit(batch_id).cast("bigint").alias("batch"))
+        new = uncounted(candidates, ledger, spark.table(table).where(F.col("batch") < batch_id))
         # Written once and read back, so that the batches before are searched once.
-        new.write.insertInto(table, overwrite=True)
+        new.withColumn("batch", F.lit(batch_id).cast("bigint")).write.insertInto(table, overwrite=True)
         new = spark.table(table).where(F.col("batch") == batch_id).drop("batch")
         partial(new).write.mode("overwrite").parquet(batch_folder(parts, batch_id))
 
@@ -109,8 +118,11 @@ def _run(spark: SparkSession, base: str, partial, out: str | None, name: str) ->
     )
     # What was published since the last batch is counted anew by each report until a batch takes it up.
     waiting = last_output(spark, f"{out}/pending", USAGE_STORE_SCHEMA)
-    counted = all_batches(spark, f"{out}/counted", "ingest_hash string")
-    late = partial(published_facts(waiting, read_table(spark, base, "source_ledger")).join(counted, "ingest_hash", "left_anti"))
+    since = f"{out}/since/{uuid.uuid4().hex}"
+    with counted_facts(spark, f"{out}/counted") as table:
+        late = partial(uncounted(waiting, read_table(spark, base, "source_ledger"), spark.table(table)))
+        late.write.parquet(since)
+    late = spark.read.schema(late.schema).parquet(since)
     return all_batches(spark, parts, late.schema).select(late.columns).unionByName(late)
 
 

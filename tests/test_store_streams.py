@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterwise.plans import lineage, periodic
 from meterwise.streaming import store_stream
-from meterwise.streaming.store_stream import COUNTED, counted_facts, not_in
+from meterwise.streaming.store_stream import BUCKETS, COUNTED, counted_facts, not_in, uncounted
 from meterwise.tables import USAGE_STORE_SCHEMA, read_table
 from tests.fixtures import UNPUBLISHED, fact, publish, write_store
 
@@ -87,3 +87,21 @@ def test_batches_before_are_not_shuffled(spark, tmp_path):
     # The files stay for the next run, which finds them by their folder.
     with counted_facts(spark, f"{tmp_path}/counted") as table:
         assert spark.table(table).count() == 100
+
+
+def test_more_partitions_than_buckets_do_not_shuffle_the_batches_before(spark, tmp_path):
+    at = datetime(2026, 5, 1)
+    base = write_store(spark, [fact(i, "t", "e", at, i) for i in (1, 2, 2, 3)])
+    store, ledger = read_table(spark, base, "usage_store"), read_table(spark, base, "source_ledger")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(2 * BUCKETS))
+    try:
+        with counted_facts(spark, f"{tmp_path}/counted") as table:
+            first = uncounted(store.where("duration_ms = 1"), ledger, spark.table(table))
+            first.withColumn("batch", F.lit(0).cast("bigint")).write.insertInto(table, overwrite=True)
+            new = uncounted(store, ledger, spark.table(table))
+            assert sorted(row.duration_ms for row in new.collect()) == [2, 3]
+            plan = new._jdf.queryExecution().executedPlan().toString()
+            assert plan.split("Initial Plan")[0].count("Exchange hashpartitioning(ingest_hash") == 1
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
