@@ -38,6 +38,8 @@ SIZE, HIDDEN, SIDE = 8, 24, 2
 ROUNDS, RATE, BATCH = 2, 0.1, 16384
 #: Rows whose probabilities stay in a processor's cache.
 CACHED = 1024
+#: Exponentials of scores up to this one, summed over a layer, fit 32-bit floats.
+MOST_SCORE = 60
 AVERAGED = 64
 
 _INPUT = 2 * SIDE * SIZE
@@ -135,14 +137,14 @@ def encode(net: dict[str, np.ndarray], around: np.ndarray) -> tuple[np.ndarray,
     return given, np.tanh(given @ net["inner"] + net["inner_bias"])
 
 
-def chances(hidden: np.ndarray, outer: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """Probabilities of all choices."""
+def weigh(hidden: np.ndarray, outer: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of all choices, and their sum in each row: a probability is a weight divided by the sum."""
     scores = hidden @ outer
     scores += bias
-    scores -= scores.max(axis=1, keepdims=True)
+    if max(scores.max(), -scores.min()) > MOST_SCORE:
+        scores -= scores.max(axis=1, keepdims=True)
     np.exp(scores, out=scores)
-    scores *= 1 / (scores @ np.ones((scores.shape[1], 1), np.float32))
-    return scores
+    return scores, scores @ np.ones(scores.shape[1], np.float32)
 
 
 def by_class(classes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -158,11 +160,14 @@ def descend(hidden: np.ndarray, wanted: np.ndarray, layer: tuple[np.ndarray, np.
     back = np.empty_like(hidden)
     for at in range(0, len(hidden), CACHED):
         own = hidden[at : at + CACHED]
-        error = chances(own, *layer)
-        error[np.arange(len(own)), wanted[at : at + CACHED]] -= 1
-        slope[0][:] += own.T @ error
-        slope[1][:] += np.ones(len(own), np.float32) @ error
+        error, total = weigh(own, *layer)
+        # The errors are ``total`` times too large; dividing the few hidden values is cheaper.
+        error[np.arange(len(own)), wanted[at : at + CACHED]] -= total
+        share = 1 / total
+        slope[0][:] += (own * share[:, None]).T @ error
+        slope[1][:] += share @ error
         np.matmul(error, layer[0].T, out=back[at : at + CACHED])
+        back[at : at + CACHED] *= share[:, None]
     return back
 
 
@@ -194,10 +199,12 @@ def log_chances(net: dict[str, np.ndarray], side: int, numbers: np.ndarray, arou
         classes, places = np.divmod(numbers[at : at + CACHED * 16], side)
         hidden = encode(net, around[at : at + CACHED * 16])[1]
         for k, rows in by_class(classes):
-            own, which = hidden[rows], np.arange(len(rows))
-            first = chances(own, net["outer"], net["outer_bias"])[:, k]
-            second = chances(own, net["within"][k], net["within_bias"][k])[which, places[rows]]
-            found[at + rows] = np.log(np.maximum(first, 1e-30)) + np.log(np.maximum(second, 1e-30))
+            for some in np.split(rows, range(CACHED, len(rows), CACHED)):
+                own, which = hidden[some], np.arange(len(some))
+                first, total = weigh(own, net["outer"], net["outer_bias"])
+                chance = np.log(np.maximum(first[:, k] / total, 1e-30))
+                second, total = weigh(own, net["within"][k], net["within_bias"][k])
+                found[at + some] = chance + np.log(np.maximum(second[which, places[some]] / total, 1e-30))
     return found
 
 

@@ -2,7 +2,9 @@
 
 import random
 
-from meterwise.llm.pseudo_likelihood import score, train
+import numpy as np
+
+from meterwise.llm.pseudo_likelihood import descend, score, train, weigh
 from meterwise.llm.staging import Staging
 
 
@@ -57,3 +59,22 @@ def test_rare_words_count_for_themselves(spark):
     rows = [(k, f"f1 {w} f2") for k, w in enumerate([f"r{i}" for i in range(50)] + [f"new{i}" for i in range(50)])]
     got = {r.doc_id: r.log_likelihood for r in score(spark.createDataFrame(rows, "doc_id long, text string"), *model).collect()}
     assert sum(got[i] for i in range(50)) > sum(got[i + 50] for i in range(50)) + 50
+
+
+def test_slopes_of_a_layer_equal_a_plain_loop():
+    pick = np.random.default_rng(5)
+    for scale in (1, 500):  # the larger scores' exponentials don't fit a float
+        hidden, outer, bias = (pick.normal(0, scale, shape).astype(np.float32) for shape in ((30, 4), (4, 6), (6,)))
+        wanted, slope = pick.integers(0, 6, 30), (np.zeros((4, 6), np.float32), np.zeros(6, np.float32))
+        back = descend(hidden, wanted, (outer, bias), slope)
+        weights, total = weigh(hidden, outer, bias)
+        expected = np.zeros((4, 6)), np.zeros(6)
+        for i, row in enumerate(hidden.astype(float)):
+            scores = row @ outer + bias
+            chances = np.exp(scores - scores.max()) / np.exp(scores - scores.max()).sum()
+            assert np.allclose(weights[i] / total[i], chances, atol=1e-3)
+            error = chances - (np.arange(6) == wanted[i])
+            expected[0][:] += np.outer(row, error)
+            expected[1][:] += error
+            assert np.allclose(back[i], outer @ error, atol=1e-3 * scale)
+        assert np.allclose(slope[0], expected[0], atol=1e-2 * scale) and np.allclose(slope[1], expected[1], atol=1e-2)
