@@ -37,9 +37,13 @@ LEAST_SIDE, MOST_SIDE = 8, 128
 SIZE, HIDDEN, SIDE = 8, 24, 2
 ROUNDS, RATE, BATCH = 2, 0.1, 16384
 #: Rows whose probabilities stay in a processor's cache.
-CACHED = 1024
-#: Exponentials of scores up to this one, summed over a layer, fit 32-bit floats.
-MOST_SCORE = 60
+CACHED = 256
+#: Rows scored together: enough that most classes have many of them.
+SCORED = 1 << 16
+#: Sums of weights between this one and its inverse leave 32-bit floats room for products.
+MOST_TOTAL = 1e26
+#: Two to this power is e.
+BITS = np.float32(np.log2(np.e))
 AVERAGED = 64
 
 _INPUT = 2 * SIDE * SIZE
@@ -133,41 +137,48 @@ def windows(texts: pa.Array, known: Vocabulary) -> tuple[np.ndarray, np.ndarray,
 
 def encode(net: dict[str, np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Inputs and hidden values."""
-    given = net["words"][around].reshape(len(around), _INPUT)
-    return given, np.tanh(given @ net["inner"] + net["inner_bias"])
+    given = net["words"].take(around, axis=0).reshape(len(around), _INPUT)
+    hidden = given @ net["inner"]
+    hidden += net["inner_bias"]
+    return given, np.tanh(hidden, out=hidden)
 
 
 def weigh(hidden: np.ndarray, outer: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Weights of all choices, and their sum in each row: a probability is a weight divided by the sum."""
-    scores = hidden @ outer
-    scores += bias
-    if max(scores.max(), -scores.min()) > MOST_SCORE:
-        scores -= scores.max(axis=1, keepdims=True)
-    np.exp(scores, out=scores)
-    return scores, scores @ np.ones(scores.shape[1], np.float32)
-
-
-def by_class(classes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each class that occurs, with its places."""
-    order = np.argsort(classes.astype(np.uint8), kind="stable")
-    cuts = np.flatnonzero(np.diff(classes[order], prepend=-1, append=-1))
-    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-        yield int(classes[order[a]]), order[a:b]
+    # A further column makes the bias a part of the product. Powers of two are cheaper than those of e.
+    wider = np.full((len(hidden), hidden.shape[1] + 1), BITS)
+    np.multiply(hidden, BITS, out=wider[:, :-1])
+    layer, ones = np.concatenate((outer, bias[None])), np.ones(len(bias), np.float32)
+    weights = wider @ layer
+    with np.errstate(over="ignore"):
+        total = np.exp2(weights, out=weights) @ ones
+    if not (total.max() < MOST_TOTAL and total.min() > 1 / MOST_TOTAL):
+        np.matmul(wider, layer, out=weights)
+        weights -= weights.max(axis=1, keepdims=True)
+        total = np.exp2(weights, out=weights) @ ones
+    return weights, total
+
+
+def by_class(classes: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order that brings the rows of each class together, and each class that occurs with its part of that order."""
+    counts = np.bincount(classes)
+    ends = np.cumsum(counts)
+    return np.argsort(classes.astype(np.uint8), kind="stable"), [(int(k), slice(ends[k] - counts[k], ends[k])) for k in np.flatnonzero(counts)]
 
 
 def descend(hidden: np.ndarray, wanted: np.ndarray, layer: tuple[np.ndarray, np.ndarray], slope: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Adds to the slopes of a layer (weights, bias) that should choose ``wanted``; returns those of the hidden values."""
     back = np.empty_like(hidden)
     for at in range(0, len(hidden), CACHED):
-        own = hidden[at : at + CACHED]
+        own, some = hidden[at : at + CACHED], back[at : at + CACHED]
         error, total = weigh(own, *layer)
         # The errors are ``total`` times too large; dividing the few hidden values is cheaper.
-        error[np.arange(len(own)), wanted[at : at + CACHED]] -= total
+        error.reshape(-1)[np.arange(0, error.size, error.shape[1]) + wanted[at : at + CACHED]] -= total
         share = 1 / total
         slope[0][:] += (own * share[:, None]).T @ error
         slope[1][:] += share @ error
-        np.matmul(error, layer[0].T, out=back[at : at + CACHED])
-        back[at : at + CACHED] *= share[:, None]
+        np.matmul(error, layer[0].T, out=some)
+        some *= share[:, None]
     return back
 
 
@@ -175,36 +186,45 @@ def learn(weights: np.ndarray, squares: np.ndarray, side: int, numbers: np.ndarr
     """One step of gradient descent per batch, in place; ``squares`` sums the squared slopes, which shorten the steps."""
     net, slopes = parts(weights, side), np.empty_like(weights)
     slope = parts(slopes, side)
-    cells = np.arange(SIZE)
+    cells = np.arange(net["words"].size).reshape(-1, SIZE)
     for at in range(0, len(numbers), BATCH):
-        near, (classes, places) = around[at : at + BATCH], np.divmod(numbers[at : at + BATCH], side)
+        classes, places = np.divmod(numbers[at : at + BATCH], side)
+        order, cuts = by_class(classes)
+        near, classes, places = around[at : at + BATCH].take(order, axis=0), classes[order], places[order]
         slopes[:] = 0
         given, hidden = encode(net, near)
         back = descend(hidden, classes, (net["outer"], net["outer_bias"]), (slope["outer"], slope["outer_bias"]))
-        for k, rows in by_class(classes):
-            back[rows] += descend(hidden[rows], places[rows], (net["within"][k], net["within_bias"][k]), (slope["within"][k], slope["within_bias"][k]))
+        for k, own in cuts:
+            back[own] += descend(hidden[own], places[own], (net["within"][k], net["within_bias"][k]), (slope["within"][k], slope["within_bias"][k]))
         back *= 1 - hidden * hidden
         slope["inner"][:], slope["inner_bias"][:] = given.T @ back, back.sum(axis=0)
-        np.add.at(slope["words"].reshape(-1), (near.reshape(-1, 1) * SIZE + cells).reshape(-1), (back @ net["inner"].T).reshape(-1))
+        np.add.at(slope["words"].reshape(-1), cells.take(near, axis=0).reshape(-1), (back @ net["inner"].T).reshape(-1))
         squares += slopes * slopes
         slopes *= np.float32(rate)
         slopes /= np.sqrt(squares)
         weights -= slopes
 
 
+def log_choices(hidden: np.ndarray, wanted: np.ndarray, outer: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Log-probability that a layer chooses ``wanted``, for each row."""
+    found = np.empty(len(hidden))
+    for at in range(0, len(hidden), CACHED):
+        weights, total = weigh(hidden[at : at + CACHED], outer, bias)
+        found[at : at + CACHED] = weights[np.arange(len(weights)), wanted[at : at + CACHED]] / total
+    return np.log(np.maximum(found, 1e-30))
+
+
 def log_chances(net: dict[str, np.ndarray], side: int, numbers: np.ndarray, around: np.ndarray) -> np.ndarray:
     """Log-probability of each number between the ones around it."""
     found = np.empty(len(numbers))
-    for at in range(0, len(numbers), CACHED * 16):
-        classes, places = np.divmod(numbers[at : at + CACHED * 16], side)
-        hidden = encode(net, around[at : at + CACHED * 16])[1]
-        for k, rows in by_class(classes):
-            for some in np.split(rows, range(CACHED, len(rows), CACHED)):
-                own, which = hidden[some], np.arange(len(some))
-                first, total = weigh(own, net["outer"], net["outer_bias"])
-                chance = np.log(np.maximum(first[:, k] / total, 1e-30))
-                second, total = weigh(own, net["within"][k], net["within_bias"][k])
-                found[at + some] = chance + np.log(np.maximum(second[which, places[some]] / total, 1e-30))
+    for at in range(0, len(numbers), SCORED):
+        classes, places = np.divmod(numbers[at : at + SCORED], side)
+        order, cuts = by_class(classes)
+        places, hidden = places[order], encode(net, around[at : at + SCORED].take(order, axis=0))[1]
+        chance = log_choices(hidden, classes[order], net["outer"], net["outer_bias"])
+        for k, own in cuts:
+            chance[own] += log_choices(hidden[own], places[own], net["within"][k], net["within_bias"][k])
+        found[at + order] = chance
     return found
 
 

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from meterwise.llm.pseudo_likelihood import descend, score, train, weigh
+from meterwise.llm.pseudo_likelihood import SIZE, Vocabulary, descend, log_chances, new_weights, parts, score, train, weigh
 from meterwise.llm.staging import Staging
 
 
@@ -78,3 +78,21 @@ def test_slopes_of_a_layer_equal_a_plain_loop():
             expected[1][:] += error
             assert np.allclose(back[i], outer @ error, atol=1e-3 * scale)
         assert np.allclose(slope[0], expected[0], atol=1e-2 * scale) and np.allclose(slope[1], expected[1], atol=1e-2)
+
+
+def test_chances_equal_a_plain_loop():
+    # Rows of a class are scored together; each must get its own chance back, in its own place.
+    pick, side = np.random.default_rng(6), 8
+    weights = new_weights(Vocabulary(side, np.empty(0, np.uint64), np.empty(0, np.int64), np.arange(1.0, side**2 + 1)))
+    weights += pick.normal(0, 0.3, len(weights)).astype(np.float32)
+    net = parts(weights, side)
+    # One class has more rows than are weighed at once, one has none.
+    numbers = np.r_[np.full(700, 3), pick.integers(0, side**2 - side, 300)]
+    pick.shuffle(numbers)
+    around = pick.integers(0, side**2 + 1, (len(numbers), 4))
+    got = log_chances(net, side, numbers, around)
+    for i, (number, near) in enumerate(zip(numbers, around, strict=True)):
+        hidden = np.tanh(net["words"][near].astype(float).reshape(4 * SIZE) @ net["inner"] + net["inner_bias"])
+        k, place = divmod(number, side)
+        first, second = hidden @ net["outer"] + net["outer_bias"], hidden @ net["within"][k] + net["within_bias"][k]
+        assert abs(got[i] - (first[k] - np.log(np.exp(first).sum()) + second[place] - np.log(np.exp(second).sum()))) < 1e-3
