Metadata report: apply the rules to each element once (canonical_metadata)

Symptom: canonical_metadata spent 5273 CPU seconds per GB of input, nearly all of it in the JVM after the files were parsed.
Evidence: Spark moved the filter on accepted rows below the steps that read an element's fields, so each look at a field read it from the JSON again (133 reads in the plan's filter, now 115, most of them only for unusual values), and the outputs then repeated all rules; the same rows without the filter took a quarter of the CPU time.
Fix: The filter now comes before the outputs, which no longer ask for the reason, and the rules first ask whether a value is fine, which takes one or two looks, and look for the fault only if it isn't.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 764 -> 368 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 56 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2977 -> 1213 s, shuffle 0.88 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 251 -> 99 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 983 -> 365 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 71 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -85,7 +85,7 @@ def canonical_json(variant: Column) -> Column:
 
 def has_nul_escape(json_text: Column) -> Column:
     """True when JSON text encodes a U+0000 anywhere (in a key or a string)."""
-    return json_text.rlike(_UNESCAPED + r"\\u0000")
+    return F.contains(json_text, F.lit(r"\u0000")) & json_text.rlike(_UNESCAPED + r"\\u0000")
 
 
 def replace_nul(json_text: Column) -> Column:

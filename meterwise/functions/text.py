@@ -18,8 +18,6 @@ JS_WHITESPACE_CLASS = (
     r"[\t\n\x0B\f\r \u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000\uFEFF]"
 )
 
-NUL = "\x00"
-
 
 def js_trim(col: Column) -> Column:
     """Strip leading and trailing ECMAScript white space; case is kept."""
@@ -27,6 +25,6 @@ def js_trim(col: Column) -> Column:
     return F.regexp_replace(col, pattern, "")
 
 
-def has_nul(col: Column) -> Column:
-    """True when the text holds a U+0000 character."""
-    return F.contains(col, F.lit(NUL))
+def is_usable(col: Column) -> Column:
+    """True when something is left after :func:`js_trim` and the text holds no U+0000."""
+    return col.rlike(rf"\A{JS_WHITESPACE_CLASS}*+[^\x00]++\z")

@@ -52,14 +52,8 @@ def _assemble(text: Column, fraction_digits: int) -> tuple[Column, Column]:
     off_minutes = F.when(zulu, 0).otherwise(num(F.substring(text, -2, 2)))
     sign = F.when(~zulu & (F.substring(text, -6, 1) == "-"), F.lit(-1)).otherwise(F.lit(1))
     local = F.try_make_timestamp(year, month, day, hour, minute, seconds, F.lit("UTC"))
-    in_range = (
-        month.between(1, 12)
-        & hour.between(0, 23)
-        & minute.between(0, 59)
-        & second.between(0, 59)
-        & off_hours.between(0, 23)
-        & off_minutes.between(0, 59)
-    )
+    # The other fields are checked by making ``local``; it takes second 60 for the next minute.
+    in_range = (second <= 59) & (off_hours <= 23) & (off_minutes <= 59)
     instant = F.timestamp_add("MINUTE", -(sign * (off_hours * 60 + off_minutes)), local)
     return instant, in_range & local.isNotNull()
 
@@ -75,7 +69,8 @@ def parse_event_time(trimmed: Column) -> tuple[Column, Column, Column]:
     has_zone = shape.endswith("Z") | F.right(shape, F.lit(6)).isin(*_ZONES[1:])
     matches = _without_fraction(shape, "").isin(*(t + z for t in (_MINUTES, _SECONDS) for z in _ZONES))
     instant, ok = _assemble(trimmed, 3)
-    valid = has_zone & matches & ok
+    # Of the texts that match, Spark's own parser refuses some real ones and takes no other; it looks at the text once.
+    valid = matches & (trimmed.try_cast("timestamp").isNotNull() | ok)
     return has_zone, valid, F.when(valid, instant)
 
 

@@ -36,7 +36,7 @@ from meterwise.functions.jsontext import (
     is_missing,
     replace_nul,
 )
-from meterwise.functions.text import has_nul, js_trim
+from meterwise.functions.text import is_usable, js_trim
 from meterwise.functions.timeparse import parse_event_time
 from meterwise.vocab import MAX_DURATION_MS
 
@@ -106,47 +106,41 @@ def _extract(rows: DataFrame, element: str) -> DataFrame:
 
 
 def _strings(rows: DataFrame) -> DataFrame:
-    """Second pass: per string member, whether it is absent, a string, and its trimmed text."""
+    """Second pass: per string member, whether it is absent or usable text, and its trimmed text."""
     cols = []
     for name in STRING_FIELDS:
         v = F.col(f"_v_{name}")
         cols += [
             is_missing(v).alias(f"_m_{name}"),
-            is_string(v).alias(f"_is_{name}"),
+            F.coalesce(is_usable(string_value(v)), F.lit(False)).alias(f"_ok_{name}"),
             js_trim(string_value(v)).alias(f"_t_{name}"),
         ]
     return rows.select("*", *cols)
 
 
 def _required(name: str, missing: str, invalid: str) -> Column:
-    t = F.col(f"_t_{name}")
     return (
-        F.when(F.col(f"_m_{name}"), F.lit(missing))
-        .when(~F.col(f"_is_{name}"), F.lit(invalid))
-        .when(t == "", F.lit(missing))
-        .when(has_nul(t), F.lit(invalid))
+        F.when(F.col(f"_ok_{name}"), F.lit(None).cast("string"))
+        .when(F.col(f"_m_{name}"), F.lit(missing))
+        .when(F.col(f"_t_{name}") == "", F.lit(missing))
+        .otherwise(F.lit(invalid))
     )
 
 
 def _optional(name: str, invalid: str) -> tuple[Column, Column]:
-    t = F.col(f"_t_{name}")
-    reason = (
-        F.when(F.col(f"_m_{name}"), F.lit(None).cast("string"))
-        .when(~F.col(f"_is_{name}"), F.lit(invalid))
-        .when(has_nul(t), F.lit(invalid))
-        .when(t == "", F.lit(invalid))
-    )
-    return reason, F.when(~F.col(f"_m_{name}"), t)
+    reason = F.when(~(F.col(f"_ok_{name}") | F.col(f"_m_{name}")), F.lit(invalid))
+    return reason, F.col(f"_t_{name}")
 
 
-def normalize(rows: DataFrame, element: str = "element") -> DataFrame:
+def normalize(rows: DataFrame, element: str = "element", accepted_only: bool = False) -> DataFrame:
     """Add ``reason`` and the normalized fact columns to rows holding a VARIANT.
 
     Output keeps the input columns and adds: ``reason``, ``customer_id``,
     ``event_type``, ``endpoint``, ``user_email``, ``plan``, ``occurred_at``,
     ``duration_ms``, ``status``, ``metadata`` (canonical JSON text),
     ``ingest_hash`` (accepted rows) and ``raw`` (canonical JSON of the
-    element with U+0000 replaced by U+FFFD, rejected rows).
+    element with U+0000 replaced by U+FFFD, rejected rows). With
+    ``accepted_only``, rejected rows are left out before any output is made.
 
     The work is split into projections (members, then strings, then
     rules, then outputs) so each expression is generated once.
@@ -168,10 +162,10 @@ def normalize(rows: DataFrame, element: str = "element") -> DataFrame:
     )
 
     time_reason = (
-        F.when(c("_m_occurred_at"), F.lit("missing_occurred_at"))
-        .when(~c("_is_occurred_at"), F.lit("invalid_occurred_at"))
+        F.when(c("_valid_time"), F.lit(None).cast("string"))
+        .when(c("_m_occurred_at"), F.lit("missing_occurred_at"))
         .when(~c("_has_zone"), F.lit("ambiguous_occurred_at"))
-        .when(~c("_valid_time"), F.lit("invalid_occurred_at"))
+        .otherwise(F.lit("invalid_occurred_at"))
     )
     ep_reason, endpoint = _optional("endpoint", "invalid_endpoint")
     email_reason, email = _optional("user_email", "invalid_user_email")
@@ -217,6 +211,9 @@ def normalize(rows: DataFrame, element: str = "element") -> DataFrame:
         kept.alias("_metadata_map"),
     )
     accepted = F.col("reason").isNull()
+    if accepted_only:
+        # Stated as a constant, so that no output asks for the reason again.
+        staged = staged.where(accepted).withColumn("reason", F.lit(None).cast("string"))
 
     def keep(name: str) -> Column:
         return F.when(accepted, F.col(f"_{name}")).alias(name)

@@ -95,8 +95,8 @@ def ledger_rows_to_append(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- element level
 
 
-def normalized_rows(files: DataFrame) -> DataFrame:
-    return normalize(landing.elements(files))
+def normalized_rows(files: DataFrame, accepted_only: bool = False) -> DataFrame:
+    return normalize(landing.elements(files), accepted_only=accepted_only)
 
 
 def normalize_landed_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -107,14 +107,14 @@ def normalize_landed_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def canonical_metadata(spark: SparkSession, base: str) -> DataFrame:
     """Metadata of accepted elements as canonical JSON without promoted keys."""
-    rows = normalized_rows(table(spark, base, "landed_files"))
-    return rows.where(F.col("reason").isNull()).select("path", "source_index", "metadata")
+    rows = normalized_rows(table(spark, base, "landed_files"), accepted_only=True)
+    return rows.select("path", "source_index", "metadata")
 
 
 def compute_ingest_hash(spark: SparkSession, base: str) -> DataFrame:
     """Delivery dedup hash of every accepted element."""
-    rows = normalized_rows(table(spark, base, "landed_files"))
-    return rows.where(F.col("reason").isNull()).select("path", "source_index", "ingest_hash")
+    rows = normalized_rows(table(spark, base, "landed_files"), accepted_only=True)
+    return rows.select("path", "source_index", "ingest_hash")
 
 
 def parse_occurred_at(spark: SparkSession, base: str) -> DataFrame:

@@ -104,6 +104,33 @@ def test_other_spellings_of_an_event_have_its_hash(spark):
     assert None not in hashes and len(set(hashes[:4])) == len(set(hashes[4:7])) == 1 and len(set(hashes)) == 3
 
 
+def test_times_beyond_the_reach_of_sparks_parser(spark):
+    times = {
+        "2025-03-30T01:00Z": "2025-03-30T01:00:00.000Z",
+        "2025-03-30T01:00-23:59": "2025-03-31T00:59:00.000Z",
+        "2024-02-29T12:00:00.98765432+18:30": "2024-02-28T17:30:00.987Z",
+    }
+    out = run(spark, [EVENT | {"occurred_at": t} for t in times])
+    assert [r.reason for r in out.values()] == [None] * 3
+    assert [r.occurred_at.isoformat(timespec="milliseconds") + "Z" for _, r in sorted(out.items())] == [*times.values()]
+    no_times = ("2025-02-29T01:00Z", "2025-03-30T24:00:00Z", "2025-03-30T01:00:60Z", "2025-03-30T01:00:00+05:60")
+    assert {r.reason for r in run(spark, [EVENT | {"occurred_at": t} for t in no_times]).values()} == {"invalid_occurred_at"}
+
+
+def test_accepted_rows_alone_pass_the_rules_once(spark, tmp_path):
+    events = [EVENT, 3, EVENT | {"plan": "\0"}, EVENT | {"plan": None, "metadata": None}, EVENT | {"customer_id": " "}, EVENT]
+    texts = [(i, json.dumps(e)) for i, e in enumerate(events)] + [(6, None)]
+    # Written first, as in memory the rows would be normalized while the query is planned.
+    spark.createDataFrame(texts, "source_index int, text string").write.parquet(f"{tmp_path}/events")
+    rows = spark.read.parquet(f"{tmp_path}/events").select("source_index", F.parse_json("text").alias("element"))
+    accepted = normalize(rows, accepted_only=True).drop("element")
+    kept = normalize(rows).where("reason is null").drop("element")
+    assert sorted(accepted.collect()) == sorted(kept.collect())
+    assert [r.source_index for r in accepted.orderBy("source_index").collect()] == [0, 3, 5]
+    plan = accepted.select("source_index", "metadata")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("THEN ambiguous_occurred_at") == 1
+
+
 def test_refused_text_is_stored_without_nul(spark):
     row = run(spark, [{"z": ["\0"], "k\0": None}])[0]
     assert (row.reason, row.raw) == ("missing_customer_id", '{"k\ufffd":null,"z":["\ufffd"]}')
