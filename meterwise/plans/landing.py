Landed elements: parse each file once (first_wins_dedup)

Symptom: first_wins_dedup spent 6038 CPU seconds per GB of input, and parsed every landed file twice.
Evidence: The plan tested on both sides of the spreading shuffle whether a file holds elements, which takes parsing it; the first time, two tasks did that for all files (3 s of CPU time, the stage before the shuffle). Rejected elements were also filtered out by a condition that repeated the rules.
Fix: Files without elements are left out after their arrays are divided, so nothing is parsed before the shuffle, and rejected elements are left out before the hashes are made.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 782 -> 441 s, shuffle 0.26 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 58 -> 31 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 4396 -> 1837 s, shuffle 1.60 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.54 GB, longest task 360 -> 143 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 963 -> 444 s, shuffle 0.26 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 68 -> 31 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -166,10 +166,8 @@ def landed_rejections_by_reason(spark: SparkSession, base: str) -> DataFrame:
 def _loadable_accepted(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Accepted elements of files a load would process (new bytes, first copy)."""
     statuses = file_status(files, ledger).where(F.col("status") == "succeeded")
-    loading = statuses.select(
-        "path", "modification_time", "source_id", F.posexplode("rows").alias("source_index", "element")
-    ).withColumn("source_index", F.col("source_index").cast("int"))
-    return normalize(loading).where(F.col("reason").isNull()).drop("element")
+    loading = landing.one_row_per_element(statuses, "path", "modification_time", "source_id")
+    return normalize(loading, accepted_only=True).drop("element")
 
 
 def first_wins_dedup(spark: SparkSession, base: str) -> DataFrame:
@@ -254,9 +252,7 @@ def landed_rejection_rows(spark: SparkSession, base: str) -> DataFrame:
     files, _, ledger = _inputs(spark, base)
     stored = table(spark, base, "rejection_store").select("rejection_hash")
     statuses = file_status(files, ledger).where(F.col("status") == "succeeded")
-    loading = statuses.select(
-        "source_id", F.posexplode("rows").alias("source_index", "element")
-    ).withColumn("source_index", F.col("source_index").cast("int"))
+    loading = landing.one_row_per_element(statuses, "source_id")
     rejected = with_rejection_hash(normalize(loading).where(F.col("reason").isNotNull()))
     return (
         rejected.join(stored, "rejection_hash", "left_anti")

@@ -94,16 +94,18 @@ def elements(files: DataFrame) -> DataFrame:
     Columns: ``path, modification_time, source_id, source_index, element``
     (VARIANT). Empty arrays give no rows.
     """
-    # ``rows`` is NULL unless the file is usable, and exploding NULL gives no
-    # rows; a filter here would be pushed below the spreading shuffle and
-    # parse every file twice.
-    parsed = parsed_files(files)
-    return parsed.select(
-        "path",
-        "modification_time",
-        "source_id",
-        F.posexplode("rows").alias("source_index", "element"),
-    ).withColumn("source_index", F.col("source_index").cast("int"))
+    return one_row_per_element(parsed_files(files), "path", "modification_time", "source_id")
+
+
+def one_row_per_element(parsed: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, ``source_index`` and ``element`` for each array element of parsed files.
+
+    Unusable files and empty arrays are left out after the arrays are divided. With an
+    inner explode, Spark looks for them beforehand: it then parses every file once
+    before the spreading shuffle, in few tasks, and once more behind it.
+    """
+    rows = parsed.select(*columns, F.posexplode_outer("rows").alias("source_index", "element"))
+    return rows.where(F.col("source_index").isNotNull())
 
 
 def explode_rows(files: DataFrame) -> DataFrame:

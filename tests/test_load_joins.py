@@ -1,6 +1,9 @@
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from meterwise.operators.ingest import file_status, run_load
+from meterwise.sources import landing
 from meterwise.sources.store import published_hashes_on_days
 from meterwise.tables import LANDED_FILES_SCHEMA, SOURCE_LEDGER_SCHEMA, STORE_TABLES, SCHEMAS, Store, table_path
 
@@ -33,3 +36,14 @@ def test_a_load_broadcasts_nothing(spark, tmp_path):
     run_load(spark, landed, kept, f"{tmp_path}/work", load_id="first")
     found, plan = final_plan(kept.read(spark, "usage_store").select("customer_id"))
     assert found == [("c",)] and "Broadcast" not in plan
+
+
+def test_landed_files_are_parsed_behind_the_shuffle_only(spark, tmp_path):
+    texts = ['[{"a": 1}, null, 3]', "[]", '{"a": 1}', "[1", "\ufeff[[]]", None]
+    rows = [(f"/landing/{i}.json", datetime(2026, 1, 1), 1, text and bytearray(text.encode())) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, LANDED_FILES_SCHEMA).write.parquet(f"{tmp_path}/files")
+    elements = landing.elements(spark.read.parquet(f"{tmp_path}/files"))
+    found = elements.select("path", "source_index", F.to_json("element")).collect()
+    assert sorted(map(tuple, found)) == [("/landing/0.json", 0, '{"a":1}'), ("/landing/0.json", 1, "null"), ("/landing/0.json", 2, "3"), ("/landing/4.json", 0, "[]")]
+    parsing, spreading = elements._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)
+    assert "from_json" in parsing and "from_json" not in spreading
