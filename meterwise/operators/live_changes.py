@@ -90,15 +90,21 @@ def load_files(store: LiveStore, files: DataFrame) -> Change:
 
 def _change_facts(
     store: LiveStore,
+    named: Callable[[DataFrame], DataFrame],
     touched: Callable[[DataFrame], DataFrame],
     change: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
 ) -> Change:
-    """Rewrite the days on which ``touched`` finds rows; ``change`` gives a report and the changed rows."""
+    """Rewrite the days on which ``touched`` finds rows; ``change`` gives a report and the changed rows.
+
+    The whole store is searched once, for the rows that the requests name (``named``);
+    the report and the days are made from these.
+    """
     while True:
         seen = store.snapshot()
-        facts = store.read("usage_store", seen)
-        report, folder = store.keep(change(facts)[0], "report")
-        days = _days(touched(facts))
+        found, found_folder = store.keep(named(store.read("usage_store", seen)), "found")
+        report, folder = store.keep(change(found)[0], "report")
+        days = _days(touched(found))
+        store.discard(found_folder)
         if not days:
             return Change(report, seen, seen)
         changed = store.write("usage_store", change(store.read("usage_store", seen, days))[1])
@@ -117,7 +123,8 @@ def correct_durations(store: LiveStore, corrections: DataFrame) -> Change:
     """Apply the latest correction of each fact; the report tells per correction how many rows it changed."""
     return _change_facts(
         store,
-        lambda facts: maintenance.rows_to_correct(facts, corrections),
+        lambda facts: facts.select("ingest_hash", "duration_ms", DAY).join(corrections.select("ingest_hash"), "ingest_hash", "left_semi"),
+        lambda found: maintenance.rows_to_correct(found, corrections),
         lambda facts: maintenance.apply_duration_corrections(facts, corrections),
     )
 
@@ -126,7 +133,8 @@ def erase_emails(store: LiveStore, requests: DataFrame) -> Change:
     """Null the emails that were asked to be erased; the report tells per request how many rows it changed."""
     return _change_facts(
         store,
-        lambda facts: maintenance.rows_to_erase(facts, requests),
+        lambda facts: maintenance.rows_to_erase(facts.select("customer_id", "user_email", DAY), requests),
+        lambda found: found,
         lambda facts: maintenance.erase_user_emails(facts, requests),
     )
 

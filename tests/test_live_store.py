@@ -56,6 +56,26 @@ def test_corrections_and_erasures_rewrite_only_their_days(spark):
     assert correct_durations(store, corrections).after == erase_emails(store, requests).after == change.after
 
 
+def test_reports_of_changes_look_at_the_named_rows_only(spark, monkeypatch):
+    day = [datetime(2026, 10, d, 12) for d in range(1, 5)]
+    facts = [fact(i, "weather", "ping", at, 100 + i, email=i and f"u{i}@mail.test" or None) for i, at in enumerate(day)]
+    store = small_store(spark, [*facts, facts[1]])
+    looked_at = []
+    for name in ("apply_duration_corrections", "erase_user_emails"):
+        job = getattr(live_changes.maintenance, name)
+        monkeypatch.setattr(live_changes.maintenance, name, lambda rows, asked, job=job: looked_at.append(rows.count()) or job(rows, asked))
+    corrections = spark.createDataFrame(
+        [(1, facts[1][0], 5, day[0]), (2, facts[2][0], 102, day[0]), (3, None, 1, day[0]), (4, facts[1][0], 6, day[1])],
+        "correction_id long, ingest_hash string, duration_ms int, requested_at timestamp",
+    )
+    report = correct_durations(store, corrections).report
+    assert rows(report, "correction_id", "applied", "rows_changed") == [(1, False, 0), (2, True, 0), (3, False, 0), (4, True, 2)]
+    requests = spark.createDataFrame([(7, "weather", "u3@mail.test"), (8, "weather", None), (7, "weather", "u3@mail.test")], "request_id long, customer_id string, user_email string")
+    assert rows(erase_emails(store, requests).report, "request_id", "rows_changed") == [(7, 1), (8, 0)]
+    # For each job the rows it names, then those of the days it writes anew.
+    assert looked_at == [3, 2, 1, 1]
+
+
 def test_a_reader_keeps_its_snapshot(spark):
     store = small_store(spark, [fact(1, "a", "ping", datetime(2026, 10, 1), 1)])
     seen = store.snapshot()
